@@ -20,7 +20,7 @@ def parse_iso_date(text: Column) -> Column:
     ``2025-02-30``, ``20240117`` and ``2024-1-5`` are all null: the shape is
     checked first and the parser then rejects impossible days.
     """
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def week_start(day: Column) -> Column:

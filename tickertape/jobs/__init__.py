@@ -1,0 +1,86 @@
+"""Ready-made jobs: each takes ``(spark, data_dir)`` and returns a DataFrame.
+
+``data_dir`` holds the stored tables, one Parquet file per table:
+``company_lists``, ``ticker_renames``, ``price_history``, ``bar_payloads`` and
+``report_requests``.
+"""
+
+from tickertape.jobs.ingest import (
+    build_price_table,
+    company_names,
+    decode_daily_bars,
+    latest_bars,
+    load_company_list,
+    load_prices,
+    normalize_symbols,
+    upsert_payload_bars,
+    validate_payloads,
+)
+from tickertape.jobs.metrics import (
+    filter_period,
+    monthly_cagr,
+    period_endpoints,
+    relative_gain,
+    relative_gain_by_year,
+    top_monthly_cagr,
+    top_relative_gains,
+    weekly_closes,
+    weekly_returns,
+    worst_weekly_returns,
+)
+from tickertape.jobs.portfolios import (
+    portfolio_per_list,
+    portfolio_positions,
+    reinvest_cheapest_first,
+    reinvest_expensive_first,
+    strategy_comparison,
+    whole_share_allocation,
+)
+from tickertape.jobs.reports import (
+    report_from_cached_prices,
+    report_from_payloads,
+    report_per_list,
+    report_per_request,
+    validate_report_requests,
+)
+from tickertape.jobs.streams import (
+    stream_ingest_payloads,
+    stream_report_requests,
+    stream_weekly_closes,
+)
+
+__all__ = [
+    "build_price_table",
+    "company_names",
+    "decode_daily_bars",
+    "filter_period",
+    "latest_bars",
+    "load_company_list",
+    "load_prices",
+    "monthly_cagr",
+    "normalize_symbols",
+    "period_endpoints",
+    "portfolio_per_list",
+    "portfolio_positions",
+    "reinvest_cheapest_first",
+    "reinvest_expensive_first",
+    "relative_gain",
+    "relative_gain_by_year",
+    "report_from_cached_prices",
+    "report_from_payloads",
+    "report_per_list",
+    "report_per_request",
+    "stream_ingest_payloads",
+    "stream_report_requests",
+    "stream_weekly_closes",
+    "strategy_comparison",
+    "top_monthly_cagr",
+    "top_relative_gains",
+    "upsert_payload_bars",
+    "validate_payloads",
+    "validate_report_requests",
+    "weekly_closes",
+    "weekly_returns",
+    "whole_share_allocation",
+    "worst_weekly_returns",
+]

@@ -69,27 +69,22 @@ def _amount(value: float | Column) -> Column:
     return value if isinstance(value, Column) else F.lit(float(value))
 
 
-def whole_share_allocation(
-    endpoints: DataFrame,
-    allocation: float | Column = DEFAULT_ALLOCATION,
-) -> DataFrame:
-    """Whole shares bought with ``allocation`` at each ticker's first close.
+def allocate(endpoints: DataFrame, allocation: float | Column = DEFAULT_ALLOCATION) -> DataFrame:
+    """Adds the whole-share purchase columns without dropping any row.
 
-    ``endpoints`` has ``start_close`` and ``end_close``; every other column
-    passes through.  ``allocation`` is a number or a column (one amount per
-    row, for example per request).  Adds ``p_units``, ``e_units``,
-    ``alloc_units``, ``base_shares`` and ``leftover_units``.  A price that
-    rounds to 0 at 4 places is left out; a price above the allocation buys 0
-    shares and leaves the whole allocation over.
+    Adds ``p_units``, ``e_units``, ``alloc_units``, ``base_shares`` and
+    ``leftover_units``; they are null where ``start_close`` is null or rounds
+    to 0 at 4 places, so such rows (for example list entries without prices)
+    take no part in a portfolio.
     """
     if not isinstance(allocation, Column):
         check_allocation(float(allocation))
     p_units = money_units(F.col("start_close"))
+    usable = p_units > 0
     return (
-        endpoints.withColumn("p_units", p_units)
-        .withColumn("e_units", money_units(F.col("end_close")))
+        endpoints.withColumn("p_units", F.when(usable, p_units))
+        .withColumn("e_units", F.when(usable, money_units(F.col("end_close"))))
         .withColumn("alloc_units", money_units(_amount(allocation)))
-        .where(F.col("p_units") > 0)
         .withColumn("base_shares", F.expr("alloc_units div p_units").cast("long"))
         .withColumn(
             "leftover_units",
@@ -98,6 +93,21 @@ def whole_share_allocation(
     )
 
 
+def whole_share_allocation(
+    endpoints: DataFrame,
+    allocation: float | Column = DEFAULT_ALLOCATION,
+) -> DataFrame:
+    """Whole shares bought with ``allocation`` at each ticker's first close.
+
+    ``endpoints`` has ``start_close`` and ``end_close``; every other column
+    passes through.  ``allocation`` is a number or a column (one amount per
+    row, for example per request).  A price that rounds to 0 at 4 places is
+    left out; a price above the allocation buys 0 shares and leaves the whole
+    allocation over.  See :func:`allocate` for the added columns.
+    """
+    return allocate(endpoints, allocation).where(F.col("p_units").isNotNull())
+
+
 def allocation_columns(allocated: DataFrame) -> DataFrame:
     """The public columns of :func:`whole_share_allocation` for one portfolio."""
     return allocated.select(
@@ -146,24 +156,20 @@ transform(items, x -> named_struct(
 """
 
 
-def reinvest(
-    allocated: DataFrame,
-    group_cols: Sequence[str] = (),
-    strategy: str | Column = MAXIMIZE_UTILIZATION,
-) -> DataFrame:
-    """Folds each portfolio's pooled leftovers into extra shares.
+def portfolio_aggregates(strategy: str | Column = MAXIMIZE_UTILIZATION) -> list[Column]:
+    """Aggregates that gather one portfolio's positions from :func:`allocate` rows.
 
-    ``allocated`` is the output of :func:`whole_share_allocation` with the
-    portfolio key columns ``group_cols`` (none: one portfolio of every row).
-    ``strategy`` is a name or a column of names (one per portfolio).  Returns
-    one row per portfolio: ``group_cols``, ``positions`` (array of
-    ``requested_symbol, p, e, base, extra`` in strategy order), ``cash_units``
-    (the final pool) and ``tickers``.
+    ``items`` (positions sorted in strategy order), ``pool`` (pooled leftover
+    units) and ``tickers``.  Rows without a usable price are skipped.  Use them
+    in a ``groupBy(portfolio keys).agg(...)`` next to other aggregates, then
+    :func:`fold_portfolios`.  ``strategy`` is a name or a column that is
+    constant within a portfolio.
     """
     if isinstance(strategy, str):
         check_strategy(strategy)
         strategy = F.lit(strategy)
     dearest_first = strategy == F.lit(EXPENSIVE_FIRST)
+    usable = F.col("p_units").isNotNull()
     item = F.struct(
         F.when(dearest_first, -F.col("p_units")).otherwise(F.col("p_units")).alias("k1"),
         F.col(KEY).alias("k2"),
@@ -171,30 +177,52 @@ def reinvest(
         F.col("e_units").alias("e"),
         F.col("base_shares").alias("base"),
     )
-    grouped = allocated.groupBy(*group_cols).agg(
-        F.array_sort(F.collect_list(item)).alias("items"),
-        F.coalesce(F.sum("leftover_units"), F.lit(0)).cast("long").alias("pool"),
-        F.count(F.lit(1)).alias("tickers"),
-    )
+    return [
+        F.array_sort(F.collect_list(F.when(usable, item))).alias("items"),
+        F.coalesce(F.sum(F.when(usable, F.col("leftover_units"))), F.lit(0))
+        .cast("long")
+        .alias("pool"),
+        F.count(F.when(usable, F.lit(1))).alias("tickers"),
+    ]
+
+
+def fold_portfolios(grouped: DataFrame) -> DataFrame:
+    """Runs the reinvestment fold on rows holding ``items``, ``pool`` and ``tickers``.
+
+    Replaces ``items`` and ``pool`` with ``positions`` (array of
+    ``requested_symbol, p, e, base, extra``) and ``cash_units`` (the final
+    pool); other columns pass through.
+    """
     guarded = grouped.withColumn(
         "items",
-        F.when(
-            F.col("tickers") <= F.lit(MAX_FOLD_TICKERS), F.col("items")
-        ).otherwise(
-            F.raise_error(
-                F.lit(f"portfolio has more than {MAX_FOLD_TICKERS} tickers")
-            )
+        F.when(F.col("tickers") <= F.lit(MAX_FOLD_TICKERS), F.col("items")).otherwise(
+            F.raise_error(F.lit(f"portfolio has more than {MAX_FOLD_TICKERS} tickers"))
         ),
     )
     folded = guarded.withColumn("fold", F.expr(_FOLD))
-    return folded.select(
-        *group_cols,
-        F.expr(_WITH_EXTRA).alias("positions"),
-        F.col("fold.cash").alias("cash_units"),
-        "tickers",
+    return (
+        folded.withColumn("positions", F.expr(_WITH_EXTRA))
+        .withColumn("cash_units", F.col("fold.cash"))
+        .drop("items", "pool", "fold")
     )
 
 
+def reinvest(
+    allocated: DataFrame,
+    group_cols: Sequence[str] = (),
+    strategy: str | Column = MAXIMIZE_UTILIZATION,
+) -> DataFrame:
+    """Folds each portfolio's pooled leftovers into extra shares.
+
+    ``allocated`` is the output of :func:`allocate` or
+    :func:`whole_share_allocation` with the portfolio key columns
+    ``group_cols`` (none: one portfolio of every row).  Returns one row per
+    portfolio: ``group_cols``, ``tickers``, ``positions`` and ``cash_units``.
+    """
+    grouped = allocated.groupBy(*group_cols).agg(*portfolio_aggregates(strategy))
+    return fold_portfolios(grouped)
+
+
 def explode_positions(portfolios: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """One row per position of :func:`reinvest` output.
 

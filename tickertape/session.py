@@ -8,6 +8,7 @@ fresh private folder, so that examples and tests run out of the box.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -47,9 +48,14 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A folder for one job's outputs under the shared folder, stable per name."""
-    return f"{shared_dir(spark)}/{name}"
+def job_dir(spark: SparkSession, name: str, data_dir: str = "") -> str:
+    """A folder for one job's outputs under the shared folder.
+
+    Stable per job name and input folder, so a rerun over the same inputs finds
+    its earlier output and a run over other inputs never does.
+    """
+    tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/{name}/{tag}"
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

@@ -135,3 +135,50 @@ __all__ = [
     "upsert_payload_bars",
     "validate_payloads",
 ]
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, over views named
+# after the stored tables.  Tests compare the jobs with it.
+
+CLEAN_PRICES_CTE = r"""
+clean AS (
+  SELECT symbol, requested_symbol, trade_date, close_price FROM (
+    SELECT *, row_number() OVER (
+             PARTITION BY requested_symbol, trade_date
+             ORDER BY close_price DESC, symbol ASC) AS rn
+    FROM (
+      SELECT symbol, requested_symbol,
+             CASE WHEN regexp_full_match(trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN CAST(try_strptime(trade_date, '%Y-%m-%d') AS DATE) END AS trade_date,
+             CASE WHEN regexp_full_match(close_price,
+                         '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN TRY_CAST(close_price AS DOUBLE) END AS close_price
+      FROM price_history) typed
+    WHERE requested_symbol IS NOT NULL AND trade_date IS NOT NULL
+      AND close_price IS NOT NULL AND NOT isnan(close_price)
+      AND isfinite(close_price) AND close_price > 0) ranked
+  WHERE rn = 1)
+"""
+
+COMPANY_NAMES_CTE = """
+names AS (
+  SELECT symbol AS requested_symbol, min(company_name) AS company_name
+  FROM company_lists WHERE symbol IS NOT NULL GROUP BY symbol)
+"""
+
+LOAD_PRICES_SQL = f"WITH {CLEAN_PRICES_CTE} SELECT * FROM clean"
+
+COMPANY_NAMES_SQL = f"WITH {COMPANY_NAMES_CTE} SELECT * FROM names"
+
+LOAD_COMPANY_LIST_SQL = """
+SELECT list_id, symbol AS requested_symbol, min(company_name) AS company_name
+FROM company_lists WHERE symbol IS NOT NULL GROUP BY list_id, symbol
+"""
+
+NORMALIZE_SYMBOLS_SQL = """
+SELECT s.requested_symbol, coalesce(r.new_symbol, s.requested_symbol) AS symbol
+FROM (SELECT DISTINCT symbol AS requested_symbol FROM company_lists
+      WHERE symbol IS NOT NULL) s
+LEFT JOIN (SELECT DISTINCT old_symbol, new_symbol FROM ticker_renames) r
+  ON r.old_symbol = s.requested_symbol
+"""

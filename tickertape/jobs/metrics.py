@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertape.jobs.ingest import CLEAN_PRICES_CTE, COMPANY_NAMES_CTE
 from tickertape.operators import ranking, returns, series
 from tickertape.operators.returns import CAGR_END, CAGR_MONTHS, CAGR_START
 from tickertape.sources.company_lists import company_names
@@ -88,3 +89,103 @@ def worst_weekly_returns(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
         "week_close",
         "weekly_return",
     )
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+_CLEAN_AND_NAMES = f"WITH {CLEAN_PRICES_CTE}, {COMPANY_NAMES_CTE}"
+
+_ENDPOINTS_CTE = """
+ends AS (
+  SELECT f.requested_symbol, f.trade_date AS start_date, f.close_price AS start_close,
+         l.trade_date AS end_date, l.close_price AS end_close
+  FROM (SELECT *, row_number() OVER (PARTITION BY requested_symbol ORDER BY trade_date) AS rn
+        FROM {source}) f
+  JOIN (SELECT *, row_number() OVER (PARTITION BY requested_symbol ORDER BY trade_date DESC) AS rn
+        FROM {source}) l
+    ON f.requested_symbol = l.requested_symbol AND f.rn = 1 AND l.rn = 1)
+"""
+
+_WEEKLY_CTE = """
+weekly AS (
+  SELECT requested_symbol, week_start, trade_date AS week_end, close_price AS week_close FROM (
+    SELECT *, CAST(date_trunc('week', trade_date) AS DATE) AS week_start,
+           row_number() OVER (PARTITION BY requested_symbol, date_trunc('week', trade_date)
+                              ORDER BY trade_date DESC) AS rn
+    FROM clean) w WHERE rn = 1),
+weekly_returns AS (
+  SELECT requested_symbol, week_start, week_end, previous_week_close, week_close,
+         (week_close - previous_week_close) / previous_week_close AS weekly_return
+  FROM (SELECT *, lag(week_close) OVER (PARTITION BY requested_symbol ORDER BY week_start)
+                  AS previous_week_close FROM weekly) x
+  WHERE previous_week_close IS NOT NULL)
+"""
+
+FILTER_PERIOD_SQL = f"""
+WITH {CLEAN_PRICES_CTE}
+SELECT * FROM clean WHERE trade_date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'
+"""
+
+PERIOD_ENDPOINTS_SQL = f"""
+{_CLEAN_AND_NAMES}, {_ENDPOINTS_CTE.format(source="clean")}
+SELECT e.requested_symbol, n.company_name, start_date, start_close, end_date, end_close
+FROM ends e LEFT JOIN names n USING (requested_symbol)
+"""
+
+RELATIVE_GAIN_SQL = f"""
+{_CLEAN_AND_NAMES}, {_ENDPOINTS_CTE.format(source="clean")}
+SELECT e.requested_symbol, n.company_name, start_date, start_close, end_date, end_close,
+       (end_close - start_close) / start_close AS relative_gain
+FROM ends e LEFT JOIN names n USING (requested_symbol)
+"""
+
+RELATIVE_GAIN_BY_YEAR_SQL = f"""
+WITH {CLEAN_PRICES_CTE},
+yearly AS (
+  SELECT *, CAST(year(trade_date) AS INTEGER) AS trade_year,
+         row_number() OVER (PARTITION BY requested_symbol, year(trade_date) ORDER BY trade_date) AS up,
+         row_number() OVER (PARTITION BY requested_symbol, year(trade_date) ORDER BY trade_date DESC) AS down
+  FROM clean)
+SELECT f.requested_symbol, f.trade_year, f.trade_date AS start_date, f.close_price AS start_close,
+       l.trade_date AS end_date, l.close_price AS end_close,
+       (l.close_price - f.close_price) / f.close_price AS relative_gain
+FROM yearly f JOIN yearly l
+  ON f.requested_symbol = l.requested_symbol AND f.trade_year = l.trade_year
+ AND f.up = 1 AND l.down = 1
+"""
+
+MONTHLY_CAGR_SQL = f"""
+{_CLEAN_AND_NAMES},
+windowed AS (SELECT * FROM clean
+             WHERE trade_date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'),
+{_ENDPOINTS_CTE.format(source="windowed")}
+SELECT e.requested_symbol, n.company_name, start_date, start_close, end_date, end_close,
+       pow(end_close / start_close, 1.0 / 6) - 1 AS monthly_cagr
+FROM ends e LEFT JOIN names n USING (requested_symbol)
+"""
+
+WEEKLY_CLOSES_SQL = f"WITH {CLEAN_PRICES_CTE}, {_WEEKLY_CTE} SELECT * FROM weekly"
+
+WEEKLY_RETURNS_SQL = f"WITH {CLEAN_PRICES_CTE}, {_WEEKLY_CTE} SELECT * FROM weekly_returns"
+
+TOP_RELATIVE_GAINS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY relative_gain DESC, requested_symbol) AS INTEGER) AS rank, *
+FROM ({RELATIVE_GAIN_SQL}) g
+ORDER BY relative_gain DESC, requested_symbol LIMIT 10
+"""
+
+TOP_MONTHLY_CAGR_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY monthly_cagr DESC, requested_symbol) AS INTEGER) AS rank, *
+FROM ({MONTHLY_CAGR_SQL}) g
+ORDER BY monthly_cagr DESC, requested_symbol LIMIT 10
+"""
+
+WORST_WEEKLY_RETURNS_SQL = f"""
+{_CLEAN_AND_NAMES}, {_WEEKLY_CTE}
+SELECT CAST(row_number() OVER (ORDER BY weekly_return, requested_symbol, week_start) AS INTEGER)
+         AS rank,
+       w.requested_symbol, n.company_name, week_start, week_end, previous_week_close,
+       week_close, weekly_return
+FROM weekly_returns w LEFT JOIN names n USING (requested_symbol)
+ORDER BY weekly_return, requested_symbol, week_start LIMIT 10
+"""

@@ -182,3 +182,46 @@ FROM (SELECT DISTINCT symbol AS requested_symbol FROM company_lists
 LEFT JOIN (SELECT DISTINCT old_symbol, new_symbol FROM ticker_renames) r
   ON r.old_symbol = s.requested_symbol
 """
+
+_JSON_NUMBER = "('UBIGINT', 'BIGINT', 'DOUBLE')"
+
+_PAYLOADS_CTE = f"""
+checked AS (
+  SELECT symbol, CAST(landed_at AS TIMESTAMP) AS landed_at, body,
+         CASE
+           WHEN NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT'
+             THEN 'not_json'
+           WHEN json_extract(body, '$.results') IS NULL THEN NULL
+           WHEN json_type(body, '$.results') <> 'ARRAY' THEN 'bad_bar'
+           WHEN NOT coalesce(list_bool_and(list_transform(
+                  json_extract(body, '$.results[*]'),
+                  lambda e: coalesce(json_type(e, '$.t') IN {_JSON_NUMBER}, false)
+                       AND coalesce(json_type(e, '$.c') IN {_JSON_NUMBER}, false))), true)
+             THEN 'bad_bar'
+         END AS reason
+  FROM bar_payloads),
+bars AS (
+  SELECT symbol, landed_at,
+         DATE '1970-01-01' + CAST(floor(CAST(json_extract(e, '$.t') AS DOUBLE) / 86400000) AS INTEGER)
+           AS trade_date,
+         CAST(json_extract(e, '$.c') AS DOUBLE) AS close_price
+  FROM (SELECT symbol, landed_at, unnest(json_extract(body, '$.results[*]')) AS e
+        FROM checked WHERE reason IS NULL AND json_extract(body, '$.results') IS NOT NULL) x)
+"""
+
+VALIDATE_PAYLOADS_SQL = f"""
+WITH {_PAYLOADS_CTE}
+SELECT symbol, landed_at, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+DECODE_DAILY_BARS_SQL = f"WITH {_PAYLOADS_CTE} SELECT * FROM bars"
+
+LATEST_BARS_SQL = f"""
+WITH {_PAYLOADS_CTE}
+SELECT symbol, trade_date, close_price, landed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, trade_date
+                               ORDER BY landed_at DESC, close_price DESC) AS rn
+  FROM bars
+  WHERE close_price > 0 AND NOT isnan(close_price) AND isfinite(close_price)) r
+WHERE rn = 1
+"""

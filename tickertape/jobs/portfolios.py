@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertape.jobs.ingest import CLEAN_PRICES_CTE, COMPANY_NAMES_CTE
 from tickertape.operators import portfolio as pf
 from tickertape.operators.returns import ticker_summary, with_names
 from tickertape.operators.series import period_endpoints
@@ -101,3 +102,89 @@ __all__ = [
     "strategy_comparison",
     "whole_share_allocation",
 ]
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.  Money is held in
+# whole units of 0.0001; reinvestment buys one share per recursion step: the
+# first affordable ticker after the last one bought, wrapping to the top.
+
+_ALLOCATION_CTE = """
+ends AS (
+  SELECT f.requested_symbol, f.close_price AS start_close, l.close_price AS end_close
+  FROM (SELECT *, row_number() OVER (PARTITION BY requested_symbol ORDER BY trade_date) AS rn
+        FROM clean) f
+  JOIN (SELECT *, row_number() OVER (PARTITION BY requested_symbol ORDER BY trade_date DESC) AS rn
+        FROM clean) l
+    ON f.requested_symbol = l.requested_symbol AND f.rn = 1 AND l.rn = 1),
+alloc AS (
+  SELECT requested_symbol,
+         CAST(round(start_close * 10000) AS BIGINT) AS p_units,
+         CAST(round(end_close * 10000) AS BIGINT) AS e_units,
+         CAST(100000000 // CAST(round(start_close * 10000) AS BIGINT) AS BIGINT) AS base_shares
+  FROM ends WHERE round(start_close * 10000) > 0),
+alloc_left AS (SELECT *, 100000000 - base_shares * p_units AS leftover_units FROM alloc)
+"""
+
+WHOLE_SHARE_ALLOCATION_SQL = f"""
+WITH {CLEAN_PRICES_CTE}, {_ALLOCATION_CTE}
+SELECT requested_symbol,
+       CAST(p_units / 10000 AS DECIMAL(38,4)) AS start_close,
+       CAST(e_units / 10000 AS DECIMAL(38,4)) AS end_close,
+       base_shares,
+       CAST(leftover_units / 10000 AS DECIMAL(38,4)) AS leftover
+FROM alloc_left
+"""
+
+
+def reinvest_sql(price_order: str) -> str:
+    """Reference SQL prefix of a one-share-per-step reinvestment, ``ASC`` or ``DESC`` by price."""
+    return f"""
+WITH RECURSIVE {CLEAN_PRICES_CTE}, {_ALLOCATION_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY p_units {price_order}, requested_symbol) AS rk
+  FROM alloc_left),
+buys(step, cash, rk) AS (
+  SELECT 0, (SELECT CAST(coalesce(sum(leftover_units), 0) AS BIGINT) FROM alloc_left), CAST(0 AS BIGINT)
+  UNION ALL
+  SELECT b.step + 1, b.cash - r.p_units, r.rk
+  FROM buys b JOIN ranked r ON r.rk = (
+    SELECT coalesce(min(x.rk) FILTER (WHERE x.rk > b.rk AND x.p_units <= b.cash),
+                    min(x.rk) FILTER (WHERE x.p_units <= b.cash))
+    FROM ranked x)),
+extra AS (
+  SELECT r.requested_symbol, r.p_units, r.e_units, r.base_shares,
+         CAST(count(b.step) AS BIGINT) AS extra_shares
+  FROM ranked r LEFT JOIN buys b ON b.rk = r.rk AND b.step > 0
+  GROUP BY ALL),
+final_cash AS (SELECT cash FROM buys ORDER BY step DESC LIMIT 1)
+"""
+
+
+REINVEST_CHEAPEST_FIRST_SQL = (
+    reinvest_sql("ASC")
+    + """
+SELECT requested_symbol, extra_shares,
+       CAST((SELECT cash FROM final_cash) / 10000 AS DECIMAL(38,4)) AS cash_remaining
+FROM extra
+"""
+)
+
+REINVEST_EXPENSIVE_FIRST_SQL = (
+    reinvest_sql("DESC")
+    + """
+SELECT requested_symbol, extra_shares,
+       CAST((SELECT cash FROM final_cash) / 10000 AS DECIMAL(38,4)) AS cash_remaining
+FROM extra
+"""
+)
+
+PORTFOLIO_POSITIONS_SQL = (
+    reinvest_sql("ASC").replace("WITH RECURSIVE ", f"WITH RECURSIVE {COMPANY_NAMES_CTE}, ", 1)
+    + """
+SELECT e.requested_symbol, n.company_name, base_shares, extra_shares,
+       base_shares + extra_shares AS shares,
+       CAST((base_shares + extra_shares) * p_units / 10000 AS DECIMAL(38,4)) AS invested,
+       CAST((base_shares + extra_shares) * e_units / 10000 AS DECIMAL(38,4)) AS end_value
+FROM extra e LEFT JOIN names n USING (requested_symbol)
+"""
+)

@@ -6,7 +6,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.jobs.ingest import ingest_payloads, merged_prices
+from tickertape.jobs.ingest import COMPANY_NAMES_CTE, ingest_payloads, merged_prices
+from tickertape.jobs.metrics import MONTHLY_CAGR_SQL, RELATIVE_GAIN_SQL, WORST_WEEKLY_RETURNS_SQL
+from tickertape.jobs.portfolios import reinvest_sql
 from tickertape.operators.portfolio import DEFAULT_ALLOCATION, MAXIMIZE_UTILIZATION
 from tickertape.operators.returns import ticker_summary
 from tickertape.plans import ingest as ingest_plan
@@ -189,3 +191,86 @@ def report_per_request(
         skip=answered_ids(spark, answers_path),
     )
     return spark.read.parquet(answers_path).select("request_id", *RESULT_COLUMNS)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+VALIDATE_REPORT_REQUESTS_SQL = """
+WITH requests AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id) AS copy
+                 FROM report_requests) r WHERE copy = 1),
+lists AS (SELECT DISTINCT list_id FROM company_lists),
+typed AS (
+  SELECT r.*, l.list_id IS NOT NULL AS known,
+         CASE WHEN regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE) END AS s,
+         CASE WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE) END AS e
+  FROM requests r LEFT JOIN lists l ON r.list_id = l.list_id),
+reasons AS (
+  SELECT request_id, CASE
+    WHEN NOT known THEN 'unknown_list'
+    WHEN (start_date IS NOT NULL AND s IS NULL) OR (end_date IS NOT NULL AND e IS NULL)
+      THEN 'bad_date'
+    WHEN coalesce(s, DATE '2025-01-01') > coalesce(e, DATE '2025-12-31') THEN 'empty_range'
+    WHEN allocation_per_stock IS NOT NULL AND (isnan(allocation_per_stock)
+         OR allocation_per_stock < 0 OR NOT isfinite(allocation_per_stock))
+      THEN 'bad_allocation'
+    WHEN leftover_strategy IS NOT NULL
+         AND leftover_strategy NOT IN ('maximize_utilization', 'expensive_first')
+      THEN 'unknown_strategy'
+  END AS reason FROM typed)
+SELECT request_id, reason FROM reasons WHERE reason IS NOT NULL
+"""
+
+
+def _plain(value: str, places: int) -> str:
+    """DuckDB text of ``value`` rounded to ``places``, zeros trimmed, one decimal kept."""
+    text = f"CAST(CAST({value} AS DECIMAL(38,{places})) AS VARCHAR)"
+    return f"regexp_replace(regexp_replace({text}, '0+$', ''), '[.]$', '.0')"
+
+
+REPORT_FROM_CACHED_PRICES_SQL = (
+    reinvest_sql("ASC").replace("WITH RECURSIVE ", f"WITH RECURSIVE {COMPANY_NAMES_CTE}, ", 1)
+    + f""",
+gains AS ({RELATIVE_GAIN_SQL}),
+cagrs AS ({MONTHLY_CAGR_SQL}),
+drops AS ({WORST_WEEKLY_RETURNS_SQL}),
+totals AS (
+  SELECT coalesce(sum((base_shares + extra_shares) * p_units), 0) AS invested,
+         coalesce(sum((base_shares + extra_shares) * e_units), 0) AS value_units,
+         coalesce(sum(base_shares + extra_shares), 0) AS shares,
+         coalesce(string_agg(CASE WHEN extra_shares > 0
+                                  THEN requested_symbol || ':' || extra_shares END, ';'
+                             ORDER BY requested_symbol), 'none') AS buys
+  FROM extra)
+SELECT metric, symbol, company_name, value, start_date, end_date, details FROM (
+  SELECT 1 AS ord, 'max_relative_gain' AS metric, requested_symbol AS symbol, company_name,
+         round(relative_gain, 6) AS value, strftime(start_date, '%Y-%m-%d') AS start_date,
+         strftime(end_date, '%Y-%m-%d') AS end_date,
+         'start_close=' || {_plain("start_close", 4)} || ' | end_close=' || {_plain("end_close", 4)}
+           AS details
+  FROM (SELECT * FROM gains ORDER BY relative_gain DESC, requested_symbol LIMIT 1) g
+  UNION ALL
+  SELECT 2, 'equal_weight_portfolio_end_value', NULL, NULL,
+         CAST(value_units AS DOUBLE) / 10000, NULL, NULL,
+         'total_invested=' || {_plain("invested / 10000", 2)}
+         || ' | cash_remaining=' || {_plain("(SELECT cash FROM final_cash) / 10000", 2)}
+         || ' | total_shares=' || CAST(shares AS VARCHAR)
+         || ' | extra_share_strategy=maximize_utilization | extra_share_buys=' || buys
+  FROM totals
+  UNION ALL
+  SELECT 3, 'max_monthly_cagr_jan_to_jun', requested_symbol, company_name,
+         round(monthly_cagr, 6), strftime(start_date, '%Y-%m-%d'), strftime(end_date, '%Y-%m-%d'),
+         'start_close=' || {_plain("start_close", 4)} || ' | end_close=' || {_plain("end_close", 4)}
+           || ' | months=6'
+  FROM (SELECT * FROM cagrs ORDER BY monthly_cagr DESC, requested_symbol LIMIT 1) c
+  UNION ALL
+  SELECT 4, 'max_single_week_drop', requested_symbol, company_name,
+         round(weekly_return, 6), strftime(week_start, '%Y-%m-%d'), strftime(week_end, '%Y-%m-%d'),
+         'previous_week_close=' || {_plain("previous_week_close", 4)}
+           || ' | week_close=' || {_plain("week_close", 4)}
+  FROM drops WHERE rank = 1
+) report ORDER BY ord
+"""
+)

@@ -18,6 +18,9 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "nullValue": "",
     "encoding": "UTF-8",
+    # Text is exact: Spark's writer would otherwise trim outer white space.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 READ_OPTIONS = {
@@ -28,6 +31,8 @@ READ_OPTIONS = {
     "inferSchema": "false",
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

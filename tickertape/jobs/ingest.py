@@ -16,7 +16,7 @@ from tickertape.sources import company_lists as lists
 from tickertape.sources import payloads as bars
 from tickertape.sources.prices import clean_prices, read_price_csv, write_prices
 from tickertape.sources.renames import normalize_symbols as normalize
-from tickertape.sources.tables import read_table
+from tickertape.sources.tables import read_table, spread
 
 
 def load_company_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,17 +44,17 @@ def normalize_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed payloads that cannot be decoded, with the reason."""
-    return bars.validate_payloads(read_table(spark, data_dir, "bar_payloads"))
+    return bars.validate_payloads(spread(read_table(spark, data_dir, "bar_payloads")))
 
 
 def decode_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per daily bar of every accepted landed payload."""
-    return bars.decode_daily_bars(read_table(spark, data_dir, "bar_payloads"))
+    return bars.decode_daily_bars(spread(read_table(spark, data_dir, "bar_payloads")))
 
 
 def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest landed close per vendor ticker and day."""
-    return bars.latest_bars(read_table(spark, data_dir, "bar_payloads"))
+    return bars.latest_bars(spread(read_table(spark, data_dir, "bar_payloads")))
 
 
 def ingest_payloads(
@@ -64,7 +64,7 @@ def ingest_payloads(
 
     The rejected rows go to ``<output_dir>/rejected_payloads`` (Parquet).
     """
-    decoded = materialize(plan.decoded_payloads(read_table(spark, data_dir, "bar_payloads")))
+    decoded = materialize(plan.decoded_payloads(spread(read_table(spark, data_dir, "bar_payloads"))))
     plan.quarantine(decoded).write.mode("overwrite").parquet(f"{output_dir}/rejected_payloads")
     return bars.latest_of_bars(bars.bars_of(decoded))
 

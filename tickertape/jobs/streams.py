@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertape.jobs.ingest import merged_prices
 from tickertape.operators.joins import materialize
 from tickertape.session import job_dir
-from tickertape.sources.tables import read_table
+from tickertape.sources.tables import read_table, spread
 from tickertape.streaming import payloads as payload_streams
 from tickertape.streaming import requests as request_streams
 

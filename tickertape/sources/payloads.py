@@ -44,27 +44,27 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         & F.col("body").rlike(r"^\s*\{")
         & F.col("body").rlike(r"\}\s*$")
     )
-    results = F.expr("variant_get(_doc, '$.results')")
-    results_array = F.expr("try_variant_get(_doc, '$.results', 'array<variant>')")
+    # Each lookup into the document runs once per row.
+    looked = parsed.withColumn(
+        "_has_results", F.expr("variant_get(_doc, '$.results')").isNotNull()
+    ).withColumn("_results", F.expr("try_variant_get(_doc, '$.results', 'array<variant>')"))
     bars_ok = F.expr(
-        "forall(try_variant_get(_doc, '$.results', 'array<variant>'), "
-        f"bar -> {_is_number('t')} and {_is_number('c')})"
+        f"forall(_results, bar -> {_is_number('t')} and {_is_number('c')})"
     )
     reason = (
         F.when(~is_object, F.lit(REASON_NOT_JSON))
-        .when(results.isNull(), F.lit(None).cast("string"))
-        .when(results_array.isNull() | ~bars_ok, F.lit(REASON_BAD_BAR))
+        .when(~F.col("_has_results"), F.lit(None).cast("string"))
+        .when(F.col("_results").isNull() | ~bars_ok, F.lit(REASON_BAD_BAR))
     )
     bars = F.expr(
-        "transform(coalesce(try_variant_get(_doc, '$.results', 'array<variant>'), "
-        "array()), bar -> named_struct("
+        "transform(coalesce(_results, array()), bar -> named_struct("
         "'t', variant_get(bar, '$.t', 'double'), "
         "'c', variant_get(bar, '$.c', 'double')))"
     )
     return (
-        parsed.withColumn("reason", reason)
+        looked.withColumn("reason", reason)
         .withColumn("bars", F.when(F.col("reason").isNull(), bars))
-        .drop("_doc")
+        .drop("_doc", "_has_results", "_results")
     )
 
 

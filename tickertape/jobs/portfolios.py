@@ -30,8 +30,8 @@ def _reinvested(
     spark: SparkSession, data_dir: str, strategy: str, allocation: float
 ) -> DataFrame:
     pf.check_strategy(strategy)
-    folded = pf.reinvest(_allocated(spark, data_dir, allocation), (), strategy)
-    return pf.explode_positions(folded)
+    positions = pf.reinvest_positions(_allocated(spark, data_dir, allocation), (), strategy)
+    return pf.position_rows(positions)
 
 
 def reinvest_cheapest_first(

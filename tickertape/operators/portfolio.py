@@ -23,8 +23,9 @@ continuing the pass.  ``C mod T < C / 2``, so there are at most 63 phases for a
 
 Each portfolio's tickers are folded inside one row with Spark's higher-order
 functions; portfolios (lists, requests) are independent rows processed in
-parallel.  A portfolio with more tickers than ``MAX_FOLD_TICKERS`` is refused
-with an error rather than held in one task.
+parallel.  A portfolio with more tickers than ``MAX_FOLD_TICKERS`` runs the
+same phases as distributed aggregates instead
+(:mod:`tickertape.operators.large_portfolios`); :func:`oversized` finds them.
 """
 
 from __future__ import annotations
@@ -191,15 +192,10 @@ def fold_portfolios(grouped: DataFrame) -> DataFrame:
 
     Replaces ``items`` and ``pool`` with ``positions`` (array of
     ``requested_symbol, p, e, base, extra``) and ``cash_units`` (the final
-    pool); other columns pass through.
+    pool); other columns pass through.  Callers route portfolios above
+    ``MAX_FOLD_TICKERS`` elsewhere (see :func:`oversized`).
     """
-    guarded = grouped.withColumn(
-        "items",
-        F.when(F.col("tickers") <= F.lit(MAX_FOLD_TICKERS), F.col("items")).otherwise(
-            F.raise_error(F.lit(f"portfolio has more than {MAX_FOLD_TICKERS} tickers"))
-        ),
-    )
-    folded = guarded.withColumn("fold", F.expr(_FOLD))
+    folded = grouped.withColumn("fold", F.expr(_FOLD))
     return (
         folded.withColumn("positions", F.expr(_WITH_EXTRA))
         .withColumn("cash_units", F.col("fold.cash"))
@@ -212,17 +208,129 @@ def reinvest(
     group_cols: Sequence[str] = (),
     strategy: str | Column = MAXIMIZE_UTILIZATION,
 ) -> DataFrame:
-    """Folds each portfolio's pooled leftovers into extra shares.
+    """Folds each portfolio's pooled leftovers into extra shares, one row each.
 
     ``allocated`` is the output of :func:`allocate` or
     :func:`whole_share_allocation` with the portfolio key columns
     ``group_cols`` (none: one portfolio of every row).  Returns one row per
     portfolio: ``group_cols``, ``tickers``, ``positions`` and ``cash_units``.
+    Use it for portfolios within ``MAX_FOLD_TICKERS``; :func:`reinvest_positions`
+    handles any size.
     """
     grouped = allocated.groupBy(*group_cols).agg(*portfolio_aggregates(strategy))
     return fold_portfolios(grouped)
 
 
+def oversized(
+    allocated: DataFrame, group_cols: Sequence[str], limit: int = MAX_FOLD_TICKERS
+) -> DataFrame | None:
+    """Keys of the portfolios with more than ``limit`` priced positions, or None.
+
+    The keys are materialised; there are at most ``rows / limit`` of them, so
+    they can be broadcast.
+    """
+    from tickertape.operators.joins import materialize
+
+    sizes = (
+        allocated.where(F.col("p_units").isNotNull())
+        .groupBy(*group_cols)
+        .agg(F.count(F.lit(1)).alias("_size"))
+        .where(F.col("_size") > limit)
+    )
+    keys = materialize(sizes.select(*group_cols, F.lit(True).alias("_oversized")))
+    return None if keys.isEmpty() else keys
+
+
+def mark_oversized(allocated: DataFrame, group_cols: Sequence[str], keys: DataFrame) -> DataFrame:
+    """Adds ``_oversized`` (true for rows of the portfolios in ``keys``)."""
+    if not group_cols:
+        return allocated.withColumn("_oversized", F.lit(True))
+    return allocated.join(F.broadcast(keys), list(group_cols), "left").withColumn(
+        "_oversized", F.coalesce(F.col("_oversized"), F.lit(False))
+    )
+
+
+def reinvest_positions(
+    allocated: DataFrame,
+    group_cols: Sequence[str] = (),
+    strategy: str | Column = MAXIMIZE_UTILIZATION,
+    limit: int = MAX_FOLD_TICKERS,
+) -> DataFrame:
+    """One row per position after reinvestment, for portfolios of any size.
+
+    Columns: ``group_cols``, ``requested_symbol``, ``p``, ``e``, ``base``,
+    ``extra`` (units and share counts) and ``cash_units``.  Portfolios within
+    ``limit`` are folded in one row each; larger ones run distributed.
+    """
+    from tickertape.operators.large_portfolios import distributed_reinvest
+
+    def unfolded(df: DataFrame) -> DataFrame:
+        folded = reinvest(df, group_cols, strategy)
+        return folded.select(*group_cols, F.inline("positions"), "cash_units")
+
+    keys = oversized(allocated, group_cols, limit)
+    if keys is None:
+        return unfolded(allocated)
+    marked = mark_oversized(allocated, group_cols, keys)
+    large = distributed_reinvest(
+        marked.where(F.col("_oversized")).drop("_oversized"), group_cols, strategy
+    )
+    if not group_cols:
+        return large
+    small = unfolded(marked.where(~F.col("_oversized")).drop("_oversized"))
+    return small.unionByName(large)
+
+
+def position_rows(positions: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Money and share columns of :func:`reinvest_positions` rows.
+
+    ``requested_symbol``, ``start_close``, ``end_close`` (4-place decimals),
+    ``base_shares``, ``extra_shares``, ``shares``, ``invested``,
+    ``end_value`` and ``cash_remaining``.
+    """
+    shares = F.col("base") + F.col("extra")
+    return positions.select(
+        *group_cols,
+        KEY,
+        money_from_units(F.col("p")).alias("start_close"),
+        money_from_units(F.col("e")).alias("end_close"),
+        F.col("base").alias("base_shares"),
+        F.col("extra").alias("extra_shares"),
+        shares.alias("shares"),
+        money_from_units(shares * F.col("p")).alias("invested"),
+        money_from_units(shares * F.col("e")).alias("end_value"),
+        money_from_units(F.col("cash_units")).alias("cash_remaining"),
+    )
+
+
+def totals_of_positions(positions: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Portfolio totals from :func:`reinvest_positions` rows, one row per portfolio.
+
+    The extra-buy list is one text per portfolio by definition; it is built
+    from the positions that bought extra shares only.
+    """
+    shares = F.col("base") + F.col("extra")
+    buys = F.array_join(
+        F.transform(
+            F.array_sort(
+                F.collect_list(
+                    F.when(F.col("extra") > 0, F.struct(F.col(KEY).alias("s"), F.col("extra").alias("n")))
+                )
+            ),
+            lambda x: F.concat(x["s"], F.lit(":"), x["n"].cast("string")),
+        ),
+        ";",
+    )
+    return positions.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("tickers"),
+        F.sum(shares).cast("long").alias("total_shares"),
+        money_from_units(F.sum(shares * F.col("p"))).alias("total_invested"),
+        money_from_units(F.first("cash_units")).alias("cash_remaining"),
+        money_from_units(F.sum(shares * F.col("e"))).alias("end_value"),
+        F.when(buys == "", F.lit("none")).otherwise(buys).alias("extra_share_buys"),
+    )
+
+
 def explode_positions(portfolios: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """One row per position of :func:`reinvest` output.
 
@@ -288,3 +396,87 @@ def empty_totals(groups: DataFrame, totals: DataFrame, group_cols: Sequence[str]
         F.coalesce("end_value", zero).alias("end_value"),
         F.coalesce("extra_share_buys", F.lit("none")).alias("extra_share_buys"),
     )
+
+
+_TOTALS = {
+    "total_shares": "aggregate(positions, 0L, (t, x) -> t + x.base + x.extra)",
+    "invested_units": "aggregate(positions, 0L, (t, x) -> t + (x.base + x.extra) * x.p)",
+    "value_units": "aggregate(positions, 0L, (t, x) -> t + (x.base + x.extra) * x.e)",
+    "buys": (
+        "array_join(transform(array_sort(filter(transform(positions, "
+        "x -> named_struct('s', x.requested_symbol, 'n', x.extra)), y -> y.n > 0)), "
+        "z -> concat(z.s, ':', cast(z.n AS string))), ';')"
+    ),
+}
+
+
+def with_totals(folded: DataFrame) -> DataFrame:
+    """Adds portfolio totals to rows of ``fold_portfolios`` output.
+
+    ``total_shares``, ``total_invested``, ``cash_remaining``, ``end_value``
+    (idle cash excluded) and ``extra_share_buys`` (``SYM:n`` by ticker, or
+    ``none``).
+    """
+    out = folded
+    for name, expr in _TOTALS.items():
+        out = out.withColumn(name, F.expr(expr))
+    return (
+        out.withColumn("total_invested", money_from_units(F.col("invested_units")))
+        .withColumn("cash_remaining", money_from_units(F.col("cash_units")))
+        .withColumn("end_value", money_from_units(F.col("value_units")))
+        .withColumn(
+            "extra_share_buys",
+            F.when(F.col("buys") == "", F.lit("none")).otherwise(F.col("buys")),
+        )
+        .drop("invested_units", "value_units", "buys")
+    )
+
+
+TOTAL_COLUMNS = [
+    "tickers",
+    "total_shares",
+    "total_invested",
+    "cash_remaining",
+    "end_value",
+    "extra_share_buys",
+]
+
+
+def portfolios_with_totals(
+    allocated: DataFrame,
+    group_cols: Sequence[str],
+    strategy: str | Column = MAXIMIZE_UTILIZATION,
+    extra_aggs: Sequence[Column] = (),
+    limit: int = MAX_FOLD_TICKERS,
+) -> DataFrame:
+    """One row per portfolio with its totals and ``extra_aggs``, for any size.
+
+    Portfolios within ``limit`` positions are gathered by one aggregate (with
+    ``extra_aggs``) and folded in their row.  The positions of larger ones
+    are left out of that aggregate and reinvested by the distributed phases;
+    their totals then replace the empty ones of the fold.
+    """
+    from tickertape.operators.large_portfolios import distributed_reinvest
+
+    keys = oversized(allocated, group_cols, limit)
+    if keys is None:
+        grouped = allocated.groupBy(*group_cols).agg(*portfolio_aggregates(strategy), *extra_aggs)
+        return with_totals(fold_portfolios(grouped))
+    marked = mark_oversized(allocated, group_cols, keys)
+    small_only = marked.withColumn(
+        "p_units", F.when(~F.col("_oversized"), F.col("p_units"))
+    ).drop("_oversized")
+    grouped = small_only.groupBy(*group_cols).agg(*portfolio_aggregates(strategy), *extra_aggs)
+    folded = with_totals(fold_portfolios(grouped))
+    large_rows = marked.where(F.col("_oversized")).drop("_oversized")
+    large = totals_of_positions(
+        distributed_reinvest(large_rows, group_cols, strategy), group_cols
+    ).select(*group_cols, *[F.col(c).alias(f"_large_{c}") for c in TOTAL_COLUMNS])
+    keys_cols = list(group_cols) or ["_all"]
+    if not group_cols:
+        folded = folded.withColumn("_all", F.lit(0))
+        large = large.withColumn("_all", F.lit(0))
+    joined = folded.join(F.broadcast(large), keys_cols, "left")
+    for c in TOTAL_COLUMNS:
+        joined = joined.withColumn(c, F.coalesce(F.col(f"_large_{c}"), F.col(c)))
+    return joined.drop(*[f"_large_{c}" for c in TOTAL_COLUMNS], "_all")

@@ -19,10 +19,9 @@ from tickertape.operators.portfolio import (
     MAXIMIZE_UTILIZATION,
     allocate,
     check_strategy,
-    fold_portfolios,
-    portfolio_aggregates,
+    portfolios_with_totals,
 )
-from tickertape.plans.report import grouped_report, with_totals
+from tickertape.plans.report import grouped_report
 
 KEY = "requested_symbol"
 LIST = "list_id"
@@ -57,8 +56,9 @@ def list_portfolios(
     ``total_invested + cash_remaining = allocation * tickers`` holds.
     """
     check_strategy(strategy)
-    grouped = allocate(rows, allocation).groupBy(LIST).agg(*portfolio_aggregates(strategy))
-    return with_totals(fold_portfolios(grouped)).select(LIST, *TOTAL_COLUMNS)
+    return portfolios_with_totals(allocate(rows, allocation), [LIST], strategy).select(
+        LIST, *TOTAL_COLUMNS
+    )
 
 
 def portfolio_per_list(

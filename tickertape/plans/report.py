@@ -32,11 +32,10 @@ from tickertape.operators.portfolio import (
     MAXIMIZE_UTILIZATION,
     allocate,
     check_strategy,
-    fold_portfolios,
-    portfolio_aggregates,
+    portfolios_with_totals,
+    with_totals,
 )
 from tickertape.operators.returns import CAGR_MONTHS, with_names
-from tickertape.functions.money import money_from_units
 from tickertape.schemas import RESULT_COLUMNS
 
 KEY = "requested_symbol"
@@ -170,57 +169,21 @@ def result_rows(answers: DataFrame, group_cols: Sequence[str], strategy: Column,
     )
 
 
-_TOTALS = {
-    "total_shares": "aggregate(positions, 0L, (t, x) -> t + x.base + x.extra)",
-    "invested_units": "aggregate(positions, 0L, (t, x) -> t + (x.base + x.extra) * x.p)",
-    "value_units": "aggregate(positions, 0L, (t, x) -> t + (x.base + x.extra) * x.e)",
-    "buys": (
-        "array_join(transform(array_sort(filter(transform(positions, "
-        "x -> named_struct('s', x.requested_symbol, 'n', x.extra)), y -> y.n > 0)), "
-        "z -> concat(z.s, ':', cast(z.n AS string))), ';')"
-    ),
-}
-
-
-def with_totals(folded: DataFrame) -> DataFrame:
-    """Adds portfolio totals to rows of ``fold_portfolios`` output.
-
-    ``total_shares``, ``total_invested``, ``cash_remaining``, ``end_value``
-    (idle cash excluded) and ``extra_share_buys`` (``SYM:n`` by ticker, or
-    ``none``).
-    """
-    out = folded
-    for name, expr in _TOTALS.items():
-        out = out.withColumn(name, F.expr(expr))
-    return (
-        out.withColumn("total_invested", money_from_units(F.col("invested_units")))
-        .withColumn("cash_remaining", money_from_units(F.col("cash_units")))
-        .withColumn("end_value", money_from_units(F.col("value_units")))
-        .withColumn(
-            "extra_share_buys",
-            F.when(F.col("buys") == "", F.lit("none")).otherwise(F.col("buys")),
-        )
-        .drop("invested_units", "value_units", "buys")
-    )
-
-
 def answer_groups(
     rows: DataFrame,
     group_cols: Sequence[str],
     allocation: float | Column,
     strategy: str | Column,
 ) -> DataFrame:
-    """One row per group with the three ranked answers and the folded portfolio.
+    """One row per group with the three ranked answers and the portfolio totals.
 
     ``rows`` has one row per group and ticker with the summary columns and
-    ``company_name``; a single aggregate (one shuffle by group) gathers
-    everything.
+    ``company_name``; a single aggregate (one shuffle by group) gathers the
+    answers and the positions of every portfolio within the fold limit.
     """
-    allocated = allocate(rows, allocation)
-    grouped = allocated.groupBy(*group_cols).agg(
-        *portfolio_aggregates(strategy), *answer_aggregates()
+    return portfolios_with_totals(
+        allocate(rows, allocation), group_cols, strategy, answer_aggregates()
     )
-    return with_totals(fold_portfolios(grouped))
 
 
 def report(

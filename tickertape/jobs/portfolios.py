@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertape.jobs.ingest import CLEAN_PRICES_CTE, COMPANY_NAMES_CTE
 from tickertape.operators import portfolio as pf
+from tickertape.operators.joins import materialize
 from tickertape.operators.returns import ticker_summary, with_names
 from tickertape.operators.series import period_endpoints
 from tickertape.plans import lists as per_list
@@ -16,7 +17,7 @@ from tickertape.sources.tables import read_table
 
 def _allocated(spark: SparkSession, data_dir: str, allocation: float) -> DataFrame:
     prices = clean_prices(read_table(spark, data_dir, "price_history"))
-    return pf.whole_share_allocation(period_endpoints(prices), allocation)
+    return pf.whole_share_allocation(materialize(period_endpoints(prices)), allocation)
 
 
 def whole_share_allocation(
@@ -30,7 +31,8 @@ def _reinvested(
     spark: SparkSession, data_dir: str, strategy: str, allocation: float
 ) -> DataFrame:
     pf.check_strategy(strategy)
-    positions = pf.reinvest_positions(_allocated(spark, data_dir, allocation), (), strategy)
+    allocated = _allocated(spark, data_dir, allocation)
+    positions = pf.reinvest_positions(allocated, (), strategy, max_size=allocated.count())
     return pf.position_rows(positions)
 
 

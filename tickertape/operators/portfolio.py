@@ -250,17 +250,29 @@ def mark_oversized(allocated: DataFrame, group_cols: Sequence[str], keys: DataFr
     )
 
 
+def _find_oversized(
+    allocated: DataFrame, group_cols: Sequence[str], limit: int, max_size: int | None
+) -> DataFrame | None:
+    if max_size is not None and max_size <= limit:
+        return None
+    return oversized(allocated, group_cols, limit)
+
+
 def reinvest_positions(
     allocated: DataFrame,
     group_cols: Sequence[str] = (),
     strategy: str | Column = MAXIMIZE_UTILIZATION,
     limit: int = MAX_FOLD_TICKERS,
+    max_size: int | None = None,
 ) -> DataFrame:
     """One row per position after reinvestment, for portfolios of any size.
 
     Columns: ``group_cols``, ``requested_symbol``, ``p``, ``e``, ``base``,
     ``extra`` (units and share counts) and ``cash_units``.  Portfolios within
     ``limit`` are folded in one row each; larger ones run distributed.
+    ``max_size``, an upper bound on any portfolio's positions known to the
+    caller, skips the search for oversized portfolios when it is within
+    ``limit``.
     """
     from tickertape.operators.large_portfolios import distributed_reinvest
 
@@ -268,7 +280,7 @@ def reinvest_positions(
         folded = reinvest(df, group_cols, strategy)
         return folded.select(*group_cols, F.inline("positions"), "cash_units")
 
-    keys = oversized(allocated, group_cols, limit)
+    keys = _find_oversized(allocated, group_cols, limit, max_size)
     if keys is None:
         return unfolded(allocated)
     marked = mark_oversized(allocated, group_cols, keys)
@@ -448,17 +460,19 @@ def portfolios_with_totals(
     strategy: str | Column = MAXIMIZE_UTILIZATION,
     extra_aggs: Sequence[Column] = (),
     limit: int = MAX_FOLD_TICKERS,
+    max_size: int | None = None,
 ) -> DataFrame:
     """One row per portfolio with its totals and ``extra_aggs``, for any size.
 
     Portfolios within ``limit`` positions are gathered by one aggregate (with
     ``extra_aggs``) and folded in their row.  The positions of larger ones
     are left out of that aggregate and reinvested by the distributed phases;
-    their totals then replace the empty ones of the fold.
+    their totals then replace the empty ones of the fold.  ``max_size`` is as
+    in :func:`reinvest_positions`.
     """
     from tickertape.operators.large_portfolios import distributed_reinvest
 
-    keys = oversized(allocated, group_cols, limit)
+    keys = _find_oversized(allocated, group_cols, limit, max_size)
     if keys is None:
         grouped = allocated.groupBy(*group_cols).agg(*portfolio_aggregates(strategy), *extra_aggs)
         return with_totals(fold_portfolios(grouped))

@@ -39,15 +39,22 @@ def list_rows(entries: DataFrame, summary: DataFrame) -> DataFrame:
     return skew_join(entries, materialize(summary), [KEY], [LIST], how="left")
 
 
+def longest_list(entries: DataFrame) -> int:
+    """Entries of the longest list: a bound on any list portfolio's size."""
+    longest = entries.groupBy(LIST).count().agg(F.max("count")).first()[0]
+    return int(longest or 0)
+
+
 def report_per_list(entries: DataFrame, summary: DataFrame) -> DataFrame:
     """The four result rows of every list: ``list_id`` plus the result columns."""
-    return grouped_report(list_rows(entries, summary), [LIST])
+    return grouped_report(list_rows(entries, summary), [LIST], max_size=longest_list(entries))
 
 
 def list_portfolios(
     rows: DataFrame,
     allocation: float = DEFAULT_ALLOCATION,
     strategy: str = MAXIMIZE_UTILIZATION,
+    max_size: int | None = None,
 ) -> DataFrame:
     """Portfolio totals of every list of ``rows`` (from :func:`list_rows`).
 
@@ -56,9 +63,9 @@ def list_portfolios(
     ``total_invested + cash_remaining = allocation * tickers`` holds.
     """
     check_strategy(strategy)
-    return portfolios_with_totals(allocate(rows, allocation), [LIST], strategy).select(
-        LIST, *TOTAL_COLUMNS
-    )
+    return portfolios_with_totals(
+        allocate(rows, allocation), [LIST], strategy, max_size=max_size
+    ).select(LIST, *TOTAL_COLUMNS)
 
 
 def portfolio_per_list(
@@ -68,7 +75,9 @@ def portfolio_per_list(
     strategy: str = MAXIMIZE_UTILIZATION,
 ) -> DataFrame:
     """Equal-weight whole-share portfolio of every list, reinvested."""
-    return list_portfolios(list_rows(entries, summary), allocation, strategy)
+    return list_portfolios(
+        list_rows(entries, summary), allocation, strategy, longest_list(entries)
+    )
 
 
 def strategy_comparison(
@@ -76,12 +85,13 @@ def strategy_comparison(
 ) -> DataFrame:
     """End value and idle cash of both leftover strategies for every list."""
     rows = list_rows(entries, summary)
-    cheap = list_portfolios(rows, allocation, MAXIMIZE_UTILIZATION).select(
+    longest = longest_list(entries)
+    cheap = list_portfolios(rows, allocation, MAXIMIZE_UTILIZATION, longest).select(
         LIST,
         F.col("end_value").alias("cheapest_value"),
         F.col("cash_remaining").alias("cheapest_cash"),
     )
-    dear = list_portfolios(rows, allocation, EXPENSIVE_FIRST).select(
+    dear = list_portfolios(rows, allocation, EXPENSIVE_FIRST, longest).select(
         LIST,
         F.col("end_value").alias("dearest_value"),
         F.col("cash_remaining").alias("dearest_cash"),

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertape.functions.text import plain_number
+from tickertape.operators.joins import materialize
 from tickertape.operators.portfolio import (
     DEFAULT_ALLOCATION,
     MAXIMIZE_UTILIZATION,
@@ -174,6 +175,7 @@ def answer_groups(
     group_cols: Sequence[str],
     allocation: float | Column,
     strategy: str | Column,
+    max_size: int | None = None,
 ) -> DataFrame:
     """One row per group with the three ranked answers and the portfolio totals.
 
@@ -182,7 +184,7 @@ def answer_groups(
     answers and the positions of every portfolio within the fold limit.
     """
     return portfolios_with_totals(
-        allocate(rows, allocation), group_cols, strategy, answer_aggregates()
+        allocate(rows, allocation), group_cols, strategy, answer_aggregates(), max_size=max_size
     )
 
 
@@ -199,7 +201,10 @@ def report(
     company dimension (one name per ticker) or None.
     """
     check_strategy(strategy)
-    answers = answer_groups(with_names(summary, names), [], allocation, strategy)
+    summary = materialize(summary)
+    answers = answer_groups(
+        with_names(summary, names), [], allocation, strategy, max_size=summary.count()
+    )
     rows = result_rows(answers, [], F.lit(strategy), months)
     return rows.orderBy(metric_order(F.col("metric"))).select(*RESULT_COLUMNS)
 
@@ -210,6 +215,7 @@ def grouped_report(
     allocation: float | Column = DEFAULT_ALLOCATION,
     strategy: str | Column = MAXIMIZE_UTILIZATION,
     months: int = CAGR_MONTHS,
+    max_size: int | None = None,
 ) -> DataFrame:
     """Result rows of every group, keyed by ``group_cols`` and ``metric``.
 
@@ -220,5 +226,5 @@ def grouped_report(
     if isinstance(strategy, str):
         check_strategy(strategy)
         strategy = F.lit(strategy)
-    answers = answer_groups(rows, group_cols, allocation, strategy)
+    answers = answer_groups(rows, group_cols, allocation, strategy, max_size)
     return result_rows(answers, group_cols, strategy, months)

@@ -19,6 +19,7 @@ from tickertape.functions.dates import parse_iso_date
 from tickertape.operators.joins import materialize, skew_join
 from tickertape.operators.portfolio import DEFAULT_ALLOCATION, MAXIMIZE_UTILIZATION, STRATEGIES
 from tickertape.operators.ranges import RANGE_KEYS, ranged_summary
+from tickertape.plans.lists import longest_list
 from tickertape.plans.report import grouped_report
 
 DEFAULT_START = dt.date(2025, 1, 1)
@@ -94,5 +95,6 @@ def report_per_request(accepted: DataFrame, entries: DataFrame, prices: DataFram
         GROUP_COLS,
         allocation=F.col("allocation_per_stock"),
         strategy=F.col("leftover_strategy"),
+        max_size=longest_list(entries),
     )
     return answered.drop("allocation_per_stock", "leftover_strategy")

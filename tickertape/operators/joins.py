@@ -45,16 +45,21 @@ def skew_join(
     how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
     rows_per_task: int = ROWS_PER_TASK,
+    dims_rows: int | None = None,
 ) -> DataFrame:
     """``facts`` joined with ``dims`` on ``keys`` (``inner`` or ``left``).
 
-    ``dims`` must have at most one row per key and should be materialised
-    (see :func:`materialize`), because its size is counted first.
+    ``dims`` should have few rows per key (one per ticker, or a list's
+    entries): they are copied once per salt bucket of a hot key.  Its row
+    count decides the broadcast; pass ``dims_rows`` (an upper bound) when it
+    is known, otherwise ``dims`` is counted and should be materialised (see
+    :func:`materialize`).
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
     keys = list(keys)
-    if dims.count() <= broadcast_rows:
+    size = dims.count() if dims_rows is None else dims_rows
+    if size <= broadcast_rows:
         return facts.join(F.broadcast(dims), keys, how)
 
     hot = (

@@ -76,17 +76,25 @@ def accepted_requests(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def report_per_request(accepted: DataFrame, entries: DataFrame, prices: DataFrame) -> DataFrame:
+def report_per_request(
+    accepted: DataFrame,
+    entries: DataFrame,
+    prices: DataFrame,
+    entries_rows: int | None = None,
+) -> DataFrame:
     """The four result rows of every accepted request, keyed by ``request_id``.
 
     ``accepted`` comes from :func:`accepted_requests`, ``entries`` from
     ``list_entries`` and ``prices`` is the clean price table.
+    ``entries_rows`` bounds the number of entries (for example the row count
+    of the company lists); without it the entries are counted.
     """
     # A left join keeps a request whose list has no usable ticker: it still
-    # gets its portfolio row, with zeros.
-    members = accepted.join(entries, "list_id", "left").select(
-        *GROUP_COLS, "range_start", "range_end", "requested_symbol", "company_name"
-    )
+    # gets its portfolio row, with zeros.  A list many requests name is split
+    # over salt buckets by request id.
+    members = skew_join(
+        accepted, entries, ["list_id"], [REQUEST], how="left", dims_rows=entries_rows
+    ).select(*GROUP_COLS, "range_start", "range_end", "requested_symbol", "company_name")
     ranges = members.where(F.col("requested_symbol").isNotNull()).select(*RANGE_KEYS)
     summary = materialize(ranged_summary(prices, ranges))
     rows = skew_join(members, summary, RANGE_KEYS, [REQUEST], how="left")

@@ -368,48 +368,6 @@ def explode_positions(portfolios: DataFrame, group_cols: Sequence[str] = ()) ->
     )
 
 
-def portfolio_totals(portfolios: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Totals of each portfolio of :func:`reinvest`, computed inside its row.
-
-    Columns: ``group_cols``, ``tickers``, ``total_shares``, ``total_invested``,
-    ``cash_remaining``, ``end_value`` (idle cash is not part of the value) and
-    ``extra_share_buys`` (``SYM:n`` by ticker for n > 0, joined by ``;``, or
-    ``none``).
-    """
-    total_shares = F.expr("aggregate(positions, 0L, (t, x) -> t + x.base + x.extra)")
-    invested = F.expr("aggregate(positions, 0L, (t, x) -> t + (x.base + x.extra) * x.p)")
-    value = F.expr("aggregate(positions, 0L, (t, x) -> t + (x.base + x.extra) * x.e)")
-    buys = F.expr(
-        "array_join(transform(array_sort(filter(transform(positions, "
-        "x -> named_struct('s', x.requested_symbol, 'n', x.extra)), y -> y.n > 0)), "
-        "z -> concat(z.s, ':', cast(z.n AS string))), ';')"
-    )
-    return portfolios.select(
-        *group_cols,
-        F.col("tickers"),
-        total_shares.alias("total_shares"),
-        money_from_units(invested).alias("total_invested"),
-        money_from_units(F.col("cash_units")).alias("cash_remaining"),
-        money_from_units(value).alias("end_value"),
-        F.when(buys == "", F.lit("none")).otherwise(buys).alias("extra_share_buys"),
-    )
-
-
-def empty_totals(groups: DataFrame, totals: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """``totals`` for every group of ``groups``; a group without positions gets zeros."""
-    zero = money_from_units(F.lit(0).cast("long"))
-    joined = groups.join(totals, list(group_cols), "left")
-    return joined.select(
-        *group_cols,
-        F.coalesce("tickers", F.lit(0).cast("long")).alias("tickers"),
-        F.coalesce("total_shares", F.lit(0).cast("long")).alias("total_shares"),
-        F.coalesce("total_invested", zero).alias("total_invested"),
-        F.coalesce("cash_remaining", zero).alias("cash_remaining"),
-        F.coalesce("end_value", zero).alias("end_value"),
-        F.coalesce("extra_share_buys", F.lit("none")).alias("extra_share_buys"),
-    )
-
-
 _TOTALS = {
     "total_shares": "aggregate(positions, 0L, (t, x) -> t + x.base + x.extra)",
     "invested_units": "aggregate(positions, 0L, (t, x) -> t + (x.base + x.extra) * x.p)",

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,8 +55,3 @@ def job_dir(spark: SparkSession, name: str, data_dir: str = "") -> str:
     """
     tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/{name}/{tag}"
-
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared folder for one run."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"

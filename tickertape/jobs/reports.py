@@ -14,7 +14,7 @@ from tickertape.operators.returns import ticker_summary
 from tickertape.plans import ingest as ingest_plan
 from tickertape.plans import lists as per_list
 from tickertape.plans import requests as per_request
-from tickertape.plans.report import report
+from tickertape.plans.report import metric_order, report
 from tickertape.schemas import RESULT_COLUMNS, RESULT_SCHEMA
 from tickertape.session import job_dir
 from tickertape.sources.company_lists import company_names, list_entries
@@ -41,17 +41,7 @@ def _report_and_write(
 ) -> DataFrame:
     results = report(ticker_summary(prices), company_names(company_lists), allocation, strategy)
     write_csv(results, path, single_file=True)
-    return read_results(spark, path).orderBy(
-        F.array_position(F.array(*[F.lit(m) for m in _ORDER]), F.col("metric"))
-    )
-
-
-_ORDER = (
-    "max_relative_gain",
-    "equal_weight_portfolio_end_value",
-    "max_monthly_cagr_jan_to_jun",
-    "max_single_week_drop",
-)
+    return read_results(spark, path).orderBy(metric_order(F.col("metric")))
 
 
 def report_from_cached_prices(
@@ -119,12 +109,9 @@ def report_per_list(
     entries = list_entries(read_table(spark, data_dir, "company_lists"))
     results = per_list.report_per_list(entries, ticker_summary(prices))
     path = f"{output_dir}/results"
-    (
-        results.repartition("list_id")
-        .sortWithinPartitions("list_id", "metric")
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    # The aggregate leaves rows hash-partitioned by list; sorting inside each
+    # partition keeps a list's rows together without another shuffle.
+    results.sortWithinPartitions("list_id", "metric").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("list_id", *RESULT_COLUMNS)
 
 

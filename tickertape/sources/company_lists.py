@@ -61,16 +61,16 @@ def listed_symbols(company_lists: DataFrame) -> DataFrame:
 
 
 def read_company_list_csv(
-    spark: SparkSession, path: str, list_id: int | None = None
+    spark: SparkSession, path: str, list_id: int | None = None, multi_line: bool = False
 ) -> DataFrame:
     """A company list CSV with a header, read as text and bound by column name.
 
     A file with a ``list_id`` column keeps it; a single-list file without one
     gets ``list_id`` (null when not given).  The result has the columns of the
     ``company_lists`` table and feeds :func:`list_entries` or
-    :func:`company_names`.
+    :func:`company_names`.  ``multi_line`` allows names with line breaks.
     """
-    raw = read_text_csv(spark, path)
+    raw = read_text_csv(spark, path, multi_line)
     list_col = (
         F.col("list_id").cast("long")
         if "list_id" in raw.columns

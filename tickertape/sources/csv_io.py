@@ -27,7 +27,6 @@ READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "multiLine": "true",
     "inferSchema": "false",
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
@@ -46,6 +45,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or folder with a header; every column is a string."""
-    return spark.read.options(**READ_OPTIONS).csv(path)
+def read_text_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A CSV file or folder with a header; every column is a string.
+
+    Files are split across tasks line by line.  ``multi_line`` allows quoted
+    fields that hold line breaks, at the cost of reading each file in one
+    task.
+    """
+    reader = spark.read.options(**READ_OPTIONS)
+    if multi_line:
+        reader = reader.option("multiLine", "true")
+    return reader.csv(path)

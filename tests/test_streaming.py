@@ -61,6 +61,9 @@ def test_stream_ingest_equals_batch_after_restart(spark):
     assert _rows(payload_streams.read_latest_closes(spark, f"{work}/latest")) == _rows(
         latest_bars(landed)
     )
+    payload_streams.compact(
+        spark, f"{work}/latest", payload_streams.LATEST_KEYS, payload_streams.LATEST_VALUE
+    )
     _land(chunks[order[3]], source, order[3])
     run()  # resumes from the checkpoints and reads only the new file
     whole = read_table(spark, folder, "bar_payloads")

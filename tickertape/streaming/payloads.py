@@ -11,13 +11,16 @@ Each micro-batch emits the keys it changed (update mode) and ``foreachBatch``
 writes them to ``<table>/updates/batch_id=<n>``, overwriting that batch's
 folder, so a batch replayed after a failure writes the same files once.  The
 current table is the latest update per key (:func:`read_latest_closes`,
-:func:`read_weekly_closes`).  Rejected payloads stream to a Parquet file sink,
-which is exactly-once by its own log.  State is never expired: a correction
-may land any number of days late.
+:func:`read_weekly_closes`).  :func:`compact` writes the table as of a batch
+to ``<table>/snapshots/upto=<n>``; readers then combine the newest snapshot
+with the updates of later batches only.  Rejected payloads stream to a Parquet
+file sink, which is exactly-once by its own log.  State is never expired: a
+correction may land any number of days late.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +31,11 @@ from tickertape.schemas import BAR_PAYLOAD_SCHEMA
 from tickertape.sources.payloads import bars_of, parse_payloads
 
 UPDATES = "updates"
+SNAPSHOTS = "snapshots"
+
+# Key and kept value of each streaming table kept by this module.
+LATEST_KEYS, LATEST_VALUE = ["symbol", "trade_date"], "latest"
+WEEKLY_KEYS, WEEKLY_VALUE = ["symbol", "week_start"], "last"
 
 
 def payload_stream(
@@ -122,35 +130,60 @@ def start_weekly_closes(
     return _start(weekly, table_dir, checkpoint_dir, available_now)
 
 
-def _read_updates(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/{UPDATES}")
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
+def _current(spark: SparkSession, table_dir: str, keys: list[str], value: str) -> DataFrame:
+    """The latest ``value`` per key: newest snapshot plus the updates after it."""
+    updates = spark.read.parquet(f"{table_dir}/{UPDATES}")
+    snapshots_path = f"{table_dir}/{SNAPSHOTS}"
+    if _exists(spark, snapshots_path):
+        snapshots = spark.read.parquet(snapshots_path)
+        upto = snapshots.agg(F.max("upto")).first()[0]
+        rows = (
+            snapshots.where(F.col("upto") == upto)
+            .select(*keys, value)
+            .unionByName(updates.where(F.col("batch_id") > upto).select(*keys, value))
+        )
+    else:
+        rows = updates.select(*keys, value)
+    return rows.groupBy(*keys).agg(F.max(value).alias(value))
+
+
+def compact(spark: SparkSession, table_dir: str, keys: list[str], value: str) -> int:
+    """Writes the table as of its last batch to a new snapshot; returns that batch id.
+
+    Earlier snapshots and updates are left in place; readers stop reading them.
+    """
+    updates = spark.read.parquet(f"{table_dir}/{UPDATES}")
+    upto = updates.agg(F.max("batch_id")).first()[0]
+    current = _current(spark, table_dir, keys, value)
+    current.write.mode("overwrite").parquet(f"{table_dir}/{SNAPSHOTS}/upto={upto}")
+    return int(upto)
 
 
 def read_latest_closes(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table kept by :func:`start_latest_closes`: ``symbol, trade_date, close_price, landed_at``."""
-    return (
-        _read_updates(spark, table_dir)
-        .groupBy("symbol", "trade_date")
-        .agg(F.max("latest").alias("latest"))
-        .select(
-            "symbol",
-            "trade_date",
-            F.col("latest.close_price").alias("close_price"),
-            F.col("latest.landed_at").alias("landed_at"),
-        )
+    return _current(spark, table_dir, LATEST_KEYS, LATEST_VALUE).select(
+        "symbol",
+        "trade_date",
+        F.col("latest.close_price").alias("close_price"),
+        F.col("latest.landed_at").alias("landed_at"),
     )
 
 
 def read_weekly_closes(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table kept by :func:`start_weekly_closes`: ``symbol, week_start, week_end, week_close``."""
-    return (
-        _read_updates(spark, table_dir)
-        .groupBy("symbol", "week_start")
-        .agg(F.max("last").alias("last"))
-        .select(
-            "symbol",
-            "week_start",
-            F.col("last.trade_date").alias("week_end"),
-            F.col("last.close_price").alias("week_close"),
-        )
+    return _current(spark, table_dir, WEEKLY_KEYS, WEEKLY_VALUE).select(
+        "symbol",
+        "week_start",
+        F.col("last.trade_date").alias("week_end"),
+        F.col("last.close_price").alias("week_close"),
     )

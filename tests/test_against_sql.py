@@ -47,6 +47,11 @@ for _job, _module, _const in [
     ("validate_payloads", ingest, "VALIDATE_PAYLOADS_SQL"),
     ("decode_daily_bars", ingest, "DECODE_DAILY_BARS_SQL"),
     ("latest_bars", ingest, "LATEST_BARS_SQL"),
+    ("build_price_table", ingest, "BUILD_PRICE_TABLE_SQL"),
+    ("upsert_payload_bars", ingest, "UPSERT_PAYLOAD_BARS_SQL"),
+    ("report_from_payloads", reports, "REPORT_FROM_PAYLOADS_SQL"),
+    ("portfolio_per_list", portfolios, "PORTFOLIO_PER_LIST_SQL"),
+    ("strategy_comparison", portfolios, "STRATEGY_COMPARISON_SQL"),
 ]:
     if _optional(_module, _const) is not None:
         CASES[_job] = (getattr(jobs, _job), getattr(_module, _const))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tickertape.operators import portfolio as pf
 from tickertape.operators.returns import ticker_summary
 from tickertape.plans.lists import list_rows
-from tickertape.sources.company_lists import list_entries
+from tickertape.sources.company_lists import list_members
 from tickertape.sources.prices import clean_prices
 from tickertape.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def test_whole_universe_both_paths(spark):
 def test_per_list_totals_both_paths(spark):
     folder = data_dir("odd")
     prices = clean_prices(read_table(spark, folder, "price_history"))
-    entries = list_entries(read_table(spark, folder, "company_lists"))
+    entries = list_members(read_table(spark, folder, "company_lists"))
     allocated = pf.allocate(list_rows(entries, ticker_summary(prices)), 10_000.0)
     for strategy in pf.STRATEGIES:
         columns = ["list_id", *pf.TOTAL_COLUMNS]

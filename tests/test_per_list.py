@@ -9,7 +9,7 @@ import datetime as dt
 
 from tickertape.operators.returns import ticker_summary
 from tickertape.plans import lists as per_list
-from tickertape.sources.company_lists import list_entries
+from tickertape.sources.company_lists import list_entries, list_members
 from tickertape.sources.prices import clean_prices
 from tickertape.sources.tables import read_table
 
@@ -74,8 +74,8 @@ def naive_portfolio(prices: dict[str, tuple[int, int]], alloc: int):
     return sum(shares.values()), invested, cash, value, buys
 
 
-def expected_rows(entries, facts):
-    by_list = defaultdict(dict)
+def expected_rows(entries, facts, list_ids):
+    by_list = {list_id: {} for list_id in list_ids}
     for r in entries:
         by_list[r.list_id][r.requested_symbol] = r.company_name
     out = set()
@@ -115,9 +115,11 @@ def expected_rows(entries, facts):
 def test_report_per_list_equals_plain_python(spark):
     folder = data_dir("odd")
     prices = clean_prices(read_table(spark, folder, "price_history"))
-    entries = list_entries(read_table(spark, folder, "company_lists"))
-    got = {tuple(r) for r in per_list.report_per_list(entries, ticker_summary(prices)).collect()}
-    want = expected_rows(entries.collect(), ticker_facts(prices.collect()))
+    lists = read_table(spark, folder, "company_lists")
+    members = list_members(lists)
+    got = {tuple(r) for r in per_list.report_per_list(members, ticker_summary(prices)).collect()}
+    list_ids = [r.list_id for r in lists.select("list_id").distinct().collect()]
+    want = expected_rows(list_entries(lists).collect(), ticker_facts(prices.collect()), list_ids)
     assert len(got) == len(want)
     assert got == want
 
@@ -125,10 +127,11 @@ def test_report_per_list_equals_plain_python(spark):
 def test_portfolio_laws_per_list(spark):
     folder = data_dir("odd")
     prices = clean_prices(read_table(spark, folder, "price_history"))
-    entries = list_entries(read_table(spark, folder, "company_lists"))
+    lists = read_table(spark, folder, "company_lists")
+    entries = list_members(lists)
     summary = ticker_summary(prices)
     rows = per_list.portfolio_per_list(entries, summary).collect()
-    assert len(rows) == entries.select("list_id").distinct().count()
+    assert len(rows) == lists.select("list_id").distinct().count()
     for r in rows:
         assert r.total_invested + r.cash_remaining == Decimal(10_000) * r.tickers
     compared = per_list.strategy_comparison(entries, summary).collect()

@@ -225,3 +225,30 @@ SELECT symbol, trade_date, close_price, landed_at FROM (
   WHERE close_price > 0 AND NOT isnan(close_price) AND isfinite(close_price)) r
 WHERE rn = 1
 """
+
+# The 2025 price table built from landed payloads, as a CTE named ``clean`` so
+# that the report SQL can run on it in place of the cached prices.
+BUILD_PRICE_TABLE_CTE = f"""
+clean AS (
+  WITH {_PAYLOADS_CTE},
+  latest AS (
+    SELECT symbol, trade_date, close_price FROM (
+      SELECT *, row_number() OVER (PARTITION BY symbol, trade_date
+                                   ORDER BY landed_at DESC, close_price DESC) AS rn
+      FROM bars
+      WHERE close_price > 0 AND NOT isnan(close_price) AND isfinite(close_price)) r
+    WHERE rn = 1),
+  wanted AS ({NORMALIZE_SYMBOLS_SQL})
+  SELECT l.symbol, w.requested_symbol, l.trade_date, l.close_price
+  FROM latest l JOIN wanted w ON l.symbol = w.symbol
+  WHERE l.trade_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31')
+"""
+
+BUILD_PRICE_TABLE_SQL = f"WITH {BUILD_PRICE_TABLE_CTE} SELECT * FROM clean"
+
+UPSERT_PAYLOAD_BARS_SQL = f"""
+WITH {CLEAN_PRICES_CTE}, {BUILD_PRICE_TABLE_CTE.replace("clean AS (", "source AS (", 1)}
+SELECT * FROM source
+UNION ALL
+SELECT c.* FROM clean c ANTI JOIN source s USING (requested_symbol, trade_date)
+"""

@@ -10,7 +10,7 @@ from tickertape.operators.joins import materialize
 from tickertape.operators.returns import ticker_summary, with_names
 from tickertape.operators.series import period_endpoints
 from tickertape.plans import lists as per_list
-from tickertape.sources.company_lists import company_names, list_entries
+from tickertape.sources.company_lists import company_names, list_members
 from tickertape.sources.prices import clean_prices
 from tickertape.sources.tables import read_table
 
@@ -76,8 +76,8 @@ def portfolio_positions(
 
 def _list_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     prices = clean_prices(read_table(spark, data_dir, "price_history"))
-    entries = list_entries(read_table(spark, data_dir, "company_lists"))
-    return entries, ticker_summary(prices)
+    members = list_members(read_table(spark, data_dir, "company_lists"))
+    return members, ticker_summary(prices)
 
 
 def portfolio_per_list(
@@ -190,3 +190,52 @@ SELECT e.requested_symbol, n.company_name, base_shares, extra_shares,
 FROM extra e LEFT JOIN names n USING (requested_symbol)
 """
 )
+
+
+def _per_list_sql(price_order: str) -> str:
+    """Reference SQL of every list's portfolio totals, one share per step per list."""
+    return f"""
+WITH RECURSIVE {CLEAN_PRICES_CTE}, {_ALLOCATION_CTE},
+lists AS (SELECT DISTINCT list_id FROM company_lists),
+members AS (SELECT DISTINCT list_id, symbol AS requested_symbol FROM company_lists
+            WHERE symbol IS NOT NULL),
+held AS (SELECT m.list_id, a.* FROM members m JOIN alloc_left a USING (requested_symbol)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY list_id
+                               ORDER BY p_units {price_order}, requested_symbol) AS rk
+  FROM held),
+buys(list_id, step, cash, rk) AS (
+  SELECT list_id, 0, CAST(sum(leftover_units) AS BIGINT), CAST(0 AS BIGINT)
+  FROM held GROUP BY list_id
+  UNION ALL
+  SELECT b.list_id, b.step + 1, b.cash - r.p_units, r.rk
+  FROM buys b JOIN ranked r ON r.list_id = b.list_id AND r.rk = (
+    SELECT coalesce(min(x.rk) FILTER (WHERE x.rk > b.rk AND x.p_units <= b.cash),
+                    min(x.rk) FILTER (WHERE x.p_units <= b.cash))
+    FROM ranked x WHERE x.list_id = b.list_id)),
+extra AS (
+  SELECT r.list_id, r.p_units, r.e_units, r.base_shares + count(b.step) AS shares
+  FROM ranked r LEFT JOIN buys b ON b.list_id = r.list_id AND b.rk = r.rk AND b.step > 0
+  GROUP BY r.list_id, r.requested_symbol, r.p_units, r.e_units, r.base_shares),
+totals AS (
+  SELECT list_id, count(*) AS tickers, sum(shares) AS shares,
+         sum(shares * p_units) AS invested, sum(shares * e_units) AS value
+  FROM extra GROUP BY list_id),
+final_cash AS (SELECT list_id, arg_max(cash, step) AS cash FROM buys GROUP BY list_id)
+SELECT l.list_id,
+       CAST(coalesce(t.tickers, 0) AS BIGINT) AS tickers,
+       CAST(coalesce(t.shares, 0) AS BIGINT) AS total_shares,
+       CAST(coalesce(t.invested, 0) / 10000 AS DECIMAL(38,4)) AS total_invested,
+       CAST(coalesce(f.cash, 0) / 10000 AS DECIMAL(38,4)) AS cash_remaining,
+       CAST(coalesce(t.value, 0) / 10000 AS DECIMAL(38,4)) AS end_value
+FROM lists l LEFT JOIN totals t USING (list_id) LEFT JOIN final_cash f USING (list_id)
+"""
+
+
+PORTFOLIO_PER_LIST_SQL = _per_list_sql("ASC")
+
+STRATEGY_COMPARISON_SQL = f"""
+SELECT c.list_id, c.end_value AS cheapest_value, c.cash_remaining AS cheapest_cash,
+       d.end_value AS dearest_value, d.cash_remaining AS dearest_cash
+FROM ({_per_list_sql("ASC")}) c JOIN ({_per_list_sql("DESC")}) d USING (list_id)
+"""

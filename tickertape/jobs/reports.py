@@ -6,7 +6,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.jobs.ingest import COMPANY_NAMES_CTE, ingest_payloads, merged_prices
+from tickertape.jobs.ingest import (
+    BUILD_PRICE_TABLE_CTE,
+    CLEAN_PRICES_CTE,
+    COMPANY_NAMES_CTE,
+    ingest_payloads,
+    merged_prices,
+)
 from tickertape.jobs.metrics import MONTHLY_CAGR_SQL, RELATIVE_GAIN_SQL, WORST_WEEKLY_RETURNS_SQL
 from tickertape.jobs.portfolios import reinvest_sql
 from tickertape.operators.portfolio import DEFAULT_ALLOCATION, MAXIMIZE_UTILIZATION
@@ -17,7 +23,7 @@ from tickertape.plans import requests as per_request
 from tickertape.plans.report import metric_order, report
 from tickertape.schemas import RESULT_COLUMNS, RESULT_SCHEMA
 from tickertape.session import job_dir
-from tickertape.sources.company_lists import company_names, list_entries
+from tickertape.sources.company_lists import company_names, list_entries, list_members
 from tickertape.sources.csv_io import read_text_csv, write_csv
 from tickertape.sources.prices import clean_prices, read_price_csv, write_prices
 from tickertape.sources.tables import read_table
@@ -106,8 +112,8 @@ def report_per_list(
     """
     output_dir = output_dir or job_dir(spark, "report_per_list", data_dir)
     prices = clean_prices(read_table(spark, data_dir, "price_history"))
-    entries = list_entries(read_table(spark, data_dir, "company_lists"))
-    results = per_list.report_per_list(entries, ticker_summary(prices))
+    members = list_members(read_table(spark, data_dir, "company_lists"))
+    results = per_list.report_per_list(members, ticker_summary(prices))
     path = f"{output_dir}/results"
     # The aggregate leaves rows hash-partitioned by list; sorting inside each
     # partition keeps a list's rows together without another shuffle.
@@ -261,3 +267,7 @@ SELECT metric, symbol, company_name, value, start_date, end_date, details FROM (
 ) report ORDER BY ord
 """
 )
+
+REPORT_FROM_PAYLOADS_SQL = REPORT_FROM_CACHED_PRICES_SQL.replace(
+    CLEAN_PRICES_CTE, BUILD_PRICE_TABLE_CTE
+)

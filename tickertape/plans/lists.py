@@ -30,11 +30,12 @@ TOTAL_COLUMNS = ["tickers", "total_shares", "total_invested", "cash_remaining",
 
 
 def list_rows(entries: DataFrame, summary: DataFrame) -> DataFrame:
-    """Every list entry with its ticker's summary (null when it has no prices).
+    """Every list member with its ticker's summary (null when it has no prices).
 
-    ``entries`` comes from ``list_entries`` (with the list's own names) and
-    ``summary`` from ``ticker_summary``; the summary is materialised so that
-    its size can be checked before choosing the join.
+    ``entries`` comes from ``list_members`` (with the list's own names, and a
+    null member for a list without tickers) and ``summary`` from
+    ``ticker_summary``; the summary is materialised so that its size can be
+    checked before choosing the join.
     """
     return skew_join(entries, materialize(summary), [KEY], [LIST], how="left")
 

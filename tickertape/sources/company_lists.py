@@ -13,6 +13,25 @@ from pyspark.sql import functions as F
 from tickertape.sources.csv_io import read_text_csv
 
 
+def list_members(company_lists: DataFrame) -> DataFrame:
+    """Like :func:`list_entries`, but a list's rows without a ticker stay as one
+    member with a null ticker.
+
+    Every list of the table therefore has at least one row, so per-list
+    answers cover lists whose entries all lack a ticker; the null member joins
+    no prices and takes no part in any answer.
+    """
+    return (
+        company_lists.select(
+            F.col("list_id").cast("long").alias("list_id"),
+            F.col("symbol").cast("string").alias("requested_symbol"),
+            F.col("company_name").cast("string").alias("company_name"),
+        )
+        .groupBy("list_id", "requested_symbol")
+        .agg(F.min("company_name").alias("company_name"))
+    )
+
+
 def list_entries(company_lists: DataFrame) -> DataFrame:
     """One row per list and requested ticker: ``list_id, requested_symbol, company_name``.
 

@@ -17,6 +17,7 @@ tenth of all entries.  A plain shuffle join would send that tenth to one task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,9 +33,17 @@ BUCKETS = "_buckets"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the shared checkpoint folder and cuts its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written once as Parquet under the shared folder and read back.
+
+    This cuts the lineage: a lost executor re-reads the written files instead
+    of recomputing the plan.  Unlike an RDD checkpoint, the plan runs once
+    (no second pass to write the checkpoint) and later reads prune columns.
+    Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def skew_join(

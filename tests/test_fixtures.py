@@ -100,15 +100,13 @@ REINVEST_PRICES = [("A", 7, 8), ("B", 35, 33), ("C", 60, 66), ("D", 130, 150)]
     ],
 )
 def test_reinvestment(spark, strategy, extra, shares, value, buys):
-    from tickertape.plans.report import with_totals
-
     allocated = _allocation(spark, REINVEST_PRICES)
     leftovers = {r.requested_symbol: float(r.leftover) for r in pf.allocation_columns(allocated).collect()}
     assert leftovers == {"A": 2.0, "B": 30.0, "C": 40.0, "D": 100.0}
     folded = pf.reinvest(allocated, (), strategy)
     got = {r.requested_symbol: r.extra_shares for r in pf.explode_positions(folded).collect()}
     assert got == extra
-    totals = with_totals(folded).first()
+    totals = pf.with_totals(folded).first()
     assert totals.total_shares == shares
     assert float(totals.total_invested) == 400
     assert float(totals.cash_remaining) == 0

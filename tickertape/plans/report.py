@@ -34,7 +34,6 @@ from tickertape.operators.portfolio import (
     allocate,
     check_strategy,
     portfolios_with_totals,
-    with_totals,
 )
 from tickertape.operators.returns import CAGR_MONTHS, with_names
 from tickertape.schemas import RESULT_COLUMNS

@@ -52,6 +52,10 @@ for _job, _module, _const in [
     ("report_from_payloads", reports, "REPORT_FROM_PAYLOADS_SQL"),
     ("portfolio_per_list", portfolios, "PORTFOLIO_PER_LIST_SQL"),
     ("strategy_comparison", portfolios, "STRATEGY_COMPARISON_SQL"),
+    ("max_relative_gain", reports, "MAX_RELATIVE_GAIN_SQL"),
+    ("max_monthly_cagr", reports, "MAX_MONTHLY_CAGR_SQL"),
+    ("max_weekly_drop", reports, "MAX_WEEKLY_DROP_SQL"),
+    ("equal_weight_portfolio", reports, "EQUAL_WEIGHT_PORTFOLIO_SQL"),
 ]:
     if _optional(_module, _const) is not None:
         CASES[_job] = (getattr(jobs, _job), getattr(_module, _const))

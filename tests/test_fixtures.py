@@ -213,3 +213,22 @@ def test_company_names_keep_exact_text(spark):
     ]
     got = dict(tuple(r) for r in company_names(_lists(spark, rows)).collect())
     assert got == {"ABC": "ZETA CORP", "abc": "lower", "ABC ": "Spaced", "NONAME": None}
+
+
+def test_single_answers_combine_to_the_report(spark, two_tickers):
+    from tickertape.plans import report as single
+
+    prices, names = two_tickers
+    combined = single.combine_results(
+        single.max_relative_gain(prices, names),
+        single.equal_weight_portfolio(prices),
+        single.max_monthly_cagr(prices, names),
+        single.max_weekly_drop(prices, names),
+    )
+    assert sorted(map(tuple, combined.collect()), key=str) == sorted(
+        map(tuple, report(ticker_summary(prices), names).collect()), key=str
+    )
+    empty = clean_prices(_prices(spark, []))
+    assert single.max_relative_gain(empty).count() == 0
+    assert single.max_weekly_drop(empty).count() == 0
+    assert single.equal_weight_portfolio(empty).first().value == 0.0

@@ -37,6 +37,10 @@ from tickertape.jobs.portfolios import (
     whole_share_allocation,
 )
 from tickertape.jobs.reports import (
+    equal_weight_portfolio,
+    max_monthly_cagr,
+    max_relative_gain,
+    max_weekly_drop,
     report_from_cached_prices,
     report_from_payloads,
     report_per_list,
@@ -53,10 +57,14 @@ __all__ = [
     "build_price_table",
     "company_names",
     "decode_daily_bars",
+    "equal_weight_portfolio",
     "filter_period",
     "latest_bars",
     "load_company_list",
     "load_prices",
+    "max_monthly_cagr",
+    "max_relative_gain",
+    "max_weekly_drop",
     "monthly_cagr",
     "normalize_symbols",
     "period_endpoints",

@@ -20,6 +20,7 @@ from tickertape.operators.returns import ticker_summary
 from tickertape.plans import ingest as ingest_plan
 from tickertape.plans import lists as per_list
 from tickertape.plans import requests as per_request
+from tickertape.plans import report as single
 from tickertape.plans.report import metric_order, report
 from tickertape.schemas import RESULT_COLUMNS, RESULT_SCHEMA
 from tickertape.session import job_dir
@@ -186,6 +187,39 @@ def report_per_request(
     return spark.read.parquet(answers_path).select("request_id", *RESULT_COLUMNS)
 
 
+
+def _cached(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    prices = clean_prices(read_table(spark, data_dir, "price_history"))
+    names = company_names(read_table(spark, data_dir, "company_lists"))
+    return prices, names
+
+
+def max_relative_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result row of the highest relative gain over the cached prices."""
+    return single.max_relative_gain(*_cached(spark, data_dir))
+
+
+def max_monthly_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result row of the highest January-to-June monthly CAGR over the cached prices."""
+    return single.max_monthly_cagr(*_cached(spark, data_dir))
+
+
+def max_weekly_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result row of the worst week-over-week return over the cached prices."""
+    return single.max_weekly_drop(*_cached(spark, data_dir))
+
+
+def equal_weight_portfolio(
+    spark: SparkSession,
+    data_dir: str,
+    allocation: float = DEFAULT_ALLOCATION,
+    strategy: str = MAXIMIZE_UTILIZATION,
+) -> DataFrame:
+    """The portfolio result row over every ticker with cached prices."""
+    prices, _ = _cached(spark, data_dir)
+    return single.equal_weight_portfolio(prices, allocation, strategy)
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 VALIDATE_REPORT_REQUESTS_SQL = """
@@ -271,3 +305,15 @@ SELECT metric, symbol, company_name, value, start_date, end_date, details FROM (
 REPORT_FROM_PAYLOADS_SQL = REPORT_FROM_CACHED_PRICES_SQL.replace(
     CLEAN_PRICES_CTE, BUILD_PRICE_TABLE_CTE
 )
+
+
+def _one_metric(metric: str) -> str:
+    return (
+        "SELECT * FROM (" + REPORT_FROM_CACHED_PRICES_SQL + f") report WHERE metric = '{metric}'"
+    )
+
+
+MAX_RELATIVE_GAIN_SQL = _one_metric("max_relative_gain")
+MAX_MONTHLY_CAGR_SQL = _one_metric("max_monthly_cagr_jan_to_jun")
+MAX_WEEKLY_DROP_SQL = _one_metric("max_single_week_drop")
+EQUAL_WEIGHT_PORTFOLIO_SQL = _one_metric("equal_weight_portfolio_end_value")

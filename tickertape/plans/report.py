@@ -35,7 +35,17 @@ from tickertape.operators.portfolio import (
     check_strategy,
     portfolios_with_totals,
 )
-from tickertape.operators.returns import CAGR_MONTHS, with_names
+from tickertape.operators.ranking import top_monthly_cagr, top_relative_gains, worst_weekly_returns
+from tickertape.operators.returns import (
+    CAGR_END,
+    CAGR_MONTHS,
+    CAGR_START,
+    monthly_cagr,
+    relative_gain,
+    weekly_return_rows,
+    with_names,
+)
+from tickertape.operators.series import DateLike, period_endpoints
 from tickertape.schemas import RESULT_COLUMNS
 
 KEY = "requested_symbol"
@@ -96,11 +106,10 @@ def _date_text(day: Column) -> Column:
     return F.date_format(day, "yyyy-MM-dd")
 
 
-def result_rows(answers: DataFrame, group_cols: Sequence[str], strategy: Column,
-                months: int = CAGR_MONTHS) -> DataFrame:
-    """Result rows of answer rows (one per group) from :func:`answer_groups`."""
-    g, c, w = F.col("best_gain"), F.col("best_cagr"), F.col("worst.worst_week")
-    gain_row = F.when(
+def gain_result(g: Column) -> Column:
+    """Result row of a gain struct (``requested_symbol, company_name, start_date,
+    start_close, end_date, end_close, relative_gain``); null for a null struct."""
+    return F.when(
         g.isNotNull(),
         F.struct(
             F.lit(METRIC_GAIN).alias("metric"),
@@ -115,7 +124,13 @@ def result_rows(answers: DataFrame, group_cols: Sequence[str], strategy: Column,
             ).alias("details"),
         ),
     )
-    cagr_row = F.when(
+
+
+def cagr_result(c: Column, months: int = CAGR_MONTHS) -> Column:
+    """Result row of a CAGR struct (``requested_symbol, company_name,
+    cagr_start_date, cagr_start_close, cagr_end_date, cagr_end_close,
+    monthly_cagr``); null for a null struct."""
+    return F.when(
         c.isNotNull(),
         F.struct(
             F.lit(METRIC_CAGR).alias("metric"),
@@ -131,12 +146,18 @@ def result_rows(answers: DataFrame, group_cols: Sequence[str], strategy: Column,
             ).alias("details"),
         ),
     )
-    drop_row = F.when(
+
+
+def drop_result(worst: Column) -> Column:
+    """Result row of a worst-week struct (``requested_symbol, company_name,
+    worst_week``); null when it has no week."""
+    w = worst["worst_week"]
+    return F.when(
         w.isNotNull(),
         F.struct(
             F.lit(METRIC_DROP).alias("metric"),
-            F.col("worst")[KEY].alias("symbol"),
-            F.col("worst")["company_name"].alias("company_name"),
+            worst[KEY].alias("symbol"),
+            worst["company_name"].alias("company_name"),
             F.round(w["weekly_return"], 6).alias("value"),
             _date_text(w["week_start"]).alias("start_date"),
             _date_text(w["week_end"]).alias("end_date"),
@@ -146,7 +167,11 @@ def result_rows(answers: DataFrame, group_cols: Sequence[str], strategy: Column,
             ).alias("details"),
         ),
     )
-    portfolio_row = F.struct(
+
+
+def portfolio_result(strategy: Column) -> Column:
+    """Result row of the portfolio totals columns of the current row."""
+    return F.struct(
         F.lit(METRIC_PORTFOLIO).alias("metric"),
         F.lit(None).cast("string").alias("symbol"),
         F.lit(None).cast("string").alias("company_name"),
@@ -161,14 +186,28 @@ def result_rows(answers: DataFrame, group_cols: Sequence[str], strategy: Column,
             _kv("extra_share_buys", F.col("extra_share_buys")),
         ).alias("details"),
     )
-    rows = F.array(gain_row, portfolio_row, cagr_row, drop_row)
+
+
+def _rows_of(df: DataFrame, group_cols: Sequence[str], rows: list[Column]) -> DataFrame:
     return (
-        answers.select(*group_cols, F.explode(rows).alias("row"))
+        df.select(*group_cols, F.explode(F.array(*rows)).alias("row"))
         .where(F.col("row").isNotNull())
         .select(*group_cols, *[F.col(f"row.{name}").alias(name) for name in RESULT_COLUMNS])
     )
 
 
+def result_rows(answers: DataFrame, group_cols: Sequence[str], strategy: Column,
+                months: int = CAGR_MONTHS) -> DataFrame:
+    """Result rows of answer rows (one per group) from :func:`answer_groups`."""
+    rows = [
+        gain_result(F.col("best_gain")),
+        portfolio_result(strategy),
+        cagr_result(F.col("best_cagr"), months),
+        drop_result(F.col("worst")),
+    ]
+    return _rows_of(answers, group_cols, rows)
+
+
 def answer_groups(
     rows: DataFrame,
     group_cols: Sequence[str],
@@ -227,3 +266,65 @@ def grouped_report(
         strategy = F.lit(strategy)
     answers = answer_groups(rows, group_cols, allocation, strategy, max_size)
     return result_rows(answers, group_cols, strategy, months)
+
+
+def max_relative_gain(prices: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """The result row of the highest relative gain (none without prices)."""
+    gains = relative_gain(prices, names)
+    best = top_relative_gains(gains, 1)
+    return _rows_of(best, [], [gain_result(F.struct(*gains.columns))])
+
+
+def max_monthly_cagr(
+    prices: DataFrame,
+    names: DataFrame | None = None,
+    start: DateLike = CAGR_START,
+    end: DateLike = CAGR_END,
+    months: int = CAGR_MONTHS,
+) -> DataFrame:
+    """The result row of the highest monthly CAGR in the window (none without prices in it)."""
+    best = top_monthly_cagr(monthly_cagr(prices, names, start, end, months), 1)
+    window = F.struct(
+        KEY,
+        "company_name",
+        F.col("start_date").alias("cagr_start_date"),
+        F.col("start_close").alias("cagr_start_close"),
+        F.col("end_date").alias("cagr_end_date"),
+        F.col("end_close").alias("cagr_end_close"),
+        "monthly_cagr",
+    )
+    return _rows_of(best, [], [cagr_result(window, months)])
+
+
+def max_weekly_drop(prices: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """The result row of the lowest weekly return (none with fewer than two weeks)."""
+    worst = with_names(worst_weekly_returns(weekly_return_rows(prices), 1), names)
+    week = F.struct(
+        "week_start", "week_end", "previous_week_close", "week_close", "weekly_return"
+    )
+    row = F.struct(F.col(KEY), F.col("company_name"), week.alias("worst_week"))
+    return _rows_of(worst, [], [drop_result(row)])
+
+
+def equal_weight_portfolio(
+    prices: DataFrame,
+    allocation: float = DEFAULT_ALLOCATION,
+    strategy: str = MAXIMIZE_UTILIZATION,
+) -> DataFrame:
+    """The portfolio result row of every priced ticker; value 0.0 without prices."""
+    check_strategy(strategy)
+    ends = materialize(period_endpoints(prices))
+    totals = portfolios_with_totals(
+        allocate(ends, allocation), [], strategy, max_size=ends.count()
+    )
+    return _rows_of(totals, [], [portfolio_result(F.lit(strategy))])
+
+
+def combine_results(*results: DataFrame) -> DataFrame:
+    """Result rows of several frames stacked by column name, duplicates kept."""
+    if not results:
+        raise ValueError("combine_results needs at least one frame")
+    combined = results[0].select(*RESULT_COLUMNS)
+    for more in results[1:]:
+        combined = combined.unionByName(more.select(*RESULT_COLUMNS))
+    return combined

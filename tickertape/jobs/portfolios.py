@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertape.jobs.ingest import CLEAN_PRICES_CTE, COMPANY_NAMES_CTE
 from tickertape.operators import portfolio as pf
-from tickertape.operators.joins import materialize
+from tickertape.operators.joins import materialize_counted
 from tickertape.operators.returns import ticker_summary, with_names
 from tickertape.operators.series import period_endpoints
 from tickertape.plans import lists as per_list
@@ -15,24 +15,27 @@ from tickertape.sources.prices import clean_prices
 from tickertape.sources.tables import read_table
 
 
-def _allocated(spark: SparkSession, data_dir: str, allocation: float) -> DataFrame:
+def _allocated(
+    spark: SparkSession, data_dir: str, allocation: float
+) -> tuple[DataFrame, int]:
     prices = clean_prices(read_table(spark, data_dir, "price_history"))
-    return pf.whole_share_allocation(materialize(period_endpoints(prices)), allocation)
+    ends, tickers = materialize_counted(period_endpoints(prices))
+    return pf.whole_share_allocation(ends, allocation), tickers
 
 
 def whole_share_allocation(
     spark: SparkSession, data_dir: str, allocation: float = pf.DEFAULT_ALLOCATION
 ) -> DataFrame:
     """Whole shares of every priced ticker bought with an equal allocation."""
-    return pf.allocation_columns(_allocated(spark, data_dir, allocation))
+    return pf.allocation_columns(_allocated(spark, data_dir, allocation)[0])
 
 
 def _reinvested(
     spark: SparkSession, data_dir: str, strategy: str, allocation: float
 ) -> DataFrame:
     pf.check_strategy(strategy)
-    allocated = _allocated(spark, data_dir, allocation)
-    positions = pf.reinvest_positions(allocated, (), strategy, max_size=allocated.count())
+    allocated, tickers = _allocated(spark, data_dir, allocation)
+    positions = pf.reinvest_positions(allocated, (), strategy, max_size=tickers)
     return pf.position_rows(positions)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickertape.jobs.ingest import (
     BUILD_PRICE_TABLE_CTE,
@@ -25,14 +26,19 @@ from tickertape.plans.report import metric_order, report
 from tickertape.schemas import RESULT_COLUMNS, RESULT_SCHEMA
 from tickertape.session import job_dir
 from tickertape.sources.company_lists import company_names, list_entries, list_members
-from tickertape.sources.csv_io import read_text_csv, write_csv
+from tickertape.sources.csv_io import READ_OPTIONS, write_csv
 from tickertape.sources.prices import clean_prices, read_price_csv, write_prices
 from tickertape.sources.tables import read_table
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
-    """A result CSV folder read back with the result column types."""
-    raw = read_text_csv(spark, path)
+    """A result CSV folder written by these jobs, read back with the result types.
+
+    The folder is this library's own output, so its column order is known and
+    the text schema is given instead of read from the header.
+    """
+    text = StructType([StructField(name, StringType()) for name in RESULT_COLUMNS])
+    raw = spark.read.options(**READ_OPTIONS).schema(text).csv(path)
     return raw.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RESULT_SCHEMA.fields]
     )

@@ -20,7 +20,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickertape.session import shared_dir
@@ -32,18 +32,26 @@ SALT = "_salt"
 BUCKETS = "_buckets"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet under the shared folder and read back.
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` written once as Parquet under the shared folder, read back, and its row count.
 
     This cuts the lineage: a lost executor re-reads the written files instead
     of recomputing the plan.  Unlike an RDD checkpoint, the plan runs once
     (no second pass to write the checkpoint) and later reads prune columns.
-    Each call writes a new folder.
+    The rows are counted by the writing job itself and the files are read
+    back with the known schema, so the whole step is one Spark job.  Each call
+    writes a new folder.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    rows = Observation()
+    df.observe(rows, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(rows.get["rows"])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written once and read back; see :func:`materialize_counted`."""
+    return materialize_counted(df)[0]
 
 
 def skew_join(
@@ -77,8 +85,8 @@ def skew_join(
         .where(F.col("count") > rows_per_task)
         .select(*keys, F.ceil(F.col("count") / rows_per_task).cast("int").alias(BUCKETS))
     )
-    hot = materialize(hot)
-    if hot.isEmpty():
+    hot, hot_keys = materialize_counted(hot)
+    if hot_keys == 0:
         return facts.join(dims, keys, how)
     hot = F.broadcast(hot)
     buckets = F.coalesce(F.col(BUCKETS), F.lit(1))

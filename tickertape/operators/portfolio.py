@@ -229,7 +229,7 @@ def oversized(
     The keys are materialised; there are at most ``rows / limit`` of them, so
     they can be broadcast.
     """
-    from tickertape.operators.joins import materialize
+    from tickertape.operators.joins import materialize_counted
 
     sizes = (
         allocated.where(F.col("p_units").isNotNull())
@@ -237,8 +237,8 @@ def oversized(
         .agg(F.count(F.lit(1)).alias("_size"))
         .where(F.col("_size") > limit)
     )
-    keys = materialize(sizes.select(*group_cols, F.lit(True).alias("_oversized")))
-    return None if keys.isEmpty() else keys
+    keys, found = materialize_counted(sizes.select(*group_cols, F.lit(True).alias("_oversized")))
+    return None if found == 0 else keys
 
 
 def mark_oversized(allocated: DataFrame, group_cols: Sequence[str], keys: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertape.operators.joins import materialize, skew_join
+from tickertape.operators.joins import materialize_counted, skew_join
 from tickertape.operators.portfolio import (
     DEFAULT_ALLOCATION,
     EXPENSIVE_FIRST,
@@ -37,7 +37,8 @@ def list_rows(entries: DataFrame, summary: DataFrame) -> DataFrame:
     ``ticker_summary``; the summary is materialised so that its size can be
     checked before choosing the join.
     """
-    return skew_join(entries, materialize(summary), [KEY], [LIST], how="left")
+    facts, rows = materialize_counted(summary)
+    return skew_join(entries, facts, [KEY], [LIST], how="left", dims_rows=rows)
 
 
 def longest_list(entries: DataFrame) -> int:

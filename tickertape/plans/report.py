@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertape.functions.text import plain_number
-from tickertape.operators.joins import materialize
+from tickertape.operators.joins import materialize_counted
 from tickertape.operators.portfolio import (
     DEFAULT_ALLOCATION,
     MAXIMIZE_UTILIZATION,
@@ -239,10 +239,8 @@ def report(
     company dimension (one name per ticker) or None.
     """
     check_strategy(strategy)
-    summary = materialize(summary)
-    answers = answer_groups(
-        with_names(summary, names), [], allocation, strategy, max_size=summary.count()
-    )
+    summary, tickers = materialize_counted(summary)
+    answers = answer_groups(with_names(summary, names), [], allocation, strategy, max_size=tickers)
     rows = result_rows(answers, [], F.lit(strategy), months)
     return rows.orderBy(metric_order(F.col("metric"))).select(*RESULT_COLUMNS)
 
@@ -313,10 +311,8 @@ def equal_weight_portfolio(
 ) -> DataFrame:
     """The portfolio result row of every priced ticker; value 0.0 without prices."""
     check_strategy(strategy)
-    ends = materialize(period_endpoints(prices))
-    totals = portfolios_with_totals(
-        allocate(ends, allocation), [], strategy, max_size=ends.count()
-    )
+    ends, tickers = materialize_counted(period_endpoints(prices))
+    totals = portfolios_with_totals(allocate(ends, allocation), [], strategy, max_size=tickers)
     return _rows_of(totals, [], [portfolio_result(F.lit(strategy))])
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertape.functions.dates import parse_iso_date
-from tickertape.operators.joins import materialize, skew_join
+from tickertape.operators.joins import materialize_counted, skew_join
 from tickertape.operators.portfolio import DEFAULT_ALLOCATION, MAXIMIZE_UTILIZATION, STRATEGIES
 from tickertape.operators.ranges import RANGE_KEYS, ranged_summary
 from tickertape.plans.lists import longest_list
@@ -96,8 +96,8 @@ def report_per_request(
         accepted, entries, ["list_id"], [REQUEST], how="left", dims_rows=entries_rows
     ).select(*GROUP_COLS, "range_start", "range_end", "requested_symbol", "company_name")
     ranges = members.where(F.col("requested_symbol").isNotNull()).select(*RANGE_KEYS)
-    summary = materialize(ranged_summary(prices, ranges))
-    rows = skew_join(members, summary, RANGE_KEYS, [REQUEST], how="left")
+    summary, summary_rows = materialize_counted(ranged_summary(prices, ranges))
+    rows = skew_join(members, summary, RANGE_KEYS, [REQUEST], how="left", dims_rows=summary_rows)
     answered = grouped_report(
         rows,
         GROUP_COLS,

@@ -19,7 +19,6 @@ from tickertape.functions.dates import parse_iso_date
 from tickertape.operators.joins import materialize_counted, skew_join
 from tickertape.operators.portfolio import DEFAULT_ALLOCATION, MAXIMIZE_UTILIZATION, STRATEGIES
 from tickertape.operators.ranges import RANGE_KEYS, ranged_summary
-from tickertape.plans.lists import longest_list
 from tickertape.plans.report import grouped_report
 
 DEFAULT_START = dt.date(2025, 1, 1)
@@ -87,8 +86,16 @@ def report_per_request(
     ``accepted`` comes from :func:`accepted_requests`, ``entries`` from
     ``list_entries`` and ``prices`` is the clean price table.
     ``entries_rows`` bounds the number of entries (for example the row count
-    of the company lists); without it the entries are counted.
+    of the company lists); without it the entries are counted, in the same
+    pass that finds the longest list.
     """
+    # One pass over the entries sizes both the join and the portfolios.
+    sizes = entries.groupBy("list_id").count().agg(
+        F.sum("count").alias("entries"), F.max("count").alias("longest")
+    ).first()
+    if entries_rows is None:
+        entries_rows = int(sizes["entries"] or 0)
+    longest = int(sizes["longest"] or 0)
     # A left join keeps a request whose list has no usable ticker: it still
     # gets its portfolio row, with zeros.  A list many requests name is split
     # over salt buckets by request id.
@@ -103,6 +110,6 @@ def report_per_request(
         GROUP_COLS,
         allocation=F.col("allocation_per_stock"),
         strategy=F.col("leftover_strategy"),
-        max_size=longest_list(entries),
+        max_size=longest,
     )
     return answered.drop("allocation_per_stock", "leftover_strategy")

@@ -14,7 +14,7 @@ from tickertape.plans import ingest as plan
 from tickertape.session import job_dir
 from tickertape.sources import company_lists as lists
 from tickertape.sources import payloads as bars
-from tickertape.sources.prices import clean_prices, read_price_csv, write_prices
+from tickertape.sources.prices import clean_prices, read_written_prices, write_prices
 from tickertape.sources.renames import normalize_symbols as normalize
 from tickertape.sources.tables import read_table, spread
 
@@ -87,7 +87,7 @@ def build_price_table(
     )
     path = f"{output_dir}/daily_prices"
     write_prices(table, path)
-    return read_price_csv(spark, path)
+    return read_written_prices(spark, path)
 
 
 def upsert_payload_bars(

@@ -27,7 +27,7 @@ from tickertape.schemas import RESULT_COLUMNS, RESULT_SCHEMA
 from tickertape.session import job_dir
 from tickertape.sources.company_lists import company_names, list_entries, list_members
 from tickertape.sources.csv_io import READ_OPTIONS, write_csv
-from tickertape.sources.prices import clean_prices, read_price_csv, write_prices
+from tickertape.sources.prices import clean_prices, read_written_prices, write_prices
 from tickertape.sources.tables import read_table
 
 
@@ -103,7 +103,7 @@ def report_from_payloads(
     )
     prices_path = f"{output_dir}/daily_prices"
     write_prices(table, prices_path)
-    prices = read_price_csv(spark, prices_path)
+    prices = read_written_prices(spark, prices_path)
     return _report_and_write(
         spark, prices, company_lists, f"{output_dir}/results", allocation, strategy
     )

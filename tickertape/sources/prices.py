@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tickertape.functions.dates import parse_iso_date
 from tickertape.functions.numbers import is_usable_close, parse_decimal_text
-from tickertape.sources.csv_io import read_text_csv, write_csv
+from tickertape.schemas import PRICE_TEXT_SCHEMA
+from tickertape.sources.csv_io import READ_OPTIONS, read_text_csv, write_csv
 
 PRICE_COLUMNS = ["symbol", "requested_symbol", "trade_date", "close_price"]
 
@@ -72,6 +73,16 @@ def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     return clean_prices(raw.select(*PRICE_COLUMNS))
 
 
+def read_written_prices(spark: SparkSession, path: str) -> DataFrame:
+    """Clean prices from a folder written by :func:`write_prices`.
+
+    The folder is this library's own output, so its columns are known and no
+    pass over the header is needed; other CSVs go through :func:`read_price_csv`.
+    """
+    raw = spark.read.options(**READ_OPTIONS).schema(PRICE_TEXT_SCHEMA).csv(path)
+    return clean_prices(raw)
+
+
 def write_prices(prices: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a four-column price CSV folder.
 

@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 
 from tickertape.session import shared_dir
 
-BROADCAST_ROWS = 2_000_000
+# A per-ticker summary row with its worst-week struct is about 200 bytes, so
+# this keeps a broadcast near 100 MB per executor.
+BROADCAST_ROWS = 500_000
+# Fact rows one salt bucket of a hot key should hold.
 ROWS_PER_TASK = 2_000_000
 
 SALT = "_salt"

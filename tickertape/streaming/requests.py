@@ -1,20 +1,19 @@
 """Answering report requests continuously as they arrive.
 
 Requests are read as a file stream; the price table and the company lists
-are held fixed (materialised once before the stream starts).  Each
-micro-batch checks its requests, skips request ids answered by earlier
-batches, answers the rest and writes them to ``answers/batch_id=<n>``; the
-rejections go to ``rejected/batch_id=<n>``.  Both folders are overwritten
-when a batch is replayed, and a replayed batch skips only ids of *earlier*
-batches, so a restart after a stop neither loses nor doubles an answer.  A
-request delivered twice is answered by the first batch that sees it.
+are held fixed (materialised once before the stream starts).  A streaming
+``dropDuplicates`` on the request id lets each id through once, in the first
+micro-batch that sees it; its state (the ids seen) lives in the query's
+checkpoint.  Each micro-batch checks its requests, answers the accepted ones
+and writes them to ``answers/batch_id=<n>``; the rejections go to
+``rejected/batch_id=<n>``.  Both folders are overwritten when a batch is
+replayed, and a replayed batch sees the same ids, so a restart after a stop
+neither loses nor doubles an answer.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertape.plans import requests as per_request
@@ -40,16 +39,6 @@ def request_stream(
     return reader.parquet(source_dir)
 
 
-def _earlier_answers(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        answered = spark.read.parquet(f"{out_dir}/{ANSWERS}")
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-    return answered.where(F.col("batch_id") < batch_id).select("request_id").distinct()
-
-
 def start_request_answers(
     requests: DataFrame,
     company_lists: DataFrame,
@@ -66,20 +55,19 @@ def start_request_answers(
     entries = list_entries(company_lists)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         checked = per_request.checked_requests(batch, company_lists)
         per_request.rejected_requests(checked).write.mode("overwrite").parquet(
             f"{out_dir}/{REJECTED}/batch_id={batch_id}"
         )
-        accepted = per_request.accepted_requests(checked)
-        earlier = _earlier_answers(spark, out_dir, batch_id)
-        if earlier is not None:
-            accepted = accepted.join(earlier, "request_id", "left_anti")
-        answers = per_request.report_per_request(accepted, entries, prices)
+        answers = per_request.report_per_request(
+            per_request.accepted_requests(checked), entries, prices
+        )
         answers.write.mode("overwrite").parquet(f"{out_dir}/{ANSWERS}/batch_id={batch_id}")
 
+    first_delivery = requests.dropDuplicates(["request_id"])
     writer = (
-        requests.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(answer)
+        first_delivery.writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(answer)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

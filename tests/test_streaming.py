@@ -87,16 +87,24 @@ def test_stream_requests_answers_each_once(spark):
     source = os.path.join(work, "requests")
     os.makedirs(source)
     chunks = _chunks("report_requests", folder)
-    for i, chunk in enumerate(chunks):
-        _land(chunk, source, i)
-    # One request is delivered again in a later file.
-    _land(chunks[0].slice(0, 1), source, 99)
     company_lists = read_table(spark, folder, "company_lists")
     prices = clean_prices(read_table(spark, folder, "price_history"))
-    stream = request_streams.request_stream(spark, source, max_files_per_trigger=2)
-    request_streams.start_request_answers(
-        stream, company_lists, prices, f"{work}/out", f"{work}/ck"
-    ).awaitTermination()
+
+    def run():
+        stream = request_streams.request_stream(spark, source, max_files_per_trigger=2)
+        request_streams.start_request_answers(
+            stream, company_lists, prices, f"{work}/out", f"{work}/ck"
+        ).awaitTermination()
+
+    for i, chunk in enumerate(chunks[:2]):
+        _land(chunk, source, i)
+    run()
+    # After the stop, the rest lands, and one request of the first half is
+    # delivered again; the restarted query must not answer it twice.
+    for i, chunk in enumerate(chunks[2:], start=2):
+        _land(chunk, source, i)
+    _land(chunks[0].slice(0, 1), source, 99)
+    run()
     answers = request_streams.read_answers(spark, f"{work}/out")
     per_metric = answers.groupBy("request_id", "metric").count()
     assert per_metric.where("count > 1").count() == 0

@@ -57,3 +57,12 @@ def test_building_metrics_starts_no_job(spark):
         assert tracker.getJobIdsForGroup("lazy-check") == []
     finally:
         spark.sparkContext.setJobGroup("", "")
+
+
+def test_summary_cleans_prices_once(spark):
+    folder = data_dir("sf0.001")
+    summary = returns.ticker_summary(clean_prices(read_table(spark, folder, "price_history")))
+    summary.collect()
+    plan = _plan(summary)
+    # The endpoint and weekly branches share the cleaning shuffle.
+    assert "ReusedExchange" in plan

@@ -114,3 +114,41 @@ def test_stream_requests_answers_each_once(spark):
         per_request.accepted_requests(checked), list_entries(company_lists), prices
     )
     assert _rows(answers.select(*batch.columns)) == _rows(batch)
+
+
+def test_single_pass_ingest_equals_batch_after_restart(spark):
+    folder = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="tickertape-ingest-")
+    source = os.path.join(work, "landed")
+    os.makedirs(source)
+    chunks = _chunks("bar_payloads", folder)
+    order = [3, 0, 2, 1]
+
+    def run():
+        stream = payload_streams.payload_stream(spark, source, max_files_per_trigger=1)
+        payload_streams.start_payload_ingest(
+            stream, f"{work}/ck", latest_dir=f"{work}/latest", weekly_dir=f"{work}/weekly",
+            quarantine_dir=f"{work}/rejected",
+        ).awaitTermination()
+
+    for i in order[:2]:
+        _land(chunks[i], source, i)
+    run()
+    for i in order[2:]:
+        _land(chunks[i], source, i)
+    run()
+    whole = read_table(spark, folder, "bar_payloads")
+    latest = latest_bars(whole)
+    assert _rows(payload_streams.read_latest_closes(spark, f"{work}/latest")) == _rows(latest)
+    assert _rows(payload_streams.read_quarantine(spark, f"{work}/rejected")) == _rows(
+        validate_payloads(whole)
+    )
+    weekly_batch = (
+        latest.withColumn("week_start", F.trunc("trade_date", "week"))
+        .groupBy("symbol", "week_start")
+        .agg(F.max("trade_date").alias("week_end"),
+             F.max_by("close_price", "trade_date").alias("week_close"))
+    )
+    assert _rows(payload_streams.read_weekly_closes(spark, f"{work}/weekly")) == _rows(
+        weekly_batch
+    )

@@ -28,20 +28,19 @@ def stream_ingest_payloads(
 ) -> DataFrame:
     """Streams the landed payloads into the latest close per vendor ticker and day.
 
-    Rejected payloads stream to ``<output_dir>/rejected_payloads``; the kept
-    table lives under ``<output_dir>/latest_bars``.
+    One query parses each micro-batch once: rejected payloads go to
+    ``<output_dir>/rejected_payloads``, the kept table lives under
+    ``<output_dir>/latest_bars``.
     """
     output_dir = output_dir or job_dir(spark, "stream_ingest_payloads", data_dir)
     table_dir = f"{output_dir}/latest_bars"
     source = payload_streams.payload_stream(spark, data_dir, "bar_payloads.parquet")
-    _await(
-        payload_streams.start_quarantine(
-            source, f"{output_dir}/rejected_payloads", f"{output_dir}/_checkpoints/quarantine"
-        ),
-        payload_streams.start_latest_closes(
-            source, table_dir, f"{output_dir}/_checkpoints/latest_bars"
-        ),
-    )
+    payload_streams.start_payload_ingest(
+        source,
+        f"{output_dir}/_checkpoints/ingest",
+        latest_dir=table_dir,
+        quarantine_dir=f"{output_dir}/rejected_payloads",
+    ).awaitTermination()
     return payload_streams.read_latest_closes(spark, table_dir)
 
 
@@ -52,11 +51,9 @@ def stream_weekly_closes(
     output_dir = output_dir or job_dir(spark, "stream_weekly_closes", data_dir)
     table_dir = f"{output_dir}/weekly_closes"
     source = payload_streams.payload_stream(spark, data_dir, "bar_payloads.parquet")
-    _await(
-        payload_streams.start_weekly_closes(
-            source, table_dir, f"{output_dir}/_checkpoints/weekly_closes"
-        )
-    )
+    payload_streams.start_payload_ingest(
+        source, f"{output_dir}/_checkpoints/weekly", weekly_dir=table_dir
+    ).awaitTermination()
     return payload_streams.read_weekly_closes(spark, table_dir)
 
 

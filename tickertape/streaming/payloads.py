@@ -16,6 +16,11 @@ to ``<table>/snapshots/upto=<n>``; readers then combine the newest snapshot
 with the updates of later batches only.  Rejected payloads stream to a Parquet
 file sink, which is exactly-once by its own log.  State is never expired: a
 correction may land any number of days late.
+
+:func:`start_payload_ingest` keeps the same tables with one stateless query:
+each micro-batch is parsed once and writes its quarantine rows and its own
+latest rows per key; since readers take the latest row per key over all
+batches, the tables are the same.  The jobs use it.
 """
 
 from __future__ import annotations
@@ -130,6 +135,57 @@ def start_weekly_closes(
     return _start(weekly, table_dir, checkpoint_dir, available_now)
 
 
+def start_payload_ingest(
+    payloads: DataFrame,
+    checkpoint_dir: str,
+    latest_dir: str | None = None,
+    weekly_dir: str | None = None,
+    quarantine_dir: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """One query that parses each micro-batch once and keeps every table given.
+
+    For each batch, the rejected rows go to ``<quarantine_dir>/batch_id=<n>``
+    and the batch's own latest close per ticker and day (and last close per
+    ticker and week) to the tables' update folders.  Readers take the latest
+    row per key over all batches, so this equals the stateful queries above
+    without keeping streaming state, and the JSON is parsed once for all
+    outputs.  Every write overwrites its batch's folder, so a replayed batch
+    writes the same files once.
+    """
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_payloads(batch).select("symbol", "landed_at", "reason", "bars").persist()
+        try:
+            if quarantine_dir:
+                parsed.where(F.col("reason").isNotNull()).select(
+                    "symbol", "landed_at", "reason"
+                ).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+            usable = bars_of(parsed).where(is_usable_close(F.col("close_price")))
+            if latest_dir:
+                usable.groupBy(*LATEST_KEYS).agg(
+                    F.max(F.struct("landed_at", "close_price")).alias(LATEST_VALUE)
+                ).write.mode("overwrite").parquet(f"{latest_dir}/{UPDATES}/batch_id={batch_id}")
+            if weekly_dir:
+                usable.withColumn("week_start", week_start(F.col("trade_date"))).groupBy(
+                    *WEEKLY_KEYS
+                ).agg(
+                    F.max(F.struct("trade_date", "landed_at", "close_price")).alias(WEEKLY_VALUE)
+                ).write.mode("overwrite").parquet(f"{weekly_dir}/{UPDATES}/batch_id={batch_id}")
+        finally:
+            parsed.unpersist()
+
+    writer = payloads.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(ingest)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """Rejected rows written by :func:`start_payload_ingest`: ``symbol, landed_at, reason``."""
+    return spark.read.parquet(quarantine_dir).select("symbol", "landed_at", "reason")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()

@@ -19,7 +19,7 @@ from tickertape.operators.joins import materialize
 HASH_BUCKETS = 65_536
 TRUSTED_SAMPLE = 20_000
 # Mean log ratio below which a text looks unlike the trusted corpus.
-LEAST_SCORE = -1.0
+LEAST_SCORE = -0.2
 SYMBOLS = "#*$%&|<>"
 SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
 

@@ -1,7 +1,7 @@
 """Severity of toxic language by cumulative-link ordinal regression.
 
-A text has a sparse vector of the words it contains.  One weight per word gives
-a score; ordered thresholds cut the score into grades, so all grades share the
+A text has a sparse vector of the words and word beginnings it contains, so an
+insult is known in all its endings.  One weight for each gives a score; ordered thresholds cut the score into grades, so all grades share the
 same weights: ``P(grade <= k) = sigmoid(threshold[k] - score)``.  The model is
 fitted on a bounded sample of labelled documents and then reads every text
 whole.  Words are lower-cased letters and digits without punctuation.
@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from tickertape.llm.sampling import labelled_sample
-from tickertape.llm.words import PUNCTUATION, chunks, find_words
+from tickertape.llm.words import PUNCTUATION, chunks, find_words, lower_case, ranges_hash
 
-LABELLED_SAMPLE = 20_000
+LABELLED_SAMPLE = 10_000
 FEATURES = 512
-# How clearly (in standard errors) a word must tell toxic texts apart to get a weight.
-LEAST_EVIDENCE = 4.5
+# Lengths in bytes of the word beginnings that count as features.
+BEGINNINGS = (4, 5, 6, 7)
+# Likelihood ratio statistic by which a feature must tell toxic texts apart to get a weight.
+LEAST_EVIDENCE = 24.0
 REJECT_ABOVE = 0.5
 
 
@@ -41,10 +43,14 @@ class SeverityModel:
 
 
 def _present(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of text index and word hash (or place in ``vocabulary``)."""
+    """Distinct pairs of text index and feature hash (or place in ``vocabulary``)."""
     found = find_words(texts, PUNCTUATION)
-    hashes = found.hashes(lower=True)
-    text = np.repeat(np.arange(len(texts)), np.diff(found.first))
+    owner = np.repeat(np.arange(len(texts)), np.diff(found.first))
+    longer = [found.end - found.start > n for n in BEGINNINGS]
+    start = np.concatenate([found.start, *[found.start[x] for x in longer]])
+    end = np.concatenate([found.end, *[found.start[x] + n for x, n in zip(longer, BEGINNINGS)]])
+    hashes = ranges_hash(lower_case(found.data).astype(np.uint64) + np.uint64(1), start, end)
+    text = np.concatenate([owner, *[owner[x] for x in longer]])
     if vocabulary is not None:
         at = np.minimum(np.searchsorted(vocabulary, hashes), max(len(vocabulary) - 1, 0))
         known = vocabulary[at] == hashes if len(vocabulary) else np.zeros(len(hashes), dtype=bool)
@@ -56,7 +62,7 @@ def _present(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[np.
     return text[new], hashes[new]
 
 
-def fit_ordinal(x: np.ndarray, grades: np.ndarray, penalty: float = 1e-4, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(x: np.ndarray, grades: np.ndarray, penalty: float = 1e-5, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds that maximise the likelihood of ``grades`` (0, 1, ...).
 
     Thresholds are the first one plus positive gaps, so they stay in order.
@@ -101,7 +107,8 @@ def fit_severity(docs: DataFrame, grades: DataFrame, sample: int = LABELLED_SAMP
             packed = [hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays([part["grade"].cast(pa.int32()), pa.array(packed, pa.binary())], ["grade", "words"])
 
-    table = rows.mapInArrow(features, "grade int, words binary").toArrow()
+    # Copies of one text say no more than the text itself.
+    table = rows.mapInArrow(features, "grade int, words binary").distinct().toArrow()
     grade = table["grade"].to_numpy().astype(np.int64)
     if len(np.unique(grade)) < 2:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(1, np.inf))
@@ -109,12 +116,9 @@ def fit_severity(docs: DataFrame, grades: DataFrame, sample: int = LABELLED_SAMP
     text = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
     vocabulary, at = np.unique(np.concatenate(bags), return_inverse=True)
     toxic = grade > 0
-    a, b = toxic.sum(), (~toxic).sum()
+    seen = np.bincount(at, minlength=len(vocabulary))
     in_toxic = np.bincount(at, toxic[text], len(vocabulary))
-    everywhere = np.bincount(at, minlength=len(vocabulary))
-    share = everywhere / len(grade)
-    gap = in_toxic / a - (everywhere - in_toxic) / b
-    evidence = np.abs(gap) / np.sqrt(np.maximum(share * (1 - share) * (1 / a + 1 / b), 1e-12))
+    evidence = sum(2 * n * np.log(np.maximum(n, 1) / (seen * p)) for n, p in ((in_toxic, toxic.mean()), (seen - in_toxic, 1 - toxic.mean())))
     chosen = np.argsort(-evidence, kind="stable")[:FEATURES]
     chosen = np.sort(chosen[evidence[chosen] >= LEAST_EVIDENCE])
     place = np.full(len(vocabulary), -1)

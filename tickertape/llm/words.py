@@ -49,6 +49,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
 def ranges_hash(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each slice ``values[start:end]``."""
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
@@ -75,7 +80,7 @@ class Words:
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """One 64-bit hash per word; ``lower`` reads A-Z as a-z."""
-        data = _LOWER[self.data] if lower else self.data
+        data = lower_case(self.data) if lower else self.data
         return ranges_hash(data.astype(np.uint64) + np.uint64(1), self.start, self.end)
 
 

@@ -9,7 +9,7 @@ partner.
 
 Documents that share a signature are candidates.  First every document is
 compared with the earliest document of most of its signatures, which joins
-nearly all copies with one comparison each.  Only where a signature still holds
+nearly all copies with one comparison each.  Only where a signature still joins
 several components are all of its documents compared, in blocks, by parity
 sketches: sets differ in at least as many features as their sketches in bits.
 What passes is decided on the whole texts.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tickertape.llm.blocks import BLOCK_ROWS, in_blocks, sorted_groups
 from tickertape.llm.components import connected_components
-from tickertape.llm.words import chunks, find_words, grams, mix
+from tickertape.llm.words import chunks, find_words, grams, mix, ranges_sum
 from tickertape.operators.joins import materialize
 
 SHINGLE = 5
@@ -79,8 +79,7 @@ def signatures(features: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     starts = band_starts(1 << size.bit_length())
     own = int(np.searchsorted(starts, size, side="right"))
     low = int(np.searchsorted(starts, -(-size * percent // 100), side="right"))
-    sums = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum(mix(features), out=sums[1:])
+    mixed = mix(features)
     out = []
     for band in range(low, own + 1):
         last = int(starts[band]) - 1
@@ -88,7 +87,7 @@ def signatures(features: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         used = np.flatnonzero(cut[1:] > cut[:-1])
         if len(used) <= most_differences(size, size * 100 // percent if band == own else last, percent):
             used = np.arange(len(cut) - 1)
-        content = sums[cut[used + 1]] - sums[cut[used]]
+        content = ranges_sum(mixed, cut[used], cut[used + 1])
         out.append(mix(content + mix(np.uint64(band << 32) + used.astype(np.uint64))))
     return np.concatenate(out)
 
@@ -138,19 +137,27 @@ def _sign(buckets: int, percent: int, shingle: int):
 
 
 def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of every signature that two or more share, with the first of them; sizes pass through."""
-    names = ["signature", "doc_id", "first", "size"]
+    """Groups of documents that share a signature, with their first document; sizes pass through.
 
-    def shared(bucket: int, found: list[np.ndarray], owner: list[np.ndarray]) -> pa.RecordBatch:
+    Copies share many signatures.  Signatures with the same documents become one
+    group, named by a hash of its documents, with their number ``n``.
+    """
+    names = ["shared", "doc_id", "first", "n", "size"]
+
+    def groups(found: list[np.ndarray], owner: list[np.ndarray]) -> pa.RecordBatch:
         signature, ids = np.concatenate(found), np.concatenate(owner)
         order = np.lexsort((ids, signature))
         signature, ids = signature[order], ids[order]
         begins = np.flatnonzero(np.diff(signature, prepend=-1))
-        counts = np.diff(np.append(begins, len(signature)))
-        first = np.repeat(ids[begins], counts)
-        several = np.repeat(ids[begins + counts - 1] > ids[begins], counts)
-        signature = (signature + (bucket << 48))[several]
-        return pa.RecordBatch.from_arrays([pa.array(signature), pa.array(ids[several]), pa.array(first[several]), pa.nulls(len(signature), pa.int64())], names)
+        ends = np.append(begins[1:], len(signature))
+        several = ids[ends - 1] > ids[begins]
+        begins, ends = begins[several], ends[several]
+        members = ranges_sum(mix(ids.view(np.uint64)), begins, ends).view(np.int64)
+        members, one, n = np.unique(members, return_index=True, return_counts=True)
+        begins, sizes = begins[one], (ends - begins)[one]
+        at = np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        columns = [np.repeat(members, sizes), ids[at], np.repeat(ids[begins], sizes), np.repeat(n, sizes)]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.nulls(len(at), pa.int64())], names)
 
     now, found, owner = None, [], []
     for batch in batches:
@@ -158,16 +165,16 @@ def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = _values(row["ids"])
             if row["sizes"] is not None:
                 none = pa.nulls(len(ids), pa.int64())
-                yield pa.RecordBatch.from_arrays([none, pa.array(ids), none, pa.array(_values(row["sizes"]))], names)
+                yield pa.RecordBatch.from_arrays([none, pa.array(ids), none, none, pa.array(_values(row["sizes"]))], names)
                 continue
             if found and row["bucket"] != now:
-                yield shared(now, found, owner)
+                yield groups(found, owner)
                 found, owner = [], []
             now = row["bucket"]
             found.append(_values(row["signatures"], 6))
             owner.append(ids)
     if found:
-        yield shared(now, found, owner)
+        yield groups(found, owner)
 
 
 def _sketch(shingle: int):
@@ -194,10 +201,10 @@ def _verify(percent: int, shingle: int):
 
 
 def _compare(percent: int):
-    """Arrow function over blocks of one signature: pairs of different components whose sketches are close."""
+    """Arrow function over blocks of one group: pairs of different components whose sketches are close."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in sorted_groups(batches, "signature", "part"):
+        for block in sorted_groups(batches, "shared", "part"):
             stays = block["stays"].to_numpy()
             ids, group, size = (block[c].to_numpy() for c in ("doc_id", "component", "size"))
             sketches = block["sketch"].to_pylist()
@@ -231,10 +238,11 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SH
     shared = materialize(
         texts.mapInArrow(_sign(buckets, percent, shingle), "bucket int, signatures binary, ids binary, sizes binary")
         .repartition("bucket").sortWithinPartitions("bucket")
-        .mapInArrow(_share, "signature long, doc_id long, first long, size long")
+        .mapInArrow(_share, "shared long, doc_id long, first long, n long, size long")
+        .groupBy("shared", "doc_id", "first").agg(F.sum("n").alias("n"), F.max("size").alias("size"))
     )
-    sizes = shared.where("signature is null").groupBy("doc_id").agg(F.max("size").alias("size"))
-    shared = shared.where("signature is not null").select("signature", "doc_id", "first")
+    sizes = shared.where("shared is null").groupBy("doc_id").agg(F.max("size").alias("size"))
+    shared = shared.where("shared is not null").drop("size")
     candidates = materialize(
         texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sketch(shingle), "doc_id long, text string, sketch binary")
     )
@@ -245,20 +253,20 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SH
         return materialize(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_verify(percent, shingle), "a long, b long"))
 
     likely = (
-        shared.where("doc_id <> first").groupBy("doc_id", "first").count()
-        .groupBy(F.col("doc_id").alias("a")).agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("b"))
+        shared.where("doc_id <> first").groupBy("doc_id", "first").agg(F.sum("n").alias("n"))
+        .groupBy(F.col("doc_id").alias("a")).agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("b"))
     )
     links = verified(likely)
     groups = materialize(connected_components(links))
     named = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "signature", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        "shared", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    mixed = named.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("signature")
+    mixed = named.groupBy("shared").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shared")
     open_ = materialize(
-        named.join(mixed, "signature", "left_semi")
+        named.join(mixed, "shared", "left_semi")
         .join(candidates.select("doc_id", "sketch"), "doc_id").join(sizes, "doc_id")
     )
-    close = in_blocks(open_, "signature", "doc_id", block_rows=block_rows).mapInArrow(_compare(percent), "a long, b long").distinct()
+    close = in_blocks(open_, "shared", "doc_id", block_rows=block_rows).mapInArrow(_compare(percent), "a long, b long").distinct()
     groups = connected_components(links.unionByName(verified(close)))
     return (
         docs.select("doc_id").join(sizes, "doc_id", "left").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")

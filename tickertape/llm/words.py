@@ -54,11 +54,16 @@ def lower_case(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
+def ranges_sum(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The sum modulo 2**64 of each slice ``values[start:end]``."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values, out=sums[1:])
+    return sums[end] - sums[start]
+
+
 def ranges_hash(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each slice ``values[start:end]``."""
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * powers(BASE, len(values)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * powers(INVERSE, len(values) + 1)[start])
+    return mix(ranges_sum(values * powers(BASE, len(values)), start, end) * powers(INVERSE, len(values) + 1)[start])
 
 
 def grams(words: np.ndarray, n: int) -> np.ndarray:

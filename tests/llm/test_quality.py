@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from tickertape.llm.quality import score_quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -44,12 +46,13 @@ def test_measures(spark):
         assert not (r["base_failed"] and r["kept"])
 
 
-def test_texts_unlike_the_trusted_ones_are_rejected(spark):
+@pytest.mark.parametrize("longest", [1, 2])
+def test_texts_unlike_the_trusted_ones_are_rejected(spark, longest):
     r = random.Random(5)
     good = [" ".join(r.choices([f"good{i}" for i in range(200)], k=120)) for _ in range(300)]
     bad = [" ".join(r.choices([f"bad{i}" for i in range(200)], k=120)) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(good + bad)), "doc_id long, text string")
-    out = {x["doc_id"]: x for x in score_quality(docs, docs.where("doc_id < 200")).collect()}
+    out = {x["doc_id"]: x for x in score_quality(docs, docs.where("doc_id < 200"), longest=longest).collect()}
     assert all(out[i]["kept"] for i in range(300))
     assert not any(out[i]["kept"] for i in range(300, 360))
 

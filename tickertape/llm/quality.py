@@ -17,6 +17,8 @@ from tickertape.llm.text import words
 from tickertape.operators.joins import materialize
 
 HASH_BUCKETS = 65_536
+# Longest n-gram in words.  Single words already tell unlike texts apart; each further length adds their cost again.
+LONGEST = 1
 TRUSTED_SAMPLE = 20_000
 # Mean log ratio below which a text looks unlike the trusted corpus.
 LEAST_SCORE = -0.2
@@ -24,12 +26,12 @@ SYMBOLS = "#*$%&|<>"
 SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
 
 
-def _repeated_words(hashes: str, bits: str) -> str:
-    """SQL: words covered by 3-word windows that occur at least twice in the text.
+def _repeated_places(hashes: str, bits: str) -> str:
+    """SQL: places of 3-word windows that occur at least twice in the text, ascending.
 
     ``hashes`` holds one sortable number per window, its hash above its place
     in the lowest ``bits`` bits, ascending.  Neighbours with equal hashes are
-    repeats; the union of their windows is measured on the sorted places.
+    repeats.
     """
     same = "shiftrightunsigned(x, {b}) = shiftrightunsigned(get({h}, i {d} 1), {b})"
     before, after = (same.format(b=bits, h=hashes, d=d) for d in "-+")
@@ -55,32 +57,39 @@ def text_measures(docs: DataFrame) -> DataFrame:
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         lines.alias("_lines"),
     )
-    windows = (
-        "slice(transform(_words, (w, i) -> shiftleft(xxhash64(w, get(_words, i + 1), get(_words, i + 2)), _bits)"
-        " | cast(i as bigint)), 1, greatest(size(_words) - 2, 0))"
-    )
     hashed = split.select(
         "doc_id", "_words", "word_chars", "n_symbols",
         F.size("_words").cast("long").alias("n_words"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.length(F.bin(F.size("_words"))).alias("_bits"),
-    ).withColumn("_windows", F.expr(f"sort_array({windows})"))
-    placed = hashed.withColumn("_places", F.expr(_repeated_words("_windows", "_bits")))
+        F.expr(
+            "slice(transform(_words, (w, i) -> xxhash64(w, get(_words, i + 1), get(_words, i + 2))), 1, greatest(size(_words) - 2, 0))"
+        ).alias("_windows"),
+    )
+    # Only texts that repeat a window need its places.
+    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
+    packed = F.expr("sort_array(transform(_windows, (h, i) -> shiftleft(h, _bits) | cast(i as bigint)))")
+    placed = hashed.withColumn("_sorted", F.when(repeats, packed)).withColumn(
+        "_places", F.when(F.col("_sorted").isNotNull(), F.expr(_repeated_places("_sorted", "_bits")))
+    )
     covered = F.expr("aggregate(transform(_places, (p, i) -> least(3L, coalesce(get(_places, i + 1) - p, 3L))), 0L, (a, b) -> a + b)")
-    return placed.withColumn("n_repeat_words", covered).drop("_windows", "_places", "_bits")
+    return placed.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0))).drop("_windows", "_sorted", "_places", "_bits")
 
 
-def ngram_buckets(words_column: str, buckets: int = HASH_BUCKETS) -> Column:
-    """Hash buckets of all single words and word pairs of an array column, in one array."""
-    single = f"transform({words_column}, w -> cast(pmod(xxhash64(w), {buckets}) as int))"
-    pair = f"transform({words_column}, (w, i) -> cast(pmod(xxhash64(w, get({words_column}, i + 1)), {buckets}) as int))"
-    return F.expr(f"concat({single}, {pair})")
+def ngram_buckets(words_column: str, longest: int = LONGEST, buckets: int = HASH_BUCKETS) -> Column:
+    """Hash buckets of all runs of 1 to ``longest`` words of an array column, in one array."""
+    runs = []
+    for n in range(1, longest + 1):
+        following = "".join(f", get({words_column}, i + {k})" for k in range(1, n))
+        runs.append(f"transform({words_column}, (w, i) -> cast(pmod(xxhash64(w{following}), {buckets}) as int))")
+    return F.expr(f"concat({', '.join(runs)})" if longest > 1 else runs[0])
 
 
 def score_quality(
     docs: DataFrame,
     trusted: DataFrame,
     least_score: float = LEAST_SCORE,
+    longest: int = LONGEST,
     buckets: int = HASH_BUCKETS,
     trusted_sample: int = TRUSTED_SAMPLE,
 ) -> DataFrame:
@@ -98,7 +107,7 @@ def score_quality(
     grams = (
         docs.select("doc_id", words(F.col("text")).alias("_words"))
         .join(F.broadcast(ids), "doc_id", "left")
-        .select("_trusted", F.explode(ngram_buckets("_words", buckets)).alias("_bucket"))
+        .select("_trusted", F.explode(ngram_buckets("_words", longest, buckets)).alias("_bucket"))
     )
     counts = materialize(grams.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_all"), F.count("_trusted").alias("_good")))
     n_all, n_good = counts.agg(F.sum("_all"), F.sum("_good")).first()
@@ -110,7 +119,7 @@ def score_quality(
     row = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     measured = text_measures(docs).withColumn("_row", F.monotonically_increasing_id())
     scored = (
-        measured.select(*row, "_row", F.explode_outer(ngram_buckets("_words", buckets)).alias("_bucket"))
+        measured.select(*row, "_row", F.explode_outer(ngram_buckets("_words", longest, buckets)).alias("_bucket"))
         .join(F.broadcast(weights), "_bucket", "left")
         .groupBy(*row, "_row")
         .agg(F.avg("_ratio").alias("score"))

@@ -21,7 +21,7 @@ HASH_BUCKETS = 65_536
 LONGEST = 1
 TRUSTED_SAMPLE = 20_000
 # Mean log ratio below which a text looks unlike the trusted corpus.
-LEAST_SCORE = -0.2
+LEAST_SCORE = -0.7
 SYMBOLS = "#*$%&|<>"
 SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
 

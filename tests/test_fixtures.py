@@ -16,15 +16,15 @@ from tickertape.sources.prices import clean_prices
 
 D = dt.date
 
-# Two companies over 2025 (made up for the test); both tickers columns agree.
+# Two invented companies over 2025; both tickers columns agree.
 TWO_TICKER_ROWS = [
-    ("2025-01-02", 10.0, 100.0),
-    ("2025-01-31", 12.0, 98.0),
-    ("2025-02-28", 15.0, 96.0),
-    ("2025-06-30", 18.0, 95.0),
-    ("2025-07-04", 16.0, 90.0),
-    ("2025-07-11", 12.0, 70.0),
-    ("2025-12-31", 25.0, 90.0),
+    ("2025-01-06", 20.0, 55.0),
+    ("2025-01-24", 21.0, 60.0),
+    ("2025-03-14", 18.0, 66.0),
+    ("2025-06-27", 32.0, 77.0),
+    ("2025-08-08", 40.0, 63.0),
+    ("2025-08-15", 30.0, 66.0),
+    ("2025-11-28", 36.0, 44.0),
 ]
 
 
@@ -42,10 +42,10 @@ def _lists(spark, rows):
 def two_tickers(spark):
     rows = []
     for day, a, b in TWO_TICKER_ROWS:
-        rows.append(("AAA", "AAA", day, str(a)))
-        rows.append(("BBB", "BBB", day, str(b)))
+        rows.append(("QUIN", "QUIN", day, str(a)))
+        rows.append(("VOLT", "VOLT", day, str(b)))
     prices = clean_prices(_prices(spark, rows))
-    names = company_names(_lists(spark, [(1, "AAA Corp", "AAA"), (1, "BBB Corp", "BBB")]))
+    names = company_names(_lists(spark, [(1, "Quince Works", "QUIN"), (1, "Voltaic Mills", "VOLT")]))
     return prices, names
 
 
@@ -53,32 +53,33 @@ def test_report_of_two_tickers(spark, two_tickers):
     prices, names = two_tickers
     rows = [tuple(r) for r in report(ticker_summary(prices), names).collect()]
     assert rows == [
-        ("max_relative_gain", "AAA", "AAA Corp", 1.5, "2025-01-02", "2025-12-31",
-         "start_close=10.0 | end_close=25.0"),
-        ("equal_weight_portfolio_end_value", None, None, 34000.0, None, None,
-         "total_invested=20000.0 | cash_remaining=0.0 | total_shares=1100 | "
-         "extra_share_strategy=maximize_utilization | extra_share_buys=none"),
-        ("max_monthly_cagr_jan_to_jun", "AAA", "AAA Corp", 0.102924, "2025-01-02", "2025-06-30",
-         "start_close=10.0 | end_close=18.0 | months=6"),
-        ("max_single_week_drop", "AAA", "AAA Corp", -0.25, "2025-07-07", "2025-07-11",
-         "previous_week_close=16.0 | week_close=12.0"),
+        ("max_relative_gain", "QUIN", "Quince Works", 0.8, "2025-01-06", "2025-11-28",
+         "start_close=20.0 | end_close=36.0"),
+        # 500 and 181 shares leave 45, which buys two more of the cheaper one.
+        ("equal_weight_portfolio_end_value", None, None, 26036.0, None, None,
+         "total_invested=19995.0 | cash_remaining=5.0 | total_shares=683 | "
+         "extra_share_strategy=maximize_utilization | extra_share_buys=QUIN:2"),
+        ("max_monthly_cagr_jan_to_jun", "QUIN", "Quince Works", 0.081484, "2025-01-06", "2025-06-27",
+         "start_close=20.0 | end_close=32.0 | months=6"),
+        ("max_single_week_drop", "VOLT", "Voltaic Mills", -0.333333, "2025-11-24", "2025-11-28",
+         "previous_week_close=66.0 | week_close=44.0"),
     ]
 
 
 def test_other_ticker_values(spark, two_tickers):
     prices, names = two_tickers
     gains = {r.requested_symbol: r.relative_gain for r in relative_gain(prices, names).collect()}
-    assert gains["BBB"] == pytest.approx(-0.1)
+    assert gains["VOLT"] == pytest.approx(-0.2)
     cagr = {r.requested_symbol: r.monthly_cagr for r in monthly_cagr(prices, names).collect()}
-    assert round(cagr["BBB"], 6) == -0.008512
+    assert round(cagr["VOLT"], 6) == 0.057681
     weekly = weekly_closes(prices)
     returns = weekly_returns(weekly)
-    assert weekly.count() == 12
-    assert returns.count() == 10
-    worst_bbb = min(r.weekly_return for r in returns.where("requested_symbol = 'BBB'").collect())
-    assert round(worst_bbb, 6) == -0.222222
-    first_week = weekly.where("requested_symbol = 'AAA'").orderBy("week_start").first()
-    assert first_week.week_start == D(2024, 12, 30)
+    assert weekly.count() == 14
+    assert returns.count() == 12
+    worst_volt = min(r.weekly_return for r in returns.where("requested_symbol = 'VOLT'").collect())
+    assert round(worst_volt, 6) == -0.333333
+    first_week = weekly.where("requested_symbol = 'QUIN'").orderBy("week_start").first()
+    assert first_week.week_start == D(2025, 1, 6)
 
 
 def _allocation(spark, prices, allocation=100.0):
@@ -150,6 +151,9 @@ def test_cleaning_rules(spark):
         ("X", "X", "2025-01-08", "0"),
         ("X", "X", "2025-01-09", "-3.5"),
         ("X", "X", "2025-01-10", " 12"),  # not plain number text
+        ("X", "X", "2025-01-15", "12\n"),
+        ("X", "X", "2025-01-16", "12\r"),
+        ("X", "X", "2025-01-17\n", "12"),
         ("X", "X", "2025-01-13", "1.5e1"),
         ("X", None, "2025-01-14", "10"),
         ("0700", "0700", "2025-01-02", "5"),

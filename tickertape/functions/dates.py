@@ -6,9 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text of the form YYYY-MM-DD, ASCII digits only.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 MILLIS_PER_DAY = 86_400_000
+# Days from 1970-01-01 to 0001-01-01 and to 9999-12-31.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 
 # 1970-01-05 was a Monday; week numbers count Monday-to-Sunday weeks from it.
 EPOCH_MONDAY = "1970-01-05"
@@ -34,5 +36,6 @@ def week_index(monday: Column) -> Column:
 
 
 def epoch_millis_to_date(millis: Column) -> Column:
-    """UTC calendar date of epoch milliseconds, whatever the session zone."""
-    return F.date_from_unix_date(F.floor(millis / F.lit(MILLIS_PER_DAY)).cast("int"))
+    """UTC calendar date of epoch milliseconds, whatever the session zone; null outside the years 1 to 9999."""
+    day = F.floor(millis / F.lit(MILLIS_PER_DAY))
+    return F.when(day.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(day.try_cast("int")))

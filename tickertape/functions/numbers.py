@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Plain decimal number text: optional sign, digits with an optional point,
 # optional exponent.  No spaces, no thousands separators, no NaN/Infinity words.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_decimal_text(text: Column) -> Column:

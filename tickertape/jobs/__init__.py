@@ -22,6 +22,7 @@ from tickertape.jobs.metrics import (
     period_endpoints,
     relative_gain,
     relative_gain_by_year,
+    rolling_drawdown,
     top_monthly_cagr,
     top_relative_gains,
     weekly_closes,
@@ -42,8 +43,10 @@ from tickertape.jobs.reports import (
     max_relative_gain,
     max_weekly_drop,
     report_from_cached_prices,
+    report_from_csv_files,
     report_from_payloads,
     report_per_list,
+    report_per_list_strategies,
     report_per_request,
     validate_report_requests,
 )
@@ -75,9 +78,12 @@ __all__ = [
     "relative_gain",
     "relative_gain_by_year",
     "report_from_cached_prices",
+    "report_from_csv_files",
     "report_from_payloads",
     "report_per_list",
+    "report_per_list_strategies",
     "report_per_request",
+    "rolling_drawdown",
     "stream_ingest_payloads",
     "stream_report_requests",
     "stream_weekly_closes",

@@ -47,9 +47,15 @@ def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.validate_payloads(spread(read_table(spark, data_dir, "bar_payloads")))
 
 
-def decode_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per daily bar of every accepted landed payload."""
-    return bars.decode_daily_bars(spread(read_table(spark, data_dir, "bar_payloads")))
+def decode_daily_bars(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """One row per daily bar of every accepted landed payload.
+
+    The rejected rows go to ``<output_dir>/rejected_payloads`` (Parquet).
+    """
+    output_dir = output_dir or job_dir(spark, "decode_daily_bars", data_dir)
+    return bars.bars_of(_decode(spark, data_dir, output_dir))
 
 
 def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +63,13 @@ def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.latest_bars(spread(read_table(spark, data_dir, "bar_payloads")))
 
 
+def _decode(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """The landed payloads, decoded once; rejected ones are also written to the quarantine."""
+    decoded = materialize(plan.decoded_payloads(spread(read_table(spark, data_dir, "bar_payloads"))))
+    plan.quarantine(decoded).write.mode("overwrite").parquet(f"{output_dir}/rejected_payloads")
+    return decoded
+
+
 def ingest_payloads(
     spark: SparkSession, data_dir: str, output_dir: str
 ) -> DataFrame:
@@ -64,9 +77,7 @@ def ingest_payloads(
 
     The rejected rows go to ``<output_dir>/rejected_payloads`` (Parquet).
     """
-    decoded = materialize(plan.decoded_payloads(spread(read_table(spark, data_dir, "bar_payloads"))))
-    plan.quarantine(decoded).write.mode("overwrite").parquet(f"{output_dir}/rejected_payloads")
-    return bars.latest_of_bars(bars.bars_of(decoded))
+    return bars.latest_of_bars(bars.bars_of(_decode(spark, data_dir, output_dir)))
 
 
 def build_price_table(

@@ -55,6 +55,11 @@ def monthly_cagr(
     )
 
 
+def rolling_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest peak-to-trough fall of every ticker's close."""
+    return series.largest_drawdown(_prices(spark, data_dir))
+
+
 def weekly_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last close of every ticker in each Monday-to-Sunday week it traded."""
     return series.weekly_closes(_prices(spark, data_dir))

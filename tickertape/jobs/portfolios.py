@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertape.jobs.ingest import CLEAN_PRICES_CTE, COMPANY_NAMES_CTE
 from tickertape.operators import portfolio as pf
 from tickertape.operators.joins import materialize_counted
-from tickertape.operators.returns import ticker_summary, with_names
+from tickertape.operators.returns import with_names
 from tickertape.operators.series import period_endpoints
 from tickertape.plans import lists as per_list
 from tickertape.sources.company_lists import company_names, list_members
@@ -80,7 +80,7 @@ def portfolio_positions(
 def _list_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     prices = clean_prices(read_table(spark, data_dir, "price_history"))
     members = list_members(read_table(spark, data_dir, "company_lists"))
-    return members, ticker_summary(prices)
+    return members, period_endpoints(prices)
 
 
 def portfolio_per_list(

@@ -25,9 +25,19 @@ from tickertape.plans import report as single
 from tickertape.plans.report import metric_order, report
 from tickertape.schemas import RESULT_COLUMNS, RESULT_SCHEMA
 from tickertape.session import job_dir
-from tickertape.sources.company_lists import company_names, list_entries, list_members
+from tickertape.sources.company_lists import (
+    company_names,
+    list_entries,
+    list_members,
+    read_company_list_csv,
+)
 from tickertape.sources.csv_io import READ_OPTIONS, write_csv
-from tickertape.sources.prices import clean_prices, read_written_prices, write_prices
+from tickertape.sources.prices import (
+    clean_prices,
+    read_price_csv,
+    read_written_prices,
+    write_prices,
+)
 from tickertape.sources.tables import read_table
 
 
@@ -38,7 +48,7 @@ def read_results(spark: SparkSession, path: str) -> DataFrame:
     the text schema is given instead of read from the header.
     """
     text = StructType([StructField(name, StringType()) for name in RESULT_COLUMNS])
-    raw = spark.read.options(**READ_OPTIONS).schema(text).csv(path)
+    raw = spark.read.options(**READ_OPTIONS, multiLine="true").schema(text).csv(path)
     return raw.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RESULT_SCHEMA.fields]
     )
@@ -81,6 +91,25 @@ def report_from_cached_prices(
     )
 
 
+def report_from_csv_files(
+    spark: SparkSession,
+    list_path: str,
+    prices_path: str,
+    output_dir: str,
+    allocation: float = DEFAULT_ALLOCATION,
+    strategy: str = MAXIMIZE_UTILIZATION,
+) -> DataFrame:
+    """The everyday run on two CSV files: a company list and cached prices.
+
+    Both have a header; columns are bound by name and read as text.  Names may
+    hold line breaks.  Writes and returns results as
+    :func:`report_from_cached_prices` does.
+    """
+    companies = read_company_list_csv(spark, list_path, multi_line=True)
+    prices = read_price_csv(spark, prices_path)
+    return _report_and_write(spark, prices, companies, f"{output_dir}/results", allocation, strategy)
+
+
 def report_from_payloads(
     spark: SparkSession,
     data_dir: str,
@@ -128,6 +157,23 @@ def report_per_list(
     return spark.read.parquet(path).select("list_id", *RESULT_COLUMNS)
 
 
+def report_per_list_strategies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The four answers of every company list under both leftover strategies.
+
+    Written and returned as by :func:`report_per_list`, keyed by ``list_id`` and
+    ``leftover_strategy``; each list is gathered once.
+    """
+    output_dir = output_dir or job_dir(spark, "report_per_list_strategies", data_dir)
+    prices = clean_prices(read_table(spark, data_dir, "price_history"))
+    members = list_members(read_table(spark, data_dir, "company_lists"))
+    results = per_list.report_per_list_strategies(members, ticker_summary(prices))
+    path = f"{output_dir}/results"
+    results.sortWithinPartitions("list_id", "leftover_strategy").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("list_id", "leftover_strategy", *RESULT_COLUMNS)
+
+
 def validate_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored report requests the command line would refuse, with the first reason."""
     checked = per_request.checked_requests(

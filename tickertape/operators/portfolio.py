@@ -147,13 +147,16 @@ aggregate(sequence(1, {MAX_PHASES}),
 """
 
 # Extra shares of position x: the phases whose affordable run reached it.
-_WITH_EXTRA = """
+_EXTRA = """
+aggregate(fold.phases, 0L,
+          (t, ph) -> t + IF(x.p <= ph.cash
+                            AND (x.k1 < ph.k1 OR (x.k1 = ph.k1 AND x.k2 <= ph.k2)),
+                            ph.q, 0L))
+"""
+
+_WITH_EXTRA = f"""
 transform(items, x -> named_struct(
-  'requested_symbol', x.k2, 'p', x.p, 'e', x.e, 'base', x.base,
-  'extra', aggregate(fold.phases, 0L,
-                     (t, ph) -> t + IF(x.p <= ph.cash
-                                       AND (x.k1 < ph.k1 OR (x.k1 = ph.k1 AND x.k2 <= ph.k2)),
-                                       ph.q, 0L))))
+  'requested_symbol', x.k2, 'p', x.p, 'e', x.e, 'base', x.base, 'extra', {_EXTRA}))
 """
 
 
@@ -277,8 +280,16 @@ def reinvest_positions(
     from tickertape.operators.large_portfolios import distributed_reinvest
 
     def unfolded(df: DataFrame) -> DataFrame:
-        folded = reinvest(df, group_cols, strategy)
-        return folded.select(*group_cols, F.inline("positions"), "cash_units")
+        # Positions are opened with the finished fold beside them; computed inside
+        # an array of positions, Spark would run the fold again for each one.
+        grouped = df.groupBy(*group_cols).agg(*portfolio_aggregates(strategy))
+        opened = grouped.withColumn("fold", F.expr(_FOLD)).select(
+            *group_cols, "fold", F.explode("items").alias("x")
+        )
+        return opened.select(
+            *group_cols, F.col("x.k2").alias(KEY), "x.p", "x.e", "x.base",
+            F.expr(_EXTRA).alias("extra"), F.col("fold.cash").alias("cash_units"),
+        )
 
     keys = _find_oversized(allocated, group_cols, limit, max_size)
     if keys is None:
@@ -448,7 +459,7 @@ def portfolios_with_totals(
     if not group_cols:
         folded = folded.withColumn("_all", F.lit(0))
         large = large.withColumn("_all", F.lit(0))
-    joined = folded.join(F.broadcast(large), keys_cols, "left")
+    joined = folded.join(large, keys_cols, "left")
     for c in TOTAL_COLUMNS:
         joined = joined.withColumn(c, F.coalesce(F.col(f"_large_{c}"), F.col(c)))
     return joined.drop(*[f"_large_{c}" for c in TOTAL_COLUMNS], "_all")

@@ -43,8 +43,8 @@ from tickertape.operators.series import KEY, DateLike
 
 RANGE_KEYS = [KEY, "range_start", "range_end"]
 
-# Dyadic levels 0..15 cover runs of up to 65535 weeks (about 1250 years).
-MAX_LEVEL = 15
+# Dyadic levels 0..19 cover runs of up to 1,048,575 weeks, more than the years 1 to 9999 have.
+MAX_LEVEL = 19
 
 _WEEK_FIELDS = ["week_start", "week_end", "previous_week_close", "week_close", "weekly_return"]
 

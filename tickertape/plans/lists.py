@@ -52,6 +52,14 @@ def report_per_list(entries: DataFrame, summary: DataFrame) -> DataFrame:
     return grouped_report(list_rows(entries, summary), [LIST], max_size=longest_list(entries))
 
 
+def report_per_list_strategies(entries: DataFrame, summary: DataFrame) -> DataFrame:
+    """:func:`report_per_list` for both leftover strategies, with ``leftover_strategy`` as a key."""
+    both = F.explode(F.array(F.lit(MAXIMIZE_UTILIZATION), F.lit(EXPENSIVE_FIRST)))
+    rows = list_rows(entries, summary).withColumn("leftover_strategy", both)
+    keys = [LIST, "leftover_strategy"]
+    return grouped_report(rows, keys, strategy=F.col("leftover_strategy"), max_size=longest_list(entries))
+
+
 def list_portfolios(
     rows: DataFrame,
     allocation: float = DEFAULT_ALLOCATION,

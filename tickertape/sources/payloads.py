@@ -36,13 +36,20 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     a body without ``results`` or with an empty array, and null for a
     rejected body.  The JSON text is parsed once, on the executors.
     """
-    parsed = payloads.withColumn("_doc", F.try_parse_json(F.col("body")))
-    # The parser accepts trailing text after a complete value, so the body
-    # must also open with '{' and close with '}' (JSON white space aside).
-    is_object = (
-        F.col("_doc").isNotNull()
-        & F.col("body").rlike(r"^\s*\{")
-        & F.col("body").rlike(r"\}\s*$")
+    # The parser ignores text after a complete value.  Inside an array that text
+    # becomes a second element or an error, unless it closes the array itself;
+    # no text can close both the array and the object of the second check.
+    body = F.col("body")
+    parsed = payloads.withColumn(
+        "_docs",
+        F.try_variant_get(
+            F.try_parse_json(F.concat(F.lit('{"d":['), body, F.lit("]}"))), "$.d", "array<variant>"
+        ),
+    ).withColumn("_doc", F.expr("get(_docs, 0)"))
+    closes_early = body.rlike(r"\}\s*\]\s*\}\s*\S")
+    whole = F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit("}"))).isNotNull()
+    is_object = F.coalesce(
+        body.rlike(r"^\s*\{") & (F.size("_docs") == 1) & (~closes_early | whole), F.lit(False)
     )
     # Each lookup into the document runs once per row.
     looked = parsed.withColumn(
@@ -64,7 +71,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     return (
         looked.withColumn("reason", reason)
         .withColumn("bars", F.when(F.col("reason").isNull(), bars))
-        .drop("_doc", "_has_results", "_results")
+        .drop("_docs", "_doc", "_has_results", "_results")
     )
 
 
@@ -110,7 +117,7 @@ def latest_of_bars(bars: DataFrame) -> DataFrame:
     """
     latest = F.max(F.struct("landed_at", "close_price"))
     return (
-        bars.where(is_usable_close(F.col("close_price")))
+        bars.where(is_usable_close(F.col("close_price")) & F.col("trade_date").isNotNull())
         .groupBy("symbol", "trade_date")
         .agg(latest.alias("latest"))
         .select(

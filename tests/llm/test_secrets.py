@@ -45,7 +45,7 @@ def test_network_adds_findings_and_redaction_removes_them(spark):
     assert len(out) == 603
     assert all("assign" in kinds[i] for i in range(600) if i % 4 < 2)
     assert sum(bool(kinds[i]) for i in range(2, 600, 4)) <= 3
-    assert sum("network" in kinds[i] for i in range(3, 600, 4)) >= 75
+    assert sum("network" in kinds[i] for i in range(3, 600, 4)) >= 140
     for x in scan_secrets(docs, network, redact=True).where("doc_id is not null").collect():
         old = out[x["doc_id"]]
         assert (x["text"] == old["text"]) == (not old["_secrets"])

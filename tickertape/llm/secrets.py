@@ -11,6 +11,7 @@ the threshold is the highest one that keeps the wanted recall there.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -81,6 +82,13 @@ def encode(text: str, start: int, end: int) -> np.ndarray:
     return np.where((codes >= 32) & (codes < 127), codes - 30, codes > 0)
 
 
+def renamed(text: str, start: int, codes: np.ndarray) -> np.ndarray:
+    """``codes`` of an assigned secret with its name overwritten by letters, the same ones on every run."""
+    length = len(ASSIGN.match(text, start)[1])
+    letters = np.random.default_rng(zlib.crc32(codes.astype(np.uint8).tobytes())).integers(ord("a") - 30, ord("z") - 29, length)
+    return np.concatenate([codes[:BEFORE], letters, codes[BEFORE + length :]])
+
+
 @dataclass
 class Network:
     """Embedding, one convolution, the largest response of each filter, one output; then calibration."""
@@ -151,6 +159,8 @@ def fit_network(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, findings: in
 
     At most ``findings`` rule findings and as many other long strings are used.
     Purely numeric findings teach nothing about credentials and are left out.
+    Assigned secrets are also shown under a random name: the network judges only
+    strings whose names the rules do not know.
     Returns None when either kind has fewer than ``LEAST_EXAMPLES``.
     """
     ids = materialize(docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
@@ -160,7 +170,9 @@ def fit_network(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, findings: in
             rows = []
             for text in part["text"].to_pylist():
                 spans = rule_spans(text or "")
-                rows += [(1, encode(text, s, e)) for s, k, e in spans if k < 2 or not text[s:e].isdigit()]
+                known = [(s, k, encode(text, s, e)) for s, k, e in spans if k < 2 or not text[s:e].isdigit()]
+                rows += [(1, c) for _, _, c in known]
+                rows += [(1, renamed(text, s, c)) for s, k, c in known if k == 0]
                 rows += [(0, encode(text, s, e)) for s, e in candidates(text or "", spans, digits=False)[:5]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x for x, _ in rows], pa.int32()), pa.array([c.astype(np.uint8).tobytes() for _, c in rows], pa.binary())], ["label", "codes"]

@@ -80,6 +80,24 @@ def test_rejections(spark):
     }
 
 
+def test_huge_allocation_is_answered_beside_a_usual_one(spark):
+    """Each ticker gets 1e15: more 0.0001 units than a long holds."""
+    prices = clean_prices(
+        spark.createDataFrame(
+            [("AAA", "AAA", "2025-01-02", "8.0"), ("AAA", "AAA", "2025-03-03", "16.0")],
+            "symbol string, requested_symbol string, trade_date string, close_price string",
+        )
+    )
+    requests = spark.createDataFrame(
+        [(1, 2, T, None, None, 1e15, None), (2, 2, T, None, None, 100.0, None)], _requests(spark).schema
+    )
+    lists = _lists(spark)
+    accepted = per_request.accepted_requests(per_request.checked_requests(requests, lists))
+    answers = per_request.report_per_request(accepted, list_entries(lists), prices)
+    values = answers.where("metric = 'equal_weight_portfolio_end_value'").select("request_id", "value")
+    assert dict(map(tuple, values.collect())) == {1: 2e15, 2: 192.0}
+
+
 def test_each_request_equals_its_own_report(spark):
     prices = _prices(spark).cache()
     lists = _lists(spark)

@@ -1,7 +1,8 @@
 """Equal-weight whole-share portfolios with leftover cash reinvested.
 
 Money is exact: prices and allocations are rounded half up to 4 places and the
-arithmetic runs on whole units of 0.0001 in ``long`` columns.
+arithmetic runs on whole units of 0.0001.  Prices and pooled cash are ``long``
+columns; allocations and portfolio totals are wide decimals.
 
 Reinvestment spends a pooled cash amount ``C`` on extra shares, one share per
 affordable ticker per pass over the tickers in strategy order, until a pass
@@ -35,7 +36,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertape.functions.money import money, money_from_units, money_units
+from tickertape.functions.money import UNITS_TYPE, money, money_from_units, money_units, wide_money_units
 
 MAXIMIZE_UTILIZATION = "maximize_utilization"
 EXPENSIVE_FIRST = "expensive_first"
@@ -85,12 +86,10 @@ def allocate(endpoints: DataFrame, allocation: float | Column = DEFAULT_ALLOCATI
     return (
         endpoints.withColumn("p_units", F.when(usable, p_units))
         .withColumn("e_units", F.when(usable, money_units(F.col("end_close"))))
-        .withColumn("alloc_units", money_units(_amount(allocation)))
+        .withColumn("alloc_units", wide_money_units(_amount(allocation)))
         .withColumn("base_shares", F.expr("alloc_units div p_units").cast("long"))
-        .withColumn(
-            "leftover_units",
-            F.col("alloc_units") - F.col("base_shares") * F.col("p_units"),
-        )
+        # Less than one share's price, so it fits a long whatever the allocation.
+        .withColumn("leftover_units", (F.col("alloc_units") % F.col("p_units")).cast("long"))
     )
 
 
@@ -320,8 +319,8 @@ def position_rows(positions: DataFrame, group_cols: Sequence[str] = ()) -> DataF
         F.col("base").alias("base_shares"),
         F.col("extra").alias("extra_shares"),
         shares.alias("shares"),
-        money_from_units(shares * F.col("p")).alias("invested"),
-        money_from_units(shares * F.col("e")).alias("end_value"),
+        money_from_units(shares.cast(UNITS_TYPE) * F.col("p")).alias("invested"),
+        money_from_units(shares.cast(UNITS_TYPE) * F.col("e")).alias("end_value"),
         money_from_units(F.col("cash_units")).alias("cash_remaining"),
     )
 
@@ -347,9 +346,9 @@ def totals_of_positions(positions: DataFrame, group_cols: Sequence[str]) -> Data
     return positions.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("tickers"),
         F.sum(shares).cast("long").alias("total_shares"),
-        money_from_units(F.sum(shares * F.col("p"))).alias("total_invested"),
+        money_from_units(F.sum(shares.cast(UNITS_TYPE) * F.col("p"))).alias("total_invested"),
         money_from_units(F.first("cash_units")).alias("cash_remaining"),
-        money_from_units(F.sum(shares * F.col("e"))).alias("end_value"),
+        money_from_units(F.sum(shares.cast(UNITS_TYPE) * F.col("e"))).alias("end_value"),
         F.when(buys == "", F.lit("none")).otherwise(buys).alias("extra_share_buys"),
     )
 
@@ -373,16 +372,21 @@ def explode_positions(portfolios: DataFrame, group_cols: Sequence[str] = ()) ->
         F.col("pos.base").alias("base_shares"),
         F.col("pos.extra").alias("extra_shares"),
         shares.alias("shares"),
-        money_from_units(shares * F.col("pos.p")).alias("invested"),
-        money_from_units(shares * F.col("pos.e")).alias("end_value"),
+        money_from_units(shares.cast(UNITS_TYPE) * F.col("pos.p")).alias("invested"),
+        money_from_units(shares.cast(UNITS_TYPE) * F.col("pos.e")).alias("end_value"),
         money_from_units(F.col("cash_units")).alias("cash_remaining"),
     )
 
 
+_WIDE_TOTAL = (
+    "aggregate(positions, CAST(0 AS DECIMAL(38,0)), "
+    "(t, x) -> CAST(t + CAST(x.base + x.extra AS DECIMAL(38,0)) * x.{} AS DECIMAL(38,0)))"
+)
+
 _TOTALS = {
     "total_shares": "aggregate(positions, 0L, (t, x) -> t + x.base + x.extra)",
-    "invested_units": "aggregate(positions, 0L, (t, x) -> t + (x.base + x.extra) * x.p)",
-    "value_units": "aggregate(positions, 0L, (t, x) -> t + (x.base + x.extra) * x.e)",
+    "invested_units": _WIDE_TOTAL.format("p"),
+    "value_units": _WIDE_TOTAL.format("e"),
     "buys": (
         "array_join(transform(array_sort(filter(transform(positions, "
         "x -> named_struct('s', x.requested_symbol, 'n', x.extra)), y -> y.n > 0)), "

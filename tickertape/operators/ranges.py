@@ -26,11 +26,13 @@ distinct ``(ticker, range)`` pairs rather than with pairs times history.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertape.functions.dates import week_index, week_start
+from tickertape.operators.joins import materialize
 from tickertape.operators.returns import (
     CAGR_END,
     CAGR_MONTHS,
@@ -101,6 +103,34 @@ def dyadic_week_blocks(returns: DataFrame, max_level: int = MAX_LEVEL) -> DataFr
     )
 
 
+@dataclass(frozen=True)
+class RangeLookups:
+    """What ranges are answered from: each ticker's first and last day, its calendar and its week blocks."""
+
+    spans: DataFrame
+    calendar: DataFrame
+    blocks: DataFrame
+
+
+def range_lookups(prices: DataFrame) -> RangeLookups:
+    """The lookup tables of a clean price table."""
+    return RangeLookups(
+        prices.groupBy(KEY).agg(
+            F.min("trade_date").alias("first_day"), F.max("trade_date").alias("last_day")
+        ),
+        price_calendar(prices),
+        dyadic_week_blocks(weekly_return_rows(prices)),
+    )
+
+
+def materialized_lookups(prices: DataFrame) -> RangeLookups:
+    """:func:`range_lookups` written once, for callers that answer ranges again and again."""
+    lookups = range_lookups(prices)
+    return RangeLookups(
+        materialize(lookups.spans), materialize(lookups.calendar), materialize(lookups.blocks)
+    )
+
+
 def _endpoint_lookups(ranges: DataFrame, spans: DataFrame, cagr_start, cagr_end) -> DataFrame:
     """Lookup days of each range: its clamped ends and its clamped CAGR ends."""
     cs = F.lit(cagr_start)
@@ -126,11 +156,10 @@ def _endpoint_lookups(ranges: DataFrame, spans: DataFrame, cagr_start, cagr_end)
 
 
 def ranged_endpoints(
-    prices: DataFrame,
+    prices: DataFrame | RangeLookups,
     ranges: DataFrame,
     cagr_start: DateLike = CAGR_START,
     cagr_end: DateLike = CAGR_END,
-    calendar: DataFrame | None = None,
 ) -> DataFrame:
     """First and last trade of each ``(ticker, range)`` and of its CAGR window.
 
@@ -139,13 +168,9 @@ def ranged_endpoints(
     the range has no trade inside the CAGR window.
     """
     cagr_start, cagr_end = _as_date(cagr_start), _as_date(cagr_end)
-    spans = prices.groupBy(KEY).agg(
-        F.min("trade_date").alias("first_day"), F.max("trade_date").alias("last_day")
-    )
-    if calendar is None:
-        calendar = price_calendar(prices)
-    looked = _endpoint_lookups(ranges, spans, cagr_start, cagr_end).join(
-        calendar, [KEY, "day"], "inner"
+    lookups = prices if isinstance(prices, RangeLookups) else range_lookups(prices)
+    looked = _endpoint_lookups(ranges, lookups.spans, cagr_start, cagr_end).join(
+        lookups.calendar, [KEY, "day"], "inner"
     )
 
     def pick(kind: str, column: str):
@@ -261,7 +286,7 @@ def ranged_worst_week(
 
 
 def ranged_summary(
-    prices: DataFrame,
+    prices: DataFrame | RangeLookups,
     ranges: DataFrame,
     cagr_start: DateLike = CAGR_START,
     cagr_end: DateLike = CAGR_END,
@@ -269,14 +294,15 @@ def ranged_summary(
 ) -> DataFrame:
     """The columns of :func:`~tickertape.operators.returns.ticker_summary` per range.
 
+    ``prices`` is the clean price table, or its lookup tables built before.
     One row per ``(requested_symbol, range_start, range_end)`` of ``ranges``
     that has a trade inside the range.  Equal to computing the summary on the
     prices filtered to each range.
     """
+    lookups = prices if isinstance(prices, RangeLookups) else range_lookups(prices)
     ranges = ranges.select(*RANGE_KEYS).distinct()
-    ends = ranged_endpoints(prices, ranges, cagr_start, cagr_end)
-    blocks = dyadic_week_blocks(weekly_return_rows(prices))
-    worst = ranged_worst_week(ends, blocks)
+    ends = ranged_endpoints(lookups, ranges, cagr_start, cagr_end)
+    worst = ranged_worst_week(ends, lookups.blocks)
     return (
         ends.join(worst, RANGE_KEYS, "left")
         .withColumn("relative_gain", gain_expr(F.col("start_close"), F.col("end_close")))

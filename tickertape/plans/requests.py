@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickertape.functions.dates import parse_iso_date
 from tickertape.operators.joins import materialize_counted, skew_join
 from tickertape.operators.portfolio import DEFAULT_ALLOCATION, MAXIMIZE_UTILIZATION, STRATEGIES
-from tickertape.operators.ranges import RANGE_KEYS, ranged_summary
+from tickertape.operators.ranges import RANGE_KEYS, RangeLookups, ranged_summary
 from tickertape.plans.report import grouped_report
 
 DEFAULT_START = dt.date(2025, 1, 1)
@@ -78,13 +78,13 @@ def accepted_requests(checked: DataFrame) -> DataFrame:
 def report_per_request(
     accepted: DataFrame,
     entries: DataFrame,
-    prices: DataFrame,
+    prices: DataFrame | RangeLookups,
     entries_rows: int | None = None,
 ) -> DataFrame:
     """The four result rows of every accepted request, keyed by ``request_id``.
 
     ``accepted`` comes from :func:`accepted_requests`, ``entries`` from
-    ``list_entries`` and ``prices`` is the clean price table.
+    ``list_entries`` and ``prices`` is the clean price table or its lookup tables.
     ``entries_rows`` bounds the number of entries (for example the row count
     of the company lists); without it the entries are counted, in the same
     pass that finds the longest list.

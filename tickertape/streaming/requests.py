@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickertape.operators.joins import materialize
+from tickertape.operators.ranges import materialized_lookups
 from tickertape.plans import requests as per_request
 from tickertape.schemas import REPORT_REQUEST_SCHEMA
 from tickertape.sources.company_lists import list_entries
@@ -50,17 +52,19 @@ def start_request_answers(
     """Starts answering streamed ``requests`` into ``out_dir``.
 
     ``company_lists`` and ``prices`` (clean price table) should be
-    materialised: every micro-batch reads them.
+    materialised.  What every micro-batch looks up in them is built once, here.
     """
-    entries = list_entries(company_lists)
+    entries = materialize(list_entries(company_lists))
+    lookups = materialized_lookups(prices)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        checked = per_request.checked_requests(batch, company_lists)
+        # Written once, as the source and the ids seen would be read again for each use.
+        checked = materialize(per_request.checked_requests(batch, company_lists))
         per_request.rejected_requests(checked).write.mode("overwrite").parquet(
             f"{out_dir}/{REJECTED}/batch_id={batch_id}"
         )
         answers = per_request.report_per_request(
-            per_request.accepted_requests(checked), entries, prices
+            per_request.accepted_requests(checked), entries, lookups
         )
         answers.write.mode("overwrite").parquet(f"{out_dir}/{ANSWERS}/batch_id={batch_id}")
 

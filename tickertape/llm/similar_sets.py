@@ -181,7 +181,8 @@ def _sketch(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             sketches = [parity_sketch(s) for s in shingle_sets(part["text"], shingle)]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["text"], pa.array(sketches, pa.binary())], ["doc_id", "text", "sketch"])
+            kept = ["doc_id", "text", "partner", "leads"]
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pa.array(sketches, pa.binary())], [*kept, "sketch"])
 
     return run
 
@@ -243,20 +244,27 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SH
     )
     sizes = shared.where("shared is null").groupBy("doc_id").agg(F.max("size").alias("size"))
     shared = shared.where("shared is not null").drop("size")
+    # Each document's likely partner travels with its text, so only texts that are one move again to be compared.
+    follows = F.col("doc_id") != F.col("first")
+    partners = (
+        shared.groupBy("doc_id", "first").agg(F.sum("n").alias("n"))
+        .groupBy("doc_id").agg(
+            F.max_by(F.when(follows, F.col("first")), F.struct(follows, "n", -F.col("first"))).alias("partner"), F.max(~follows).alias("leads")
+        )
+    )
     candidates = materialize(
-        texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sketch(shingle), "doc_id long, text string, sketch binary")
+        texts.join(partners, "doc_id").select("doc_id", "text", "partner", "leads")
+        .mapInArrow(_sketch(shingle), "doc_id long, text string, partner long, leads boolean, sketch binary")
     )
+    left = candidates.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    right = candidates.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        left = candidates.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-        right = candidates.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-        return materialize(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_verify(percent, shingle), "a long, b long"))
+        return materialize(pairs.select("a", "b", "text_a", "text_b").mapInArrow(_verify(percent, shingle), "a long, b long"))
 
-    likely = (
-        shared.where("doc_id <> first").groupBy("doc_id", "first").agg(F.sum("n").alias("n"))
-        .groupBy(F.col("doc_id").alias("a")).agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("b"))
-    )
-    links = verified(likely)
+    following = candidates.where("partner is not null").select(F.col("doc_id").alias("a"), F.col("partner").alias("b"), F.col("text").alias("text_a"))
+    leading = candidates.where("leads").select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    links = verified(following.join(leading, "b"))
     groups = materialize(connected_components(links))
     named = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "shared", "doc_id", F.coalesce("component", "doc_id").alias("component")
@@ -267,7 +275,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SH
         .join(candidates.select("doc_id", "sketch"), "doc_id").join(sizes, "doc_id")
     )
     close = in_blocks(open_, "shared", "doc_id", block_rows=block_rows).mapInArrow(_compare(percent), "a long, b long").distinct()
-    groups = connected_components(links.unionByName(verified(close)))
+    groups = connected_components(links.unionByName(verified(close.join(left, "a").join(right, "b"))))
     return (
         docs.select("doc_id").join(sizes, "doc_id", "left").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
         .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["company_lists", "ticker_renames", "price_history", "bar_payloads", "report_requests"]
+TABLES = ["company_lists", "ticker_renames", "price_history", "bar_payloads", "report_requests", "corporate_actions"]
 
 
 @pytest.fixture(scope="session")

@@ -29,6 +29,13 @@ CASES = {
     "weekly_returns": (jobs.weekly_returns, metrics.WEEKLY_RETURNS_SQL),
     "top_relative_gains": (jobs.top_relative_gains, metrics.TOP_RELATIVE_GAINS_SQL),
     "top_monthly_cagr": (jobs.top_monthly_cagr, metrics.TOP_MONTHLY_CAGR_SQL),
+    "split_adjusted_prices": (jobs.split_adjusted_prices, metrics.SPLIT_ADJUSTED_PRICES_SQL),
+    "total_return": (jobs.total_return, metrics.TOTAL_RETURN_SQL),
+    "list_pair_correlations": (jobs.list_pair_correlations, metrics.LIST_PAIR_CORRELATIONS_SQL),
+    "reconcile_prices": (jobs.reconcile_prices, ingest.RECONCILE_PRICES_SQL),
+    "portfolio_daily_value": (jobs.portfolio_daily_value, portfolios.PORTFOLIO_DAILY_VALUE_SQL),
+    "report_for_download_range": (jobs.report_for_download_range, reports.REPORT_FOR_DOWNLOAD_RANGE_SQL),
+    "report_split_adjusted": (jobs.report_split_adjusted, reports.REPORT_SPLIT_ADJUSTED_SQL),
     "worst_weekly_returns": (jobs.worst_weekly_returns, metrics.WORST_WEEKLY_RETURNS_SQL),
 }
 

@@ -1,8 +1,8 @@
 """Ready-made jobs: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds the stored tables, one Parquet file per table:
-``company_lists``, ``ticker_renames``, ``price_history``, ``bar_payloads`` and
-``report_requests``.
+``company_lists``, ``ticker_renames``, ``price_history``, ``bar_payloads``,
+``report_requests`` and ``corporate_actions``.
 """
 
 from tickertape.jobs.ingest import (
@@ -13,23 +13,28 @@ from tickertape.jobs.ingest import (
     load_company_list,
     load_prices,
     normalize_symbols,
+    reconcile_prices,
     upsert_payload_bars,
     validate_payloads,
 )
 from tickertape.jobs.metrics import (
     filter_period,
+    list_pair_correlations,
     monthly_cagr,
     period_endpoints,
     relative_gain,
     relative_gain_by_year,
     rolling_drawdown,
+    split_adjusted_prices,
     top_monthly_cagr,
     top_relative_gains,
+    total_return,
     weekly_closes,
     weekly_returns,
     worst_weekly_returns,
 )
 from tickertape.jobs.portfolios import (
+    portfolio_daily_value,
     portfolio_per_list,
     portfolio_positions,
     reinvest_cheapest_first,
@@ -42,12 +47,14 @@ from tickertape.jobs.reports import (
     max_monthly_cagr,
     max_relative_gain,
     max_weekly_drop,
+    report_for_download_range,
     report_from_cached_prices,
     report_from_csv_files,
     report_from_payloads,
     report_per_list,
     report_per_list_strategies,
     report_per_request,
+    report_split_adjusted,
     validate_report_requests,
 )
 from tickertape.jobs.streams import (
@@ -63,6 +70,7 @@ __all__ = [
     "equal_weight_portfolio",
     "filter_period",
     "latest_bars",
+    "list_pair_correlations",
     "load_company_list",
     "load_prices",
     "max_monthly_cagr",
@@ -71,25 +79,31 @@ __all__ = [
     "monthly_cagr",
     "normalize_symbols",
     "period_endpoints",
+    "portfolio_daily_value",
     "portfolio_per_list",
     "portfolio_positions",
+    "reconcile_prices",
     "reinvest_cheapest_first",
     "reinvest_expensive_first",
     "relative_gain",
     "relative_gain_by_year",
+    "report_for_download_range",
     "report_from_cached_prices",
     "report_from_csv_files",
     "report_from_payloads",
     "report_per_list",
     "report_per_list_strategies",
     "report_per_request",
+    "report_split_adjusted",
     "rolling_drawdown",
+    "split_adjusted_prices",
+    "strategy_comparison",
     "stream_ingest_payloads",
     "stream_report_requests",
     "stream_weekly_closes",
-    "strategy_comparison",
     "top_monthly_cagr",
     "top_relative_gains",
+    "total_return",
     "upsert_payload_bars",
     "validate_payloads",
     "validate_report_requests",

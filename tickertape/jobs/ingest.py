@@ -8,8 +8,10 @@ folder; without one they write under the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertape.operators.joins import materialize
+from tickertape.operators.series import DateLike, filter_period
 from tickertape.plans import ingest as plan
 from tickertape.session import job_dir
 from tickertape.sources import company_lists as lists
@@ -123,6 +125,28 @@ def upsert_payload_bars(
     return spark.read.parquet(path)
 
 
+def reconcile_prices(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: DateLike = plan.DOWNLOAD_START,
+    end: DateLike = plan.DOWNLOAD_END,
+) -> DataFrame:
+    """Ticker-days on which cached prices and landed bars disagree, to read before merging them.
+
+    Both cover the listed tickers inside ``[start, end]``.  Rejected payloads go to
+    ``<output_dir>/rejected_payloads``.
+    """
+    output_dir = output_dir or job_dir(spark, "reconcile_prices", data_dir)
+    company_lists = read_table(spark, data_dir, "company_lists")
+    landed = plan.price_table_from_bars(
+        ingest_payloads(spark, data_dir, output_dir), company_lists, read_table(spark, data_dir, "ticker_renames"), start, end
+    )
+    cached = filter_period(clean_prices(read_table(spark, data_dir, "price_history")), start, end)
+    listed = company_lists.select(F.col("symbol").alias("requested_symbol"))
+    return plan.price_differences(cached.join(listed, "requested_symbol", "left_semi"), landed)
+
+
 def merged_prices(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """The cached price history merged with the landed 2025 bars (not written)."""
     latest = ingest_payloads(spark, data_dir, output_dir)
@@ -143,6 +167,7 @@ __all__ = [
     "load_company_list",
     "load_prices",
     "normalize_symbols",
+    "reconcile_prices",
     "upsert_payload_bars",
     "validate_payloads",
 ]
@@ -263,3 +288,19 @@ SELECT * FROM source
 UNION ALL
 SELECT c.* FROM clean c ANTI JOIN source s USING (requested_symbol, trade_date)
 """
+
+RECONCILE_PRICES_SQL = f"""
+WITH {CLEAN_PRICES_CTE}, {BUILD_PRICE_TABLE_CTE.replace("clean AS (", "landed AS (", 1)},
+cached AS (
+  SELECT * FROM clean WHERE trade_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+    AND requested_symbol IN (SELECT symbol FROM company_lists WHERE symbol IS NOT NULL))
+SELECT requested_symbol, trade_date, 'only_cached' AS difference, close_price AS cached_close,
+       CAST(NULL AS DOUBLE) AS landed_close
+FROM cached ANTI JOIN landed USING (requested_symbol, trade_date)
+UNION ALL
+SELECT requested_symbol, trade_date, 'only_landed', NULL, close_price
+FROM landed ANTI JOIN cached USING (requested_symbol, trade_date)
+UNION ALL
+SELECT c.requested_symbol, c.trade_date, 'different_close', c.close_price, l.close_price
+FROM cached c JOIN landed l USING (requested_symbol, trade_date) WHERE c.close_price <> l.close_price
+"""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertape.jobs.ingest import CLEAN_PRICES_CTE, COMPANY_NAMES_CTE
-from tickertape.operators import ranking, returns, series
+from tickertape.operators import corporate_actions, diversification, ranking, returns, series
 from tickertape.operators.returns import CAGR_END, CAGR_MONTHS, CAGR_START
-from tickertape.sources.company_lists import company_names
+from tickertape.sources.company_lists import company_names, list_members
 from tickertape.sources.prices import clean_prices
 from tickertape.sources.tables import read_table
 
@@ -60,6 +60,23 @@ def rolling_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.largest_drawdown(_prices(spark, data_dir))
 
 
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean prices with the close restated in shares after all known splits."""
+    return corporate_actions.split_adjusted_prices(_prices(spark, data_dir), read_table(spark, data_dir, "corporate_actions"))
+
+
+def total_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return of one share of every ticker with splits and cash dividends counted."""
+    return corporate_actions.total_return(_prices(spark, data_dir), read_table(spark, data_dir, "corporate_actions"))
+
+
+def list_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of split-adjusted weekly returns for every two tickers on one list."""
+    adjusted = corporate_actions.with_adjusted_closes(_prices(spark, data_dir), read_table(spark, data_dir, "corporate_actions"))
+    members = list_members(read_table(spark, data_dir, "company_lists"))
+    return diversification.list_pair_correlations(members, returns.weekly_return_rows(adjusted))
+
+
 def weekly_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last close of every ticker in each Monday-to-Sunday week it traded."""
     return series.weekly_closes(_prices(spark, data_dir))
@@ -194,3 +211,72 @@ SELECT CAST(row_number() OVER (ORDER BY weekly_return, requested_symbol, week_st
 FROM weekly_returns w LEFT JOIN names n USING (requested_symbol)
 ORDER BY weekly_return, requested_symbol, week_start LIMIT 10
 """
+
+_SPLITS_CTE = """
+splits AS (
+  SELECT DISTINCT action_id, symbol, ex_date, split_from, split_to FROM corporate_actions
+  WHERE action_type = 'split' AND ex_date IS NOT NULL AND split_from > 0 AND split_to > 0)
+"""
+
+_SPLIT_ADJUSTED_SELECT = """
+SELECT * FROM (
+  SELECT p.symbol, p.requested_symbol, p.trade_date, p.close_price,
+         CASE WHEN count(s.action_id) = 0 THEN p.close_price
+              ELSE round(p.close_price * product(s.split_from) / product(s.split_to), 8) END
+           AS adjusted_close
+  FROM clean p LEFT JOIN splits s ON s.symbol = p.symbol AND s.ex_date > p.trade_date
+  GROUP BY p.symbol, p.requested_symbol, p.trade_date, p.close_price) a
+WHERE adjusted_close > 0
+"""
+
+SPLIT_ADJUSTED_PRICES_SQL = f"WITH {CLEAN_PRICES_CTE}, {_SPLITS_CTE} {_SPLIT_ADJUSTED_SELECT}"
+
+# Split-adjusted prices as a CTE named ``clean``, for SQL that runs on clean prices.
+ADJUSTED_PRICES_CTE = f"""
+clean AS (
+  SELECT symbol, requested_symbol, trade_date, adjusted_close AS close_price
+  FROM ({SPLIT_ADJUSTED_PRICES_SQL}) adjusted)
+"""
+
+TOTAL_RETURN_SQL = f"""
+WITH {CLEAN_PRICES_CTE}, {_SPLITS_CTE}, {_ENDPOINTS_CTE.format(source="clean")},
+held AS (
+  SELECT e.*, (SELECT arg_max(c.symbol, c.trade_date) FROM clean c
+               WHERE c.requested_symbol = e.requested_symbol) AS symbol FROM ends e),
+grown AS (
+  SELECT h.requested_symbol, coalesce(product(s.split_to / s.split_from), 1.0) AS end_shares
+  FROM held h LEFT JOIN splits s
+    ON s.symbol = h.symbol AND s.ex_date > h.start_date AND s.ex_date <= h.end_date
+  GROUP BY h.requested_symbol),
+dividends AS (
+  SELECT DISTINCT action_id, symbol, ex_date, cash_amount FROM corporate_actions
+  WHERE action_type = 'dividend' AND isfinite(cash_amount) AND cash_amount > 0),
+payments AS (
+  SELECT h.requested_symbol, d.action_id,
+         any_value(d.cash_amount) * coalesce(product(s.split_to / s.split_from), 1.0) AS cash
+  FROM held h JOIN dividends d
+    ON d.symbol = h.symbol AND d.ex_date > h.start_date AND d.ex_date <= h.end_date
+  LEFT JOIN splits s
+    ON s.symbol = h.symbol AND s.ex_date > h.start_date AND s.ex_date < d.ex_date
+  GROUP BY h.requested_symbol, d.action_id),
+paid AS (SELECT requested_symbol, sum(cash) AS dividends FROM payments GROUP BY requested_symbol)
+SELECT requested_symbol, start_date, start_close, end_date, end_close, end_shares,
+       coalesce(dividends, 0.0) AS dividends,
+       (end_shares * end_close + coalesce(dividends, 0.0) - start_close) / start_close AS total_return
+FROM held JOIN grown USING (requested_symbol) LEFT JOIN paid USING (requested_symbol)
+"""
+
+LIST_PAIR_CORRELATIONS_SQL = f"""
+WITH {ADJUSTED_PRICES_CTE}, {_WEEKLY_CTE},
+members AS (SELECT DISTINCT list_id, symbol FROM company_lists WHERE symbol IS NOT NULL),
+pairs AS (
+  SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS lists
+  FROM members a JOIN members b ON a.list_id = b.list_id AND a.symbol < b.symbol GROUP BY ALL)
+SELECT symbol_a, symbol_b, lists, count(*) AS weeks,
+       CASE WHEN count(*) > 1 AND min(a.weekly_return) < max(a.weekly_return)
+                 AND min(b.weekly_return) < max(b.weekly_return)
+            THEN corr(a.weekly_return, b.weekly_return) END AS correlation
+FROM pairs JOIN weekly_returns a ON a.requested_symbol = symbol_a
+JOIN weekly_returns b ON b.requested_symbol = symbol_b AND b.week_start = a.week_start
+GROUP BY symbol_a, symbol_b, lists
+"""

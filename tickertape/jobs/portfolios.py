@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertape.jobs.ingest import CLEAN_PRICES_CTE, COMPANY_NAMES_CTE
 from tickertape.operators import portfolio as pf
-from tickertape.operators.joins import materialize_counted
+from tickertape.operators.joins import materialize, materialize_counted
+from tickertape.operators.portfolio_history import daily_value
 from tickertape.operators.returns import with_names
 from tickertape.operators.series import period_endpoints
 from tickertape.plans import lists as per_list
@@ -15,10 +16,11 @@ from tickertape.sources.prices import clean_prices
 from tickertape.sources.tables import read_table
 
 
-def _allocated(
-    spark: SparkSession, data_dir: str, allocation: float
-) -> tuple[DataFrame, int]:
-    prices = clean_prices(read_table(spark, data_dir, "price_history"))
+def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_prices(read_table(spark, data_dir, "price_history"))
+
+
+def _allocated(prices: DataFrame, allocation: float) -> tuple[DataFrame, int]:
     ends, tickers = materialize_counted(period_endpoints(prices))
     return pf.whole_share_allocation(ends, allocation), tickers
 
@@ -27,16 +29,19 @@ def whole_share_allocation(
     spark: SparkSession, data_dir: str, allocation: float = pf.DEFAULT_ALLOCATION
 ) -> DataFrame:
     """Whole shares of every priced ticker bought with an equal allocation."""
-    return pf.allocation_columns(_allocated(spark, data_dir, allocation)[0])
+    return pf.allocation_columns(_allocated(_prices(spark, data_dir), allocation)[0])
+
+
+def _positions(prices: DataFrame, strategy: str, allocation: float) -> DataFrame:
+    pf.check_strategy(strategy)
+    allocated, tickers = _allocated(prices, allocation)
+    return pf.reinvest_positions(allocated, (), strategy, max_size=tickers)
 
 
 def _reinvested(
     spark: SparkSession, data_dir: str, strategy: str, allocation: float
 ) -> DataFrame:
-    pf.check_strategy(strategy)
-    allocated, tickers = _allocated(spark, data_dir, allocation)
-    positions = pf.reinvest_positions(allocated, (), strategy, max_size=tickers)
-    return pf.position_rows(positions)
+    return pf.position_rows(_positions(_prices(spark, data_dir), strategy, allocation))
 
 
 def reinvest_cheapest_first(
@@ -77,10 +82,20 @@ def portfolio_positions(
     )
 
 
+def portfolio_daily_value(
+    spark: SparkSession,
+    data_dir: str,
+    strategy: str = pf.MAXIMIZE_UTILIZATION,
+    allocation: float = pf.DEFAULT_ALLOCATION,
+) -> DataFrame:
+    """Cost and value of the reinvested equal-weight portfolio on every trading day."""
+    prices = materialize(_prices(spark, data_dir))
+    return daily_value(prices, _positions(prices, strategy, allocation))
+
+
 def _list_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    prices = clean_prices(read_table(spark, data_dir, "price_history"))
     members = list_members(read_table(spark, data_dir, "company_lists"))
-    return members, period_endpoints(prices)
+    return members, period_endpoints(_prices(spark, data_dir))
 
 
 def portfolio_per_list(
@@ -100,6 +115,7 @@ def strategy_comparison(
 
 
 __all__ = [
+    "portfolio_daily_value",
     "portfolio_per_list",
     "portfolio_positions",
     "reinvest_cheapest_first",
@@ -195,6 +211,27 @@ FROM extra e LEFT JOIN names n USING (requested_symbol)
 )
 
 
+PORTFOLIO_DAILY_VALUE_SQL = (
+    reinvest_sql("ASC")
+    + """,
+days AS (SELECT DISTINCT trade_date FROM clean),
+held AS (
+  SELECT requested_symbol, base_shares + extra_shares AS shares, p_units, start_date
+  FROM extra JOIN (SELECT requested_symbol, min(trade_date) AS start_date FROM clean GROUP BY ALL) f
+    USING (requested_symbol)),
+valued AS (
+  SELECT d.trade_date, h.shares, h.p_units,
+         (SELECT CAST(round(arg_max(c.close_price, c.trade_date) * 10000) AS BIGINT) FROM clean c
+          WHERE c.requested_symbol = h.requested_symbol AND c.trade_date <= d.trade_date) AS units
+  FROM days d LEFT JOIN held h ON h.start_date <= d.trade_date)
+SELECT trade_date, count(shares) AS tickers,
+       CAST(coalesce(sum(shares * p_units), 0) / 10000 AS DECIMAL(38,4)) AS invested,
+       CAST(coalesce(sum(shares * units), 0) / 10000 AS DECIMAL(38,4)) AS market_value
+FROM valued GROUP BY trade_date
+"""
+)
+
+
 def _per_list_sql(price_order: str) -> str:
     """Reference SQL of every list's portfolio totals, one share per step per list."""
     return f"""

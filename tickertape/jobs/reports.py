@@ -14,11 +14,13 @@ from tickertape.jobs.ingest import (
     ingest_payloads,
     merged_prices,
 )
-from tickertape.jobs.metrics import MONTHLY_CAGR_SQL, RELATIVE_GAIN_SQL, WORST_WEEKLY_RETURNS_SQL
+from tickertape.jobs.metrics import ADJUSTED_PRICES_CTE, MONTHLY_CAGR_SQL, RELATIVE_GAIN_SQL, WORST_WEEKLY_RETURNS_SQL
 from tickertape.jobs.portfolios import reinvest_sql
+from tickertape.operators.corporate_actions import with_adjusted_closes
 from tickertape.operators.joins import materialize
 from tickertape.operators.portfolio import DEFAULT_ALLOCATION, MAXIMIZE_UTILIZATION
 from tickertape.operators.returns import ticker_summary
+from tickertape.operators.series import DateLike
 from tickertape.plans import ingest as ingest_plan
 from tickertape.plans import lists as per_list
 from tickertape.plans import requests as per_request
@@ -117,11 +119,13 @@ def report_from_payloads(
     output_dir: str | None = None,
     allocation: float = DEFAULT_ALLOCATION,
     strategy: str = MAXIMIZE_UTILIZATION,
+    start: DateLike = ingest_plan.DOWNLOAD_START,
+    end: DateLike = ingest_plan.DOWNLOAD_END,
 ) -> DataFrame:
     """The download run: landed payloads to a price table, then the report.
 
-    Rejected payloads go to ``<output_dir>/rejected_payloads``; the 2025
-    price table is written to ``<output_dir>/daily_prices`` (CSV) before the
+    Rejected payloads go to ``<output_dir>/rejected_payloads``; the price
+    table of ``[start, end]`` is written to ``<output_dir>/daily_prices`` (CSV) before the
     analysis, which then reads it back, so a rerun from the written table
     gives the same results.  Results go to ``<output_dir>/results``.
     """
@@ -129,7 +133,7 @@ def report_from_payloads(
     company_lists = read_table(spark, data_dir, "company_lists")
     latest = ingest_payloads(spark, data_dir, output_dir)
     table = ingest_plan.price_table_from_bars(
-        latest, company_lists, read_table(spark, data_dir, "ticker_renames")
+        latest, company_lists, read_table(spark, data_dir, "ticker_renames"), start, end
     )
     prices_path = f"{output_dir}/daily_prices"
     write_prices(table, prices_path)
@@ -139,6 +143,39 @@ def report_from_payloads(
     )
 
 
+def report_for_download_range(
+    spark: SparkSession,
+    data_dir: str,
+    start: DateLike = "2025-04-02",
+    end: DateLike = "2025-09-30",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The download run of chosen days; the default covers the second and third quarter of 2025.
+
+    Nothing outside the range counts: first closes and first weeks are those inside it.
+    """
+    output_dir = output_dir or job_dir(spark, f"report_for_download_range/{start}_{end}", data_dir)
+    return report_from_payloads(spark, data_dir, output_dir, start=start, end=end)
+
+
+def report_split_adjusted(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    allocation: float = DEFAULT_ALLOCATION,
+    strategy: str = MAXIMIZE_UTILIZATION,
+) -> DataFrame:
+    """The offline run on split-adjusted closes, so that a split is no loss.
+
+    Written and returned as by :func:`report_from_cached_prices`.
+    """
+    output_dir = output_dir or job_dir(spark, "report_split_adjusted", data_dir)
+    prices = clean_prices(read_table(spark, data_dir, "price_history"))
+    adjusted = with_adjusted_closes(prices, read_table(spark, data_dir, "corporate_actions"))
+    company_lists = read_table(spark, data_dir, "company_lists")
+    return _report_and_write(spark, adjusted, company_lists, f"{output_dir}/results", allocation, strategy)
+
+
 def report_per_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -359,6 +396,13 @@ REPORT_FROM_PAYLOADS_SQL = REPORT_FROM_CACHED_PRICES_SQL.replace(
     CLEAN_PRICES_CTE, BUILD_PRICE_TABLE_CTE
 )
 
+REPORT_FOR_DOWNLOAD_RANGE_SQL = REPORT_FROM_CACHED_PRICES_SQL.replace(
+    CLEAN_PRICES_CTE,
+    BUILD_PRICE_TABLE_CTE.replace("DATE '2025-01-01' AND DATE '2025-12-31'", "DATE '2025-04-02' AND DATE '2025-09-30'"),
+)
+
+REPORT_SPLIT_ADJUSTED_SQL = REPORT_FROM_CACHED_PRICES_SQL.replace(CLEAN_PRICES_CTE, ADJUSTED_PRICES_CTE)
+
 
 def _one_metric(metric: str) -> str:
     return (

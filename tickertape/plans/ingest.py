@@ -64,6 +64,28 @@ def build_price_table(
     return price_table_from_bars(latest, company_lists, ticker_renames, start, end)
 
 
+def price_differences(cached: DataFrame, landed: DataFrame) -> DataFrame:
+    """Ticker-days on which two clean price tables disagree.
+
+    ``difference`` is ``only_cached``, ``only_landed`` or ``different_close``; a
+    different vendor ticker alone is none.
+    """
+    sides = [
+        table.select(*PRICE_KEYS, F.col("close_price").alias(f"{name}_close"))
+        for name, table in (("cached", cached), ("landed", landed))
+    ]
+    difference = (
+        F.when(F.col("landed_close").isNull(), "only_cached")
+        .when(F.col("cached_close").isNull(), "only_landed")
+        .when(F.col("cached_close") != F.col("landed_close"), "different_close")
+    )
+    return (
+        sides[0].join(sides[1], PRICE_KEYS, "full")
+        .select(*PRICE_KEYS, difference.alias("difference"), "cached_close", "landed_close")
+        .where("difference is not null")
+    )
+
+
 def upsert_prices(target: DataFrame, source: DataFrame) -> DataFrame:
     """``target`` with every day that ``source`` covers replaced by the source row.
 

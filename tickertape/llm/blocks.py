@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertape.operators.joins import materialize
@@ -19,11 +19,11 @@ BLOCK_ROWS = 4_000
 
 
 def in_blocks(rows: DataFrame, key: str, block_by: str, stays: str = "true", block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``rows`` sorted by ``key`` and ``part``, as visitors and as residents.
+    """``rows`` sorted by ``key`` and ``part``, marked as visitors and as residents.
 
-    Column ``stays`` is false for visitors (every row) and true for residents
-    (rows that meet the condition ``stays``).  Every visitor shares exactly one
-    part with every resident of its key.  Keys with more than ``block_rows`` rows
+    Every row visits, and rows that meet the condition ``stays`` are residents;
+    columns ``visits`` and ``stays`` say which of both a row is in its part.  Every
+    visitor shares exactly one part with every resident of its key.  Keys with more than ``block_rows`` rows
     are cut into blocks by a hash of ``block_by``; there is at most one such key
     for each ``block_rows`` rows, so their table is small.
     """
@@ -34,9 +34,16 @@ def in_blocks(rows: DataFrame, key: str, block_by: str, stays: str = "true", blo
     cut = rows.join(F.broadcast(crowded), key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     mine, blocks = F.pmod(F.xxhash64(block_by), F.col("blocks")).cast("int"), F.col("blocks")
     every = F.sequence(F.lit(0), blocks - 1)
-    visitors = cut.withColumn("stays", F.lit(False)).withColumn("part", F.explode(F.transform(every, lambda k: mine * blocks + k)))
-    residents = cut.where(stays).withColumn("stays", F.lit(True)).withColumn("part", F.explode(F.transform(every, lambda k: k * blocks + mine)))
-    return visitors.unionByName(residents).drop("blocks").repartition(key, "part").sortWithinPartitions(key, "part")
+    resident = F.expr(stays)
+
+    def place(part: Column, visits: Column, stays: Column) -> Column:
+        return F.struct(part.alias("part"), visits.alias("visits"), stays.alias("stays"))
+
+    # A row meets its own block once, as both.
+    visited = F.transform(every, lambda k: place(mine * blocks + k, F.lit(True), resident & (k == mine)))
+    lived_in = F.transform(F.filter(every, lambda k: resident & (k != mine)), lambda k: place(k * blocks + mine, F.lit(False), F.lit(True)))
+    placed = cut.withColumn("place", F.explode(F.concat(visited, lived_in)))
+    return placed.select(*rows.columns, "place.*").repartition(key, "part").sortWithinPartitions(key, "part")
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:

@@ -140,6 +140,8 @@ def _compare(least_cosine: float, tables: int, probes: int):
 
     def unpack(part: pa.Table) -> tuple:
         n = len(part)
+        if not n:
+            return (np.zeros(0, dtype=np.int64),)
         return (
             part["vec_id"].to_numpy(),
             np.frombuffer(b"".join(part["unit"].to_pylist()), dtype=float).reshape(n, -1),
@@ -147,10 +149,9 @@ def _compare(least_cosine: float, tables: int, probes: int):
         )
 
     def block(part: pa.Table) -> pa.RecordBatch | None:
-        stays = part["stays"].to_numpy()
-        if stays.all() or not stays.any() or len(part) == 2 and part["vec_id"][0] == part["vec_id"][1]:
+        seek, stay = (unpack(part.filter(part[flag])) for flag in ("visits", "stays"))
+        if not len(seek[0]) or not len(stay[0]):
             return None
-        seek, stay = unpack(part.filter(pa.array(~stays))), unpack(part.filter(pa.array(stays)))
         a, b = _links(part["table"][0].as_py(), seek, stay, least_cosine)
         if not len(a):
             return None

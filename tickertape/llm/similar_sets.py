@@ -22,7 +22,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertape.llm.blocks import BLOCK_ROWS, in_blocks, sorted_groups
@@ -33,6 +33,8 @@ from tickertape.operators.joins import materialize
 SHINGLE = 5
 PERCENT = 80
 BAND = 1.5
+# Bits that mark documents to compare again: 4 MB.
+MARKS = 1 << 25
 
 
 def shingle_sets(texts: pa.Array, shingle: int = SHINGLE) -> list[np.ndarray]:
@@ -206,13 +208,13 @@ def _compare(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in sorted_groups(batches, "shared", "part"):
-            stays = block["stays"].to_numpy()
+            visits, stays = block["visits"].to_numpy(), block["stays"].to_numpy()
             ids, group, size = (block[c].to_numpy() for c in ("doc_id", "component", "size"))
             sketches = block["sketch"].to_pylist()
             words = min(map(len, sketches)) // 8
             bits = _folded(sketches, words)
             there = np.flatnonzero(stays)
-            for at in np.flatnonzero(~stays):
+            for at in np.flatnonzero(visits):
                 other = there[(ids[there] > ids[at]) & (group[there] != group[at])]
                 most = (100 - percent) * (size[other] + size[at]) // (100 + percent)
                 other = other[np.bitwise_count(bits[other] ^ bits[at]).sum(axis=1) <= most]
@@ -222,6 +224,27 @@ def _compare(percent: int):
     return run
 
 
+def _mark(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(MARKS)) + 1
+
+
+def _paired(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``texts`` less nearly all documents that no pair (a, b) names.
+
+    The documents of the pairs are marked in a bit table of fixed size, which is
+    broadcast, so other texts are not moved.  A document whose bit another one set
+    stays and finds no partner later.
+    """
+    marks = (
+        pairs.select(F.explode(F.array("a", "b")).alias("id")).select(_mark("id").alias("mark"))
+        .groupBy(F.expr("bitmap_bucket_number(mark)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(mark))").alias("marks"))
+    )
+    marked = texts.withColumn("mark", _mark("doc_id")).withColumn("bucket", F.expr("bitmap_bucket_number(mark)"))
+    byte = "conv(hex(substring(marks, cast(bitmap_bit_position(mark) div 8 as int) + 1, 1)), 16, 10)"
+    is_set = F.expr(f"getbit(cast({byte} as int), cast(bitmap_bit_position(mark) % 8 as int)) = 1")
+    return marked.join(F.broadcast(marks), "bucket").where(is_set).select(texts.columns)
+
+
 def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (doc_id, text).
 
@@ -256,8 +279,6 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SH
         texts.join(partners, "doc_id").select("doc_id", "text", "partner", "leads")
         .mapInArrow(_sketch(shingle), "doc_id long, text string, partner long, leads boolean, sketch binary")
     )
-    left = candidates.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = candidates.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         return materialize(pairs.select("a", "b", "text_a", "text_b").mapInArrow(_verify(percent, shingle), "a long, b long"))
@@ -275,6 +296,9 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SH
         .join(candidates.select("doc_id", "sketch"), "doc_id").join(sizes, "doc_id")
     )
     close = in_blocks(open_, "shared", "doc_id", block_rows=block_rows).mapInArrow(_compare(percent), "a long, b long").distinct()
+    close = materialize(close)
+    again = _paired(candidates.select("doc_id", "text"), close)
+    left, right = (again.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     groups = connected_components(links.unionByName(verified(close.join(left, "a").join(right, "b"))))
     return (
         docs.select("doc_id").join(sizes, "doc_id", "left").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")

@@ -55,3 +55,9 @@ def test_network_adds_findings_and_redaction_removes_them(spark):
 def test_too_few_findings_train_nothing(spark):
     docs = spark.createDataFrame([(1, "token=abcdefghijklmnop")], "doc_id long, text string")
     assert fit_network(docs) is None and scan_secrets(docs, None).first()["_secrets"][0]["end"] == 22
+
+
+def test_rare_findings_in_a_large_table_train_the_network(spark):
+    """One document in 5,000 holds a credential, made up from a hash for this test."""
+    text = "concat(if(id % 5000 = 7, concat('password=', substr(sha2(string(id), 256), 1, 24)), 'nothing'), ' in-the-long-section-', id % 97)"
+    assert fit_network(spark.range(120_000).selectExpr("id as doc_id", f"{text} as text")) is not None

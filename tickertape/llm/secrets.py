@@ -3,17 +3,19 @@
 Three rules find assigned passwords and tokens, access key ids and long
 hexadecimal strings.  Every other long string with a digit is a candidate: a
 small convolutional network reads its characters and those around it.  The
-network is trained on findings of the rules against other long strings, in a
-bounded sample of documents; its output is calibrated on held-out findings, and
+network is trained on a bounded number of the rules' findings in all documents
+against other long strings; its output is calibrated on held-out findings, and
 the threshold is the highest one that keeps the wanted recall there.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,9 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 LONG = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 DIGIT = re.compile(r"[0-9]")
 
-SAMPLE_DOCUMENTS = 20_000
 SAMPLE_FINDINGS = 4_000
+# Bytes of the hash that chooses examples.
+HASHED = 8
 LEAST_EXAMPLES = 20
 RECALL = 0.99
 BEFORE, INSIDE, AFTER = 24, 40, 8
@@ -154,38 +157,42 @@ def train_network(codes: np.ndarray, labels: np.ndarray, epochs: int = 30, rate:
     return net
 
 
-def fit_network(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, findings: int = SAMPLE_FINDINGS) -> Network | None:
-    """A network trained on the findings in at most ``documents`` documents, chosen by a hash.
+def fit_network(docs: DataFrame, findings: int = SAMPLE_FINDINGS) -> Network | None:
+    """A network trained on findings from all of ``docs``.
 
-    At most ``findings`` rule findings and as many other long strings are used.
+    Every document is read, so rare credentials count in a table of any size.
+    At most ``findings`` distinct rule findings and as many other long strings,
+    chosen by a hash, are used for training; each task sends no more than that.
     Purely numeric findings teach nothing about credentials and are left out.
     Assigned secrets are also shown under a random name: the network judges only
     strings whose names the rules do not know.
     Returns None when either kind has fewer than ``LEAST_EXAMPLES``.
     """
-    ids = materialize(docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Codes behind their hash, so that the least ones are a sample which no order of rows changes.
+        kept: list[set[bytes]] = [set(), set()]
         for part in chunks(batches):
-            rows = []
             for text in part["text"].to_pylist():
                 spans = rule_spans(text or "")
                 known = [(s, k, encode(text, s, e)) for s, k, e in spans if k < 2 or not text[s:e].isdigit()]
-                rows += [(1, c) for _, _, c in known]
-                rows += [(1, renamed(text, s, c)) for s, k, c in known if k == 0]
-                rows += [(0, encode(text, s, e)) for s, e in candidates(text or "", spans, digits=False)[:5]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x for x, _ in rows], pa.int32()), pa.array([c.astype(np.uint8).tobytes() for _, c in rows], pa.binary())], ["label", "codes"]
-            )
-
-    found = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").mapInArrow(examples, "label int, codes binary")
-    found = materialize(found.distinct())
-    table = [found.where(f"label = {x}").orderBy(F.xxhash64("codes"), "codes").limit(findings).toArrow() for x in (1, 0)]
+                secret = [c for _, _, c in known] + [renamed(text, s, c) for s, k, c in known if k == 0]
+                other = [encode(text, s, e) for s, e in candidates(text or "", spans, digits=False)[:5]]
+                for label, rows in enumerate((other, secret)):
+                    codes = [c.astype(np.uint8).tobytes() for c in rows]
+                    kept[label].update(blake2b(c, digest_size=HASHED).digest() + c for c in codes)
+            kept = [set(heapq.nsmallest(findings, x)) if len(x) > 2 * findings else x for x in kept]
+        for label, rows in enumerate(kept):
+            rows = heapq.nsmallest(findings, rows)
+            yield pa.RecordBatch.from_arrays([pa.array([label] * len(rows), pa.int32()), pa.array(rows, pa.binary())], ["label", "example"])
+
+    found = materialize(docs.select("text").mapInArrow(examples, "label int, example binary"))
+    table = [found.where(f"label = {x}").select("example").distinct().orderBy("example").limit(findings).toArrow() for x in (1, 0)]
     if min(map(len, table)) < LEAST_EXAMPLES:
         return None
-    table = pa.concat_tables(table)
-    codes = np.frombuffer(b"".join(table["codes"].to_pylist()), dtype=np.uint8).reshape(len(table), -1).astype(np.int64)
-    return train_network(codes, table["label"].to_numpy().astype(float))
+    rows = [x[HASHED:] for part in table for x in part["example"].to_pylist()]
+    codes = np.frombuffer(b"".join(rows), dtype=np.uint8).reshape(len(rows), -1).astype(np.int64)
+    return train_network(codes, np.repeat([1.0, 0.0], [len(x) for x in table]))
 
 
 def scan_secrets(docs: DataFrame, network: Network | None, redact: bool = False) -> DataFrame:

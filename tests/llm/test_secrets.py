@@ -61,3 +61,18 @@ def test_rare_findings_in_a_large_table_train_the_network(spark):
     """One document in 5,000 holds a credential, made up from a hash for this test."""
     text = "concat(if(id % 5000 = 7, concat('password=', substr(sha2(string(id), 256), 1, 24)), 'nothing'), ' in-the-long-section-', id % 97)"
     assert fit_network(spark.range(120_000).selectExpr("id as doc_id", f"{text} as text")) is not None
+
+
+def test_short_keys_and_keys_without_a_digit_are_found(spark):
+    """Keys under a name the rules do not know, made up for this test, between harmless words of the same lengths."""
+    r = random.Random(4)
+    key = lambda letters, n: "".join(r.choices(letters, k=n))
+    keys = [key(string.ascii_letters + string.digits, r.randrange(12, 16)) for _ in range(100)] + [key(string.ascii_letters, r.randrange(16, 28)) for _ in range(100)]
+    words = ["international", "configuration", "understanding", "Notwithstanding", "responsibilities", "well-established"]
+    texts = [f"the {r.choice(words)} of phrase: {k} and {r.choice(words)} again" for k in keys]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    taught = [(i, f"the {r.choice(words)} number {i} password={key(string.ascii_letters + string.digits, 24)} and {r.choice(words)}") for i in range(300)]
+    network = fit_network(spark.createDataFrame(taught, "doc_id long, text string"))
+    found = [(r["text"][s["start"] : s["end"]], r["doc_id"]) for r in scan_secrets(docs, network).collect() for s in r["_secrets"]]
+    assert sum(k == keys[i] for k, i in found) >= 190
+    assert sum(k != keys[i] for k, i in found) <= 4

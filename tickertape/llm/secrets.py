@@ -1,21 +1,23 @@
 """Credentials in text: fixed rules, and a character network for what they miss.
 
 Three rules find assigned passwords and tokens, access key ids and long
-hexadecimal strings.  Every other long string with a digit is a candidate: a
-small convolutional network reads its characters and those around it.  The
+hexadecimal strings.  Every other string of 12 or more characters is a
+candidate: a small convolutional network reads its characters and those around it.  The
 network is trained on a bounded number of the rules' findings in all documents
-against other long strings; its output is calibrated on held-out findings, and
-the threshold is the highest one that keeps the wanted recall there.
+against other long strings, and on keys drawn at random, short ones and ones
+without a digit too; its output is calibrated on held-out findings, and the threshold is the highest one that keeps the wanted recall there.
 """
 
 from __future__ import annotations
 
 import heapq
+import random
 import re
-import zlib
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +36,22 @@ ASSIGN_HINTS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # Runs are taken whole, so asking for 16 characters equals dropping shorter runs.
 HEX = re.compile(r"[0-9a-f]{16,}")
-LONG = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-DIGIT = re.compile(r"[0-9]")
+LEAST_LENGTH = 12
+LONG = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % LEAST_LENGTH)
+NAME = re.compile(r"password|passwd|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 
 SAMPLE_FINDINGS = 4_000
 # Bytes of the hash that chooses examples.
 HASHED = 8
+# Characters of a longer string, its last ones, that serve for training.
+TRAINED = 400
 LEAST_EXAMPLES = 20
+# Few findings are shown again, with other names and keys, up to this number.
+LESSONS = 2_000
 RECALL = 0.99
 BEFORE, INSIDE, AFTER = 24, 40, 8
+# Codes of one character; those around a candidate have codes of their own.
+CODES = 97
 WIDTH, EMBEDDED, FILTERS = 5, 8, 16
 REMOVED = "[secret removed]"
 
@@ -54,42 +63,63 @@ def rule_spans(text: str) -> list[Span]:
     spans = []
     lower = text.lower()
     if any(hint in lower for hint in ASSIGN_HINTS):
-        spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
+        spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= LEAST_LENGTH]
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     return sorted(spans)
 
 
-def candidates(text: str, spans: list[Span], digits: bool = True) -> list[tuple[int, int]]:
-    """Long strings outside all ``spans``; with ``digits``, only those that hold one."""
-    found, at = [], 0
-    ends = np.maximum.accumulate([e for _, _, e in spans]) if spans else []
-    starts = [s for s, _, _ in spans]
-    for m in LONG.finditer(text):
-        if digits and not DIGIT.search(text, m.start(), m.end()):
-            continue
-        while at < len(spans) and starts[at] < m.end():
-            at += 1
-        if not at or ends[at - 1] <= m.start():
-            found.append((m.start(), m.end()))
-    return found
+def candidates(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """Every string of ``LEAST_LENGTH`` or more characters between ``spans``, which are in order."""
+    at = 0
+    for start, _, end in [*spans, (len(text), 0, len(text))]:
+        if start > at:
+            yield from (m.span() for m in LONG.finditer(text, at, start))
+        at = max(at, end)
 
 
-def encode(text: str, start: int, end: int) -> np.ndarray:
-    """Character codes of a candidate and its surroundings: 0 outside the text, 1 for non-ASCII."""
+def windows(text: str, start: int, end: int) -> list[str]:
+    """What the network reads of a candidate: its characters and those around it."""
     left = text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0")
     inside = text[start : min(end, start + INSIDE)].ljust(INSIDE, "\0")
-    right = text[end : end + AFTER].ljust(AFTER, "\0")
-    codes = np.frombuffer((left + inside + right).encode("ascii", "replace"), dtype=np.uint8)
-    return np.where((codes >= 32) & (codes < 127), codes - 30, codes > 0)
+    return [left + inside + text[end : end + AFTER].ljust(AFTER, "\0")]
+
 
+def encode(frames: list[str]) -> np.ndarray:
+    """Character codes of windows, one row each: 0 outside the text, 1 for controls and non-ASCII."""
+    codes = np.frombuffer("".join(frames).encode("ascii", "replace"), dtype=np.uint8).reshape(len(frames), -1).astype(np.int64)
+    codes = np.where((codes >= 32) & (codes < 127), codes - 30, codes > 0)
+    codes[:, :BEFORE] += CODES
+    codes[:, BEFORE + INSIDE :] += CODES
+    return codes
 
-def renamed(text: str, start: int, codes: np.ndarray) -> np.ndarray:
-    """``codes`` of an assigned secret with its name overwritten by letters, the same ones on every run."""
-    length = len(ASSIGN.match(text, start)[1])
-    letters = np.random.default_rng(zlib.crc32(codes.astype(np.uint8).tobytes())).integers(ord("a") - 30, ord("z") - 29, length)
-    return np.concatenate([codes[:BEFORE], letters, codes[BEFORE + length :]])
+
+def excerpt(text: str, start: int, end: int) -> str:
+    """A string between ``BEFORE`` and ``AFTER`` characters of its surroundings."""
+    start = max(start, end - TRAINED)
+    return text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0") + text[start:end] + text[end : end + AFTER].ljust(AFTER, "\0")
+
+
+def lessons(secrets: list[str], others: list[str]) -> list[tuple[int, int, list[str]]]:
+    """Group, label and windows of each training string, from excerpts of findings and of harmless strings.
+
+    The network judges only strings whose names the rules do not know, so names
+    are replaced.  In the place of each finding stand the finding itself, a
+    random key (short ones and ones without a digit among them) and a harmless
+    string: the three form a group, and only the value tells them apart.
+    """
+    draw = random.Random(0)
+    found = [(len(secrets) + i, 0, windows(x, BEFORE, len(x) - AFTER)) for i, x in enumerate(others)]
+    for i, x in list(enumerate(secrets)) * -(-LESSONS // len(secrets)):
+        name = draw.choice(others)[BEFORE:-AFTER][: draw.randrange(3, LEAST_LENGTH)]
+        before = NAME.sub(lambda _: name, x[:BEFORE])
+        letters = string.ascii_letters + draw.choice(["", string.digits])
+        key = "".join(draw.choices(letters, k=draw.randrange(LEAST_LENGTH, INSIDE)))
+        for label, value in ((1, x[BEFORE:-AFTER]), (1, key), (0, draw.choice(others)[BEFORE:-AFTER])):
+            text = before + value + x[-AFTER:]
+            found += [(i, label, windows(text, s, e)) for s, e in candidates(text, []) if s <= len(before) < e]
+    return found
 
 
 @dataclass
@@ -124,17 +154,24 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def train_network(codes: np.ndarray, labels: np.ndarray, epochs: int = 30, rate: float = 0.05) -> Network:
-    """Train by gradient steps on four fifths of the rows; calibrate and set the threshold on the rest."""
+def train_network(examples: list[tuple[int, int, list[str]]], epochs: int = 30, rate: float = 0.05) -> Network:
+    """Train by gradient steps on four fifths of the groups; calibrate and set the threshold on the rest.
+
+    ``examples`` are (group, label, windows).  A secret stands at the end of its
+    string, so its last window teaches; on held-out strings the highest output counts.
+    """
     random = np.random.default_rng(0)
-    order = random.permutation(len(labels))
-    held, train = order[: len(order) // 5], order[len(order) // 5 :]
+    groups = random.permutation(1 + max(g for g, _, _ in examples))
+    aside = set(groups[: len(groups) // 5].tolist())
+    held = [(y, w) for g, y, w in examples if g in aside]
+    taught = [(y, x) for g, y, w in examples if g not in aside for x in (w[-1:] if y else w)]
+    codes, labels = encode([x for _, x in taught]), np.array([y for y, _ in taught], dtype=float)
     net = Network(
-        random.normal(0, 0.3, (97, EMBEDDED)), random.normal(0, 0.2, (WIDTH * EMBEDDED, FILTERS)), np.zeros(FILTERS), random.normal(0, 0.2, FILTERS)
+        random.normal(0, 0.3, (2 * CODES, EMBEDDED)), random.normal(0, 0.2, (WIDTH * EMBEDDED, FILTERS)), np.zeros(FILTERS), random.normal(0, 0.2, FILTERS)
     )
     weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-6), 0.5 / max(1 - labels.mean(), 1e-6))
     for _ in range(epochs):
-        for part in np.array_split(random.permutation(train), max(1, len(train) // 64)):
+        for part in np.array_split(random.permutation(len(labels)), max(1, len(labels) // 64)):
             windows, best, pooled = net.layers(codes[part])
             wrong = (_sigmoid(pooled @ net.output + net.offset) - labels[part]) * weight[part] / len(part)
             back = wrong[:, None] * net.output * (pooled > 0)
@@ -146,12 +183,14 @@ def train_network(codes: np.ndarray, labels: np.ndarray, epochs: int = 30, rate:
             net.filters -= rate * 4 * np.einsum("nfd,nf->df", used, back)
             net.bias -= rate * 4 * back.sum(axis=0)
             np.subtract.at(net.embedding, at, rate * 4 * into)
-    logits, truth = net.logits(codes[held]), labels[held]
+    truth = np.array([y for y, _ in held], dtype=float)
+    first = np.cumsum([0] + [len(w) for _, w in held])[:-1]
+    logits = np.maximum.reduceat(net.logits(encode([x for _, w in held for x in w])), first)
     for _ in range(500):
         wrong = _sigmoid(net.scale * logits + net.shift) - truth
         net.scale -= 0.1 * float((wrong * logits).mean())
         net.shift -= 0.1 * float(wrong.mean())
-    sure = np.sort(net.probability(codes[held[truth == 1]]))
+    sure = np.sort(_sigmoid(net.scale * logits[truth == 1] + net.shift))
     if len(sure):
         net.threshold = max(0.5, float(sure[int((1 - RECALL) * len(sure))]))
     return net
@@ -164,23 +203,21 @@ def fit_network(docs: DataFrame, findings: int = SAMPLE_FINDINGS) -> Network | N
     At most ``findings`` distinct rule findings and as many other long strings,
     chosen by a hash, are used for training; each task sends no more than that.
     Purely numeric findings teach nothing about credentials and are left out.
-    Assigned secrets are also shown under a random name: the network judges only
-    strings whose names the rules do not know.
+    See :func:`lessons` for what is made of them.
     Returns None when either kind has fewer than ``LEAST_EXAMPLES``.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Codes behind their hash, so that the least ones are a sample which no order of rows changes.
+        # Excerpts behind their hash, so that the least ones are a sample which no order of rows changes.
         kept: list[set[bytes]] = [set(), set()]
         for part in chunks(batches):
-            for text in part["text"].to_pylist():
-                spans = rule_spans(text or "")
-                known = [(s, k, encode(text, s, e)) for s, k, e in spans if k < 2 or not text[s:e].isdigit()]
-                secret = [c for _, _, c in known] + [renamed(text, s, c) for s, k, c in known if k == 0]
-                other = [encode(text, s, e) for s, e in candidates(text or "", spans, digits=False)[:5]]
-                for label, rows in enumerate((other, secret)):
-                    codes = [c.astype(np.uint8).tobytes() for c in rows]
-                    kept[label].update(blake2b(c, digest_size=HASHED).digest() + c for c in codes)
+            for text in filter(None, part["text"].to_pylist()):
+                spans = rule_spans(text)
+                secret = {ASSIGN.match(text, s).span(2) if k == 0 else (s, e) for s, k, e in spans}
+                secret = [(s, e) for s, e in secret if not text[s:e].isdigit()]
+                for label, places in enumerate((islice(candidates(text, spans), 5), secret)):
+                    rows = [excerpt(text, s, e).encode() for s, e in places]
+                    kept[label].update(blake2b(x, digest_size=HASHED).digest() + x for x in rows)
             kept = [set(heapq.nsmallest(findings, x)) if len(x) > 2 * findings else x for x in kept]
         for label, rows in enumerate(kept):
             rows = heapq.nsmallest(findings, rows)
@@ -190,9 +227,7 @@ def fit_network(docs: DataFrame, findings: int = SAMPLE_FINDINGS) -> Network | N
     table = [found.where(f"label = {x}").select("example").distinct().orderBy("example").limit(findings).toArrow() for x in (1, 0)]
     if min(map(len, table)) < LEAST_EXAMPLES:
         return None
-    rows = [x[HASHED:] for part in table for x in part["example"].to_pylist()]
-    codes = np.frombuffer(b"".join(rows), dtype=np.uint8).reshape(len(rows), -1).astype(np.int64)
-    return train_network(codes, np.repeat([1.0, 0.0], [len(x) for x in table]))
+    return train_network(lessons(*[[x[HASHED:].decode() for x in part["example"].to_pylist()] for part in table]))
 
 
 def scan_secrets(docs: DataFrame, network: Network | None, redact: bool = False) -> DataFrame:
@@ -212,13 +247,13 @@ def scan_secrets(docs: DataFrame, network: Network | None, redact: bool = False)
             texts = part["text"].to_pylist()
             spans = [rule_spans(t or "") for t in texts]
             if network:
-                more = [(i, s, e) for i, t in enumerate(texts) if t for s, e in candidates(t, spans[i])]
-                for at in range(0, len(more), 2048):
-                    some = more[at : at + 2048]
-                    sure = network.probability(np.stack([encode(texts[i], s, e) for i, s, e in some]))
-                    for (i, s, e), p in zip(some, sure):
-                        if p >= network.threshold:
-                            spans[i].append((s, 3, e))
+                read = ((i, s, e, x) for i, t in enumerate(texts) if t for s, e in candidates(t, spans[i]) for x in windows(t, s, e))
+                more = set()
+                for some in batched(read, 2048):
+                    sure = network.probability(encode([x for _, _, _, x in some]))
+                    more.update((i, s, e) for (i, s, e, _), p in zip(some, sure) if p >= network.threshold)
+                for i, s, e in more:
+                    spans[i].append((s, 3, e))
             spans = [sorted(x) for x in spans]
             if redact:
                 texts = [_redacted(t, x) if x else t for t, x in zip(texts, spans)]

@@ -76,3 +76,15 @@ def test_short_keys_and_keys_without_a_digit_are_found(spark):
     found = [(r["text"][s["start"] : s["end"]], r["doc_id"]) for r in scan_secrets(docs, network).collect() for s in r["_secrets"]]
     assert sum(k == keys[i] for k, i in found) >= 190
     assert sum(k != keys[i] for k, i in found) <= 4
+
+
+def test_secrets_behind_long_names_are_found(spark):
+    """Keys behind a name of over 40 characters in the same string, made up for this test."""
+    r = random.Random(6)
+    key = lambda: "".join(r.choices(string.ascii_letters + string.digits, k=24))
+    name = "SPRING_DATASOURCE_HIKARI_DATA_SOURCE_PROPERTIES_PHRASE="
+    rows = [(i, f"word {name}{key() if i % 2 else f'section-{i}-of-the-manual'} word") for i in range(200)]
+    known = [(i, f"word password={key()} word") for i in range(200, 400)]
+    network = fit_network(spark.createDataFrame(rows[::2] + known, "doc_id long, text string"))
+    found = {x["doc_id"]: x["_secrets"] for x in scan_secrets(spark.createDataFrame(rows, "doc_id long, text string"), network).collect()}
+    assert sum(bool(found[i]) for i in range(1, 200, 2)) - sum(bool(found[i]) for i in range(0, 200, 2)) >= 90

@@ -2,7 +2,8 @@
 
 Three rules find assigned passwords and tokens, access key ids and long
 hexadecimal strings.  Every other string of 12 or more characters is a
-candidate: a small convolutional network reads its characters and those around it.  The
+candidate: a small convolutional network reads its characters and those around
+it, in overlapping windows of which the highest output counts.  The
 network is trained on a bounded number of the rules' findings in all documents
 against other long strings, and on keys drawn at random, short ones and ones
 without a digit too; its output is calibrated on held-out findings, and the threshold is the highest one that keeps the wanted recall there.
@@ -79,11 +80,16 @@ def candidates(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
         at = max(at, end)
 
 
-def windows(text: str, start: int, end: int) -> list[str]:
-    """What the network reads of a candidate: its characters and those around it."""
-    left = text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0")
-    inside = text[start : min(end, start + INSIDE)].ljust(INSIDE, "\0")
-    return [left + inside + text[end : end + AFTER].ljust(AFTER, "\0")]
+def windows(text: str, start: int, end: int) -> Iterator[str]:
+    """What the network reads of a candidate: stretches of ``INSIDE`` characters and those around them.
+
+    Each overlaps the one before by half or more; the last one ends with the candidate.
+    """
+    last = max(start, end - INSIDE)
+    for at in [*range(start, last, INSIDE // 2), last]:
+        to = min(end, at + INSIDE)
+        left, right = text[max(0, at - BEFORE) : at], text[to : to + AFTER]
+        yield left.rjust(BEFORE, "\0") + text[at:to].ljust(INSIDE, "\0") + right.ljust(AFTER, "\0")
 
 
 def encode(frames: list[str]) -> np.ndarray:
@@ -110,15 +116,17 @@ def lessons(secrets: list[str], others: list[str]) -> list[tuple[int, int, list[
     string: the three form a group, and only the value tells them apart.
     """
     draw = random.Random(0)
-    found = [(len(secrets) + i, 0, windows(x, BEFORE, len(x) - AFTER)) for i, x in enumerate(others)]
+    # Capitals alone make no secret.
+    harmless = lambda: draw.choice((str, str.upper))(draw.choice(others)[BEFORE:-AFTER])
+    found = [(len(secrets) + i, 0, list(windows(x, BEFORE, len(x) - AFTER))) for i, x in enumerate(others)]
     for i, x in list(enumerate(secrets)) * -(-LESSONS // len(secrets)):
-        name = draw.choice(others)[BEFORE:-AFTER][: draw.randrange(3, LEAST_LENGTH)]
+        name = "_".join(harmless()[: draw.randrange(3, INSIDE + BEFORE)] for _ in range(draw.choice((1, 1, 2, 6))))
         before = NAME.sub(lambda _: name, x[:BEFORE])
         letters = string.ascii_letters + draw.choice(["", string.digits])
         key = "".join(draw.choices(letters, k=draw.randrange(LEAST_LENGTH, INSIDE)))
-        for label, value in ((1, x[BEFORE:-AFTER]), (1, key), (0, draw.choice(others)[BEFORE:-AFTER])):
+        for label, value in ((1, x[BEFORE:-AFTER]), (1, key), (0, harmless())):
             text = before + value + x[-AFTER:]
-            found += [(i, label, windows(text, s, e)) for s, e in candidates(text, []) if s <= len(before) < e]
+            found += [(i, label, list(windows(text, s, e))) for s, e in candidates(text, []) if s <= len(before) < e]
     return found
 
 

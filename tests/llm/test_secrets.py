@@ -88,3 +88,9 @@ def test_secrets_behind_long_names_are_found(spark):
     network = fit_network(spark.createDataFrame(rows[::2] + known, "doc_id long, text string"))
     found = {x["doc_id"]: x["_secrets"] for x in scan_secrets(spark.createDataFrame(rows, "doc_id long, text string"), network).collect()}
     assert sum(bool(found[i]) for i in range(1, 200, 2)) - sum(bool(found[i]) for i in range(0, 200, 2)) >= 90
+
+
+def test_harmless_strings_count_wherever_they_stand(spark):
+    """Three long texts with credentials made up for this test hold enough harmless strings between them."""
+    texts = [" ".join(f"password={i:02x}{k:02x}0123456789abcdef section-{i}-of-the-manual-{k}" for k in range(10)) for i in range(3)]
+    assert fit_network(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) is not None

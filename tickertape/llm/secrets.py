@@ -18,7 +18,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
-from itertools import batched, islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -209,7 +209,7 @@ def fit_network(docs: DataFrame, findings: int = SAMPLE_FINDINGS) -> Network | N
 
     Every document is read, so rare credentials count in a table of any size.
     At most ``findings`` distinct rule findings and as many other long strings,
-    chosen by a hash, are used for training; each task sends no more than that.
+    chosen by a hash from whole texts, are used for training; each task sends no more than that.
     Purely numeric findings teach nothing about credentials and are left out.
     See :func:`lessons` for what is made of them.
     Returns None when either kind has fewer than ``LEAST_EXAMPLES``.
@@ -223,7 +223,7 @@ def fit_network(docs: DataFrame, findings: int = SAMPLE_FINDINGS) -> Network | N
                 spans = rule_spans(text)
                 secret = {ASSIGN.match(text, s).span(2) if k == 0 else (s, e) for s, k, e in spans}
                 secret = [(s, e) for s, e in secret if not text[s:e].isdigit()]
-                for label, places in enumerate((islice(candidates(text, spans), 5), secret)):
+                for label, places in enumerate((candidates(text, spans), secret)):
                     rows = [excerpt(text, s, e).encode() for s, e in places]
                     kept[label].update(blake2b(x, digest_size=HASHED).digest() + x for x in rows)
             kept = [set(heapq.nsmallest(findings, x)) if len(x) > 2 * findings else x for x in kept]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.llm import language, mixing, neighbors, packing, quality, repeats, secrets, similar_sets, toxicity
+from tickertape.llm import language, mixing, neighbors, packing, quality, repeats, resampling, secrets, similar_sets, toxicity
 from tickertape.sources.tables import read_table
 
 
@@ -76,3 +76,8 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
         F.sha2(secrets.joined_spans(by_rule), 256).alias("base_sha256"), secrets.joined_spans(F.col("_secrets")).alias("spans"),
     )
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents that looks most like the benchmark texts, drawn with chance."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.llm import language, mixing, neighbors, packing, quality, repeats, resampling, secrets, similar_sets, toxicity
+from tickertape.llm import collocations, language, mixing, neighbors, packing, quality, repeats, resampling, secrets, similar_sets, toxicity
 from tickertape.sources.tables import read_table
 
 
@@ -81,3 +81,8 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tenth of the documents that looks most like the benchmark texts, drawn with chance."""
     return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words most belong together."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))

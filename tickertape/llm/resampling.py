@@ -67,20 +67,15 @@ def feature_buckets(texts: pa.Array, longest: int, buckets: int) -> tuple[np.nda
     runs of letters, digits and non-ASCII characters, with A-Z in lower case.
     """
     found = find_words(texts, PUNCTUATION)
-    size = found.end - found.start
-    until = np.cumsum(size + 1) - 1
-    # The words again with one space after each, so that every run of words is one slice.
-    joined = np.full(int((size + 1).sum()), ord(" "), dtype=np.uint8)
-    letters = np.ones(len(joined), dtype=bool)
-    letters[until] = False
-    joined[letters] = lower_case(found.data[~PUNCTUATION[found.data]])
+    data, start, end = found.joined()
+    data = lower_case(data)
     counts = np.diff(found.first)
     text = np.repeat(np.arange(len(texts)), counts)
     texts_of, buckets_of = [], []
     for n in range(1, longest + 1):
         begins = np.flatnonzero(text[: len(text) - n + 1] == text[n - 1 :])
         texts_of.append(text[begins])
-        buckets_of.append(checksums(joined, until[begins] - size[begins], until[begins + n - 1]) % buckets)
+        buckets_of.append(checksums(data, start[begins], end[begins + n - 1]) % buckets)
     return np.concatenate(texts_of), np.concatenate(buckets_of), counts
 
 

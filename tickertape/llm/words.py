@@ -88,6 +88,22 @@ class Words:
         data = lower_case(self.data) if lower else self.data
         return ranges_hash(data.astype(np.uint64) + np.uint64(1), self.start, self.end)
 
+    def joined(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all words with one space after each, and where each word starts and ends there.
+
+        Every run of words is one slice of these bytes.
+        """
+        size = self.end - self.start
+        until = np.cumsum(size + 1) - 1
+        edges = np.zeros(len(self.data) + 1, dtype=np.int8)
+        edges[self.start] += 1
+        edges[self.end] -= 1
+        out = np.full(int((size + 1).sum()), ord(" "), dtype=np.uint8)
+        letters = np.ones(len(out), dtype=bool)
+        letters[until] = False
+        out[letters] = self.data[np.cumsum(edges[:-1], dtype=np.int8) > 0]
+        return out, until - size, until
+
 
 def find_words(texts: pa.Array, separators: np.ndarray = SPACES) -> Words:
     """The words of each text, between bytes marked in ``separators``; a null text has none."""

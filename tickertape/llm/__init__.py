@@ -13,4 +13,7 @@ tables ``documents``, ``embeddings``, ``pages`` and ``labels``.
 ``revisits``     not-modified web captures resolved to earlier responses
 ``mixing``       documents repeated or thinned to target source weights
 ``packing``      length buckets with least padding, and batches inside them
+``quality_network`` quality by a small convolutional network over the bytes of a text
+``resampling``   documents drawn by their likeness to a target distribution
+``collocations`` phrases whose words belong together
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.llm import collocations, language, mixing, neighbors, packing, quality, repeats, resampling, secrets, similar_sets, toxicity
+from tickertape.llm import collocations, language, mixing, neighbors, packing, quality, quality_network, repeats, resampling, secrets, similar_sets, toxicity
 from tickertape.sources.tables import read_table
 
 
@@ -86,3 +86,18 @@ def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words most belong together."""
     return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+# Of four parts of the documents, by a checksum of the id, this one is kept from training.
+HELD_OUT_PART = 2
+GOOD_FROM = 0.7
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by a network that never saw the labels of the held-out quarter."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == HELD_OUT_PART
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    network = quality_network.fit_network(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return quality_network.score_texts(docs, network).select(
+        "doc_id", held_out.alias("held_out"), F.col("_quality").alias("score"), (F.col("_quality") >= GOOD_FROM).cast("int").alias("predicted")
+    )

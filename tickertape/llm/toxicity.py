@@ -15,10 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from tickertape.llm.sampling import labelled_sample
 from tickertape.llm.words import PUNCTUATION, chunks, find_words, lower_case, ranges_hash
+from tickertape.operators.joins import materialize
 
 LABELLED_SAMPLE = 10_000
 FEATURES = 512
@@ -103,31 +105,34 @@ def fit_severity(docs: DataFrame, grades: DataFrame, sample: int = LABELLED_SAMP
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             text, hashes = _present(part["text"])
-            cuts = np.searchsorted(text, np.arange(len(part) + 1))
-            packed = [hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([part["grade"].cast(pa.int32()), pa.array(packed, pa.binary())], ["grade", "words"])
+            first = np.searchsorted(text, np.arange(len(part) + 1)).astype(np.int32)
+            words = pa.ListArray.from_arrays(pa.array(first), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part["grade"].cast(pa.int32()), words], ["grade", "words"])
 
     # Copies of one text say no more than the text itself.
-    table = rows.mapInArrow(features, "grade int, words binary").distinct().toArrow()
-    grade = table["grade"].to_numpy().astype(np.int64)
-    if len(np.unique(grade)) < 2:
+    bags = materialize(rows.mapInArrow(features, "grade int, words array<long>").distinct())
+    texts, toxic, grades_seen = bags.agg(F.count(F.lit(1)), F.count_if(F.col("grade") > 0), F.count_distinct("grade")).first()
+    if grades_seen < 2:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(1, np.inf))
-    bags = [np.frombuffer(x, dtype=np.uint64) for x in table["words"].to_pylist()]
-    text = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-    vocabulary, at = np.unique(np.concatenate(bags), return_inverse=True)
-    toxic = grade > 0
-    seen = np.bincount(at, minlength=len(vocabulary))
-    in_toxic = np.bincount(at, toxic[text], len(vocabulary))
-    evidence = sum(2 * n * np.log(np.maximum(n, 1) / (seen * p)) for n, p in ((in_toxic, toxic.mean()), (seen - in_toxic, 1 - toxic.mean())))
-    chosen = np.argsort(-evidence, kind="stable")[:FEATURES]
-    chosen = np.sort(chosen[evidence[chosen] >= LEAST_EVIDENCE])
-    place = np.full(len(vocabulary), -1)
-    place[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(grade), len(chosen)))
-    known = place[at] >= 0
-    x[text[known], place[at[known]]] = 1
-    weights, thresholds = fit_ordinal(x, grade)
-    return SeverityModel(vocabulary[chosen], weights, thresholds)
+    # Only the features with most evidence reach the driver.
+    counts = bags.select(F.explode("words").alias("word"), (F.col("grade") > 0).alias("toxic")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("seen"), F.count_if("toxic").alias("in_toxic")
+    )
+    evidence = sum(
+        2 * n * F.log(F.greatest(n, F.lit(1)) / (F.col("seen") * F.lit(max(share, 1 / texts))))
+        for n, share in ((F.col("in_toxic"), toxic / texts), (F.col("seen") - F.col("in_toxic"), 1 - toxic / texts))
+    )
+    best = counts.select("word", evidence.alias("evidence")).where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.col("evidence").desc(), "word").limit(FEATURES)
+    chosen = [row["word"] for row in best.collect()]
+    vocabulary = np.sort(np.array(chosen, dtype=np.int64).view(np.uint64))
+    # The order makes reruns agree.
+    known = F.array_sort(F.array_intersect("words", F.array(*map(F.lit, chosen)).cast("array<long>")))
+    table = bags.select("grade", known.alias("words")).orderBy("grade", "words").toArrow()
+    found = [np.array(words, dtype=np.int64).view(np.uint64) for words in table["words"].to_pylist()]
+    x = np.zeros((len(found), len(vocabulary)))
+    x[np.repeat(np.arange(len(found)), [len(words) for words in found]), np.searchsorted(vocabulary, np.concatenate(found))] = 1
+    weights, thresholds = fit_ordinal(x, table["grade"].to_numpy().astype(np.int64))
+    return SeverityModel(vocabulary, weights, thresholds)
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, reject_above: float = REJECT_ABOVE) -> DataFrame:

@@ -79,6 +79,6 @@ def test_runs_spread_over_tasks_and_partitions(spark, monkeypatch):
     monkeypatch.setattr(module, "MERGED", 3)
     texts = [(f"alpha beta u{i} v{i} w{i}", "en") for i in range(40)]
     docs = spark.createDataFrame(texts, "text string, lang string").repartition(20)
-    found = {x["run"] for x in frequent_runs(docs, 7, 2, 10).collect()}
-    assert found == {x["run"] for x in frequent_runs(docs.coalesce(1), 7, 2, 10).collect()}
+    found = {x["run"] for x in frequent_runs(docs, 7, range(1, 3)).collect()}
+    assert found == {x["run"] for x in frequent_runs(docs.coalesce(1), 7, range(1, 3)).collect()}
     assert len(found) == 3

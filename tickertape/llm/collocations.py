@@ -2,15 +2,16 @@
 
 A phrase is frequent from ``least`` occurrences on.  Counting every run of words
 by its text would shuffle nearly the whole corpus, so the frequent ones are found
-first, by hashes.  Each task counts the runs of its texts.  Counts below ``least``
-are merged by hash partition in a Misra-Gries summary: when it holds more
-counters than its capacity, all of them fall by the largest one too many, and those
-at zero leave.  All falls together stay below the partition's mass divided by
-the capacity, and the capacity exceeds mass divided by ``least``, so no frequent run
-can leave.  A second reading of the texts counts the survivors exactly, by text.
+first, by hashes: words and pairs, then runs whose shorter parts are all frequent.
+Each task counts the runs of its texts, and its counts are merged by hash partition
+in a Misra-Gries summary: when it holds more counters than its capacity, all of
+them fall by the largest one too many, and those at zero leave.  All falls
+together stay below the partition's mass divided by the capacity, and the capacity
+exceeds mass divided by ``least``, so no frequent run can leave.  A last reading of
+the texts counts the survivors exactly, by text.
 
 What tasks send are the hashes of distinct runs, in four bytes each and sorted, with
-counts.  The survivors reach the second reading as a bit table of fixed size.
+counts.  The survivors reach later readings as a bit table of fixed size.
 Runs that share a hash or a bit only cause more runs to be counted there.
 """
 
@@ -81,30 +82,49 @@ class Summary:
         return self.keys[self.counts + self.error >= least]
 
 
-def _runs(part: pa.RecordBatch, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each number of words: the hash, text and bytes ``data[start:end]`` of every run of words within a piece."""
-    found = find_words(part["text"], SEPARATORS)
-    data, start, end = found.joined()
-    data = lower_case(data)
-    values = data.astype(np.uint64) + np.uint64(1)
-    text = np.repeat(np.arange(len(part)), np.diff(found.first))
-    piece = np.concatenate([[0], np.cumsum(STOPS[found.data])])[found.start]
-    run = np.cumsum((np.diff(text, prepend=0) != 0) | (np.diff(piece, prepend=0) != 0))
-    language = part["lang"].fill_null(UNKNOWN).dictionary_encode()
-    seeds = [int.from_bytes(blake2b(x.encode(), digest_size=8).digest(), "little") for x in language.dictionary.to_pylist()]
-    seed = np.array(seeds, dtype=np.uint64)[language.indices.to_numpy()][text]
-    for n in range(1, longest + 1):
-        at = np.flatnonzero(run[: len(run) - n + 1] == run[n - 1 :])
-        begins, until = start[at], end[at + n - 1]
-        yield mix(ranges_hash(values, begins, until) ^ seed[at]).view(np.int64), text[at], data, begins, until
-
-
 def _place(hashes: np.ndarray, parts: int) -> np.ndarray:
     """The hash partition of each run (remainder by ``parts``) and its 32-bit key there (quotient), in one number."""
     low, high = hashes & np.int64(0xFFFFFFFF), (hashes >> 32) & np.int64(0xFFFFFFFF)
     return high * parts + low % parts
 
 
+def _marked(marks: np.ndarray, places: np.ndarray) -> np.ndarray:
+    bit = places & (MARKS - 1)
+    return (marks[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
+class Runs:
+    """The words of some texts, and the runs of words within a piece."""
+
+    def __init__(self, part: pa.RecordBatch) -> None:
+        found = find_words(part["text"], SEPARATORS)
+        data, self.start, self.end = found.joined()
+        self.data = lower_case(data)
+        self.values = self.data.astype(np.uint64) + np.uint64(1)
+        self.words = np.diff(found.first)
+        self.text = np.repeat(np.arange(len(part)), self.words)
+        piece = np.concatenate([[0], np.cumsum(STOPS[found.data])])[found.start]
+        # Words of one piece have consecutive places, words of two pieces never do.
+        self.at = np.arange(len(piece)) + np.cumsum((np.diff(self.text, prepend=0) != 0) | (np.diff(piece, prepend=0) != 0))
+        language = part["lang"].cast(pa.string()).fill_null(UNKNOWN).dictionary_encode()
+        seeds = [int.from_bytes(blake2b(x.encode(), digest_size=8).digest(), "little") for x in language.dictionary.to_pylist()]
+        self.seed = np.array(seeds, dtype=np.uint64)[language.indices.to_numpy()][self.text]
+
+    def hashes(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of every run of ``n`` words with its language, and its first word."""
+        first = np.flatnonzero(self.at[n - 1 :] - self.at[: len(self.at) - n + 1] == n - 1)
+        return mix(ranges_hash(self.values, self.start[first], self.end[first + n - 1]) ^ self.seed[first]).view(np.int64), first
+
+    def likely(self, n: int, marks: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`hashes`, but only runs whose two longest parts are marked as frequent."""
+        shorter, at = self.hashes(n - 1)
+        marked = np.zeros(len(self.at) + 1, dtype=bool)
+        marked[at] = _marked(marks, _place(shorter, parts))
+        hashes, first = self.hashes(n)
+        both = marked[first] & marked[first + 1]
+        return hashes[both], first[both]
+
+
 def _pack(keys: np.ndarray) -> bytes:
     """Sorted 32-bit keys, all first bytes first, so that they compress."""
     return keys.astype(">u4").view(np.uint8).reshape(-1, 4).T.tobytes()
@@ -114,7 +134,7 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, dtype=np.uint8).reshape(4, -1).T.copy().view(">u4")[:, 0].astype(np.int64)
 
 
-def _count_runs(longest: int, least: int, parts: int):
+def _count_runs(lengths: range, least: int, parts: int, marks: np.ndarray | None):
     """Arrow function: for each hash partition the keys of its runs with their counts, and the sum of these counts.
 
     A run seen more than ``least`` times in one task counts as seen ``least`` times.
@@ -137,7 +157,9 @@ def _count_runs(longest: int, least: int, parts: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for part in chunks(batches):
-            found = np.concatenate([_place(hashes, parts) for hashes, *_ in _runs(part, longest)])
+            runs = Runs(part)
+            found = [runs.hashes(n)[0] if marks is None else runs.likely(n, marks, parts)[0] for n in lengths]
+            found = _place(np.concatenate(found), parts)
             held.append(summed(found, np.ones(len(found), dtype=np.int64)))
             size += len(held[-1][0])
             if size > HELD_RUNS:
@@ -182,12 +204,12 @@ def _merge_summaries(least: int, parts: int):
     return merge
 
 
-def frequent_runs(docs: DataFrame, parts: int, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
-    """Places ``run`` of every run of words seen ``least`` times in one language, and of few others.
+def frequent_runs(docs: DataFrame, parts: int, lengths: range, least: int = LEAST, marks: np.ndarray | None = None) -> DataFrame:
+    """Places ``run`` of every run of ``lengths`` words seen ``least`` times in one language, and of few others.
 
-    Runs are spread over ``parts`` hash partitions.
+    Runs are spread over ``parts`` hash partitions.  ``marks`` are those of frequent shorter runs; without them all runs are counted.
     """
-    counted = docs.select("text", "lang").mapInArrow(_count_runs(longest, least, parts), "part int, mass long, runs binary, counts binary")
+    counted = docs.select("text", "lang").mapInArrow(_count_runs(lengths, least, parts, marks), "part int, mass long, runs binary, counts binary")
     return counted.repartition("part").sortWithinPartitions("part", F.col("mass").asc_nulls_last()).mapInArrow(_merge_summaries(least, parts), "run long")
 
 
@@ -211,22 +233,25 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
     """
     # As many hash partitions as keep one well below a shuffle partition.
     parts = min(8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_PARTS)
-    marks = _marks(frequent_runs(docs, parts, longest, least))
+    marks = _marks(frequent_runs(docs, parts, range(1, min(longest, 2) + 1), least))
+    for words in range(3, longest + 1):
+        marks |= _marks(frequent_runs(docs, parts, range(words, words + 1), least, marks))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["lang", "phrase", "words", "n"]
         for part in chunks(batches):
             language = part["lang"].cast(pa.string()).fill_null(UNKNOWN)
-            for words, (hashes, text, data, start, end) in enumerate(_runs(part, longest), 1):
-                if words == 1:
-                    total = np.bincount(text, minlength=len(part))
-                    yield pa.RecordBatch.from_arrays([language, pa.nulls(len(part), pa.string()), pa.array(np.zeros(len(part), np.int32)), pa.array(total)], names)
-                place = _place(hashes, parts) & (MARKS - 1)
-                known = np.flatnonzero(marks[place >> 3] >> (place & 7).astype(np.uint8) & 1)
-                _, one, n = np.unique(hashes[known], return_index=True, return_counts=True)
-                one = known[one]
-                phrases = pa.array([data[a:b].tobytes() for a, b in zip(start[one].tolist(), end[one].tolist())], pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([language.take(pa.array(text[one])), phrases, pa.array(np.full(len(one), words, np.int32)), pa.array(n)], names)
+            runs = Runs(part)
+            yield pa.RecordBatch.from_arrays([language, pa.nulls(len(part), pa.string()), pa.array(np.zeros(len(part), np.int32)), pa.array(runs.words)], names)
+            for words in range(1, longest + 1):
+                hashes, first = runs.hashes(words) if words < 3 else runs.likely(words, marks, parts)
+                known = _marked(marks, _place(hashes, parts))
+                hashes, first = hashes[known], first[known]
+                _, one, n = np.unique(hashes, return_index=True, return_counts=True)
+                first = first[one]
+                begins, ends = runs.start[first].tolist(), runs.end[first + words - 1].tolist()
+                phrases = pa.array([runs.data[a:b].tobytes() for a, b in zip(begins, ends)], pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([language.take(pa.array(runs.text[first])), phrases, pa.array(np.full(len(first), words, np.int32)), pa.array(n)], names)
 
     found = docs.select("text", "lang").mapInArrow(count, "lang string, phrase string, words int, n long")
     return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= least))
@@ -264,7 +289,8 @@ def collocations(
     cuts = candidates.select("lang", "phrase", "a", cut).select("lang", "phrase", "a", "cut", "halves.*")
     for half, count in (("left", "l"), ("right", "r")):
         halves = phrases.select("lang", F.col("phrase").alias(half), F.col("n").alias(count))
-        cuts = skew_join(cuts, halves, ["lang", half], ["phrase"], dims_rows=rows)
+        # Written first, as the join reads its rows twice.
+        cuts = skew_join(materialize(cuts), halves, ["lang", half], ["phrase"], dims_rows=rows).drop(half)
     a, l, r = (F.col(c).cast(COUNT_TYPE) for c in "alr")
     scored = cuts.withColumn("numerator", a * a * F.lit(1_000_000)).withColumn("denominator", l * r).withColumn("score", F.expr("numerator div denominator"))
     weakest = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("at"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from tickertape import jobs
-from tickertape.jobs import ingest, metrics, portfolios, reports
+from tickertape.jobs import context, feed, ingest, metrics, portfolios, reports
 
 from conftest import assert_same_rows, data_dir, duckdb_rows
 
@@ -36,6 +36,10 @@ CASES = {
     "portfolio_daily_value": (jobs.portfolio_daily_value, portfolios.PORTFOLIO_DAILY_VALUE_SQL),
     "report_for_download_range": (jobs.report_for_download_range, reports.REPORT_FOR_DOWNLOAD_RANGE_SQL),
     "report_split_adjusted": (jobs.report_split_adjusted, reports.REPORT_SPLIT_ADJUSTED_SQL),
+    "feed_sessions": (jobs.feed_sessions, feed.FEED_SESSIONS_SQL),
+    "close_revisions": (jobs.close_revisions, feed.CLOSE_REVISIONS_SQL),
+    "closes_known_at_request": (jobs.closes_known_at_request, context.CLOSES_KNOWN_AT_REQUEST_SQL),
+    "actions_per_request": (jobs.actions_per_request, context.ACTIONS_PER_REQUEST_SQL),
     "worst_weekly_returns": (jobs.worst_weekly_returns, metrics.WORST_WEEKLY_RETURNS_SQL),
 }
 

@@ -5,6 +5,8 @@
 ``report_requests`` and ``corporate_actions``.
 """
 
+from tickertape.jobs.context import actions_per_request, closes_known_at_request
+from tickertape.jobs.feed import close_revisions, feed_sessions
 from tickertape.jobs.ingest import (
     build_price_table,
     company_names,
@@ -64,10 +66,14 @@ from tickertape.jobs.streams import (
 )
 
 __all__ = [
+    "actions_per_request",
     "build_price_table",
+    "close_revisions",
+    "closes_known_at_request",
     "company_names",
     "decode_daily_bars",
     "equal_weight_portfolio",
+    "feed_sessions",
     "filter_period",
     "latest_bars",
     "list_pair_correlations",

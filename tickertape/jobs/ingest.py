@@ -221,7 +221,7 @@ LEFT JOIN (SELECT DISTINCT old_symbol, new_symbol FROM ticker_renames) r
 
 _JSON_NUMBER = "('UBIGINT', 'BIGINT', 'DOUBLE')"
 
-_PAYLOADS_CTE = f"""
+PAYLOADS_CTE = f"""
 checked AS (
   SELECT symbol, CAST(landed_at AS TIMESTAMP) AS landed_at, body,
          CASE
@@ -246,14 +246,14 @@ bars AS (
 """
 
 VALIDATE_PAYLOADS_SQL = f"""
-WITH {_PAYLOADS_CTE}
+WITH {PAYLOADS_CTE}
 SELECT symbol, landed_at, reason FROM checked WHERE reason IS NOT NULL
 """
 
-DECODE_DAILY_BARS_SQL = f"WITH {_PAYLOADS_CTE} SELECT * FROM bars"
+DECODE_DAILY_BARS_SQL = f"WITH {PAYLOADS_CTE} SELECT * FROM bars"
 
 LATEST_BARS_SQL = f"""
-WITH {_PAYLOADS_CTE}
+WITH {PAYLOADS_CTE}
 SELECT symbol, trade_date, close_price, landed_at FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol, trade_date
                                ORDER BY landed_at DESC, close_price DESC) AS rn
@@ -266,7 +266,7 @@ WHERE rn = 1
 # that the report SQL can run on it in place of the cached prices.
 BUILD_PRICE_TABLE_CTE = f"""
 clean AS (
-  WITH {_PAYLOADS_CTE},
+  WITH {PAYLOADS_CTE},
   latest AS (
     SELECT symbol, trade_date, close_price FROM (
       SELECT *, row_number() OVER (PARTITION BY symbol, trade_date

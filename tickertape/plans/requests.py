@@ -58,6 +58,7 @@ def checked_requests(report_requests: DataFrame, company_lists: DataFrame) -> Da
     return requests.join(lists, "list_id", "left").select(
         REQUEST,
         "list_id",
+        "requested_at",
         reason.alias("reason"),
         range_start.alias("range_start"),
         range_end.alias("range_end"),

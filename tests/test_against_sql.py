@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from tickertape import jobs
-from tickertape.jobs import context, feed, ingest, metrics, portfolios, reports
+from tickertape.jobs import context, feed, ingest, metrics, portfolios, reports, streams
 
 from conftest import assert_same_rows, data_dir, duckdb_rows
 
@@ -40,6 +40,7 @@ CASES = {
     "close_revisions": (jobs.close_revisions, feed.CLOSE_REVISIONS_SQL),
     "closes_known_at_request": (jobs.closes_known_at_request, context.CLOSES_KNOWN_AT_REQUEST_SQL),
     "actions_per_request": (jobs.actions_per_request, context.ACTIONS_PER_REQUEST_SQL),
+    "stream_price_ranges": (jobs.stream_price_ranges, streams.STREAM_PRICE_RANGES_SQL),
     "worst_weekly_returns": (jobs.worst_weekly_returns, metrics.WORST_WEEKLY_RETURNS_SQL),
 }
 

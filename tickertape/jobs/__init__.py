@@ -60,7 +60,9 @@ from tickertape.jobs.reports import (
     validate_report_requests,
 )
 from tickertape.jobs.streams import (
+    stream_drawdown_alerts,
     stream_ingest_payloads,
+    stream_price_ranges,
     stream_report_requests,
     stream_weekly_closes,
 )
@@ -104,7 +106,9 @@ __all__ = [
     "rolling_drawdown",
     "split_adjusted_prices",
     "strategy_comparison",
+    "stream_drawdown_alerts",
     "stream_ingest_payloads",
+    "stream_price_ranges",
     "stream_report_requests",
     "stream_weekly_closes",
     "top_monthly_cagr",

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertape.jobs.feed import USABLE_BARS_CTE
 from tickertape.jobs.ingest import merged_prices
 from tickertape.operators.joins import materialize
 from tickertape.session import job_dir
 from tickertape.sources.tables import read_table
+from tickertape.streaming import alerts, price_ranges
 from tickertape.streaming import payloads as payload_streams
 from tickertape.streaming import requests as request_streams
 
@@ -79,3 +81,32 @@ def stream_report_requests(
         )
     )
     return request_streams.read_answers(spark, f"{output_dir}/requests")
+
+
+def stream_price_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Streams the landed payloads into the price range of every sliding week, with late bars counted."""
+    output_dir = output_dir or job_dir(spark, "stream_price_ranges", data_dir)
+    source = payload_streams.payload_stream(spark, data_dir, "bar_payloads.parquet")
+    _await(*price_ranges.start_price_ranges(source, f"{output_dir}/price_ranges", f"{output_dir}/_checkpoints"))
+    return price_ranges.read_price_ranges(spark, f"{output_dir}/price_ranges")
+
+
+def stream_drawdown_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Streams the landed payloads into one alert for each fall of a fifth below a ticker's peak."""
+    output_dir = output_dir or job_dir(spark, "stream_drawdown_alerts", data_dir)
+    source = payload_streams.payload_stream(spark, data_dir, "bar_payloads.parquet")
+    _await(alerts.start_drawdown_alerts(source, f"{output_dir}/alerts", f"{output_dir}/_checkpoints"))
+    return alerts.read_alerts(spark, f"{output_dir}/alerts")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+STREAM_PRICE_RANGES_SQL = f"""
+WITH {USABLE_BARS_CTE},
+placed AS (
+  SELECT *, trade_date - CAST(unnest(range(7)) AS INTEGER) AS window_start FROM usable),
+timed AS (SELECT *, landed_at < window_start + INTERVAL 10 DAYS AS in_time FROM placed)
+SELECT symbol, window_start, min(close_price) FILTER (in_time) AS low_close, max(close_price) FILTER (in_time) AS high_close,
+       count(*) FILTER (in_time) AS bars, count(*) FILTER (NOT in_time) AS late_bars
+FROM timed GROUP BY symbol, window_start
+"""

@@ -80,10 +80,15 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
+def is_close(a, b) -> bool:
+    """Whether two numbers differ in their tenth digit by one at most, as rounding can make them."""
+    return isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1.1e-9)
+
+
 def assert_same_rows(spark_df, sql_columns, sql_rows):
     assert spark_df.columns == sql_columns, (spark_df.columns, sql_columns)
     got = normalized(spark_rows(spark_df))
     want = normalized(sql_rows)
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
-        assert a == b, (a, b)
+        assert all(x == y or is_close(x, y) for x, y in zip(a, b)), (a, b)

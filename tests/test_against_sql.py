@@ -41,6 +41,8 @@ CASES = {
     "closes_known_at_request": (jobs.closes_known_at_request, context.CLOSES_KNOWN_AT_REQUEST_SQL),
     "actions_per_request": (jobs.actions_per_request, context.ACTIONS_PER_REQUEST_SQL),
     "stream_price_ranges": (jobs.stream_price_ranges, streams.STREAM_PRICE_RANGES_SQL),
+    "rolling_volatility": (jobs.rolling_volatility, metrics.ROLLING_VOLATILITY_SQL),
+    "gains_by_list_and_year": (jobs.gains_by_list_and_year, metrics.GAINS_BY_LIST_AND_YEAR_SQL),
     "worst_weekly_returns": (jobs.worst_weekly_returns, metrics.WORST_WEEKLY_RETURNS_SQL),
 }
 

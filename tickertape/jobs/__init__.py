@@ -21,12 +21,15 @@ from tickertape.jobs.ingest import (
 )
 from tickertape.jobs.metrics import (
     filter_period,
+    gains_by_list_and_year,
     list_pair_correlations,
     monthly_cagr,
     period_endpoints,
     relative_gain,
     relative_gain_by_year,
+    return_quantiles,
     rolling_drawdown,
+    rolling_volatility,
     split_adjusted_prices,
     top_monthly_cagr,
     top_relative_gains,
@@ -77,6 +80,7 @@ __all__ = [
     "equal_weight_portfolio",
     "feed_sessions",
     "filter_period",
+    "gains_by_list_and_year",
     "latest_bars",
     "list_pair_correlations",
     "load_company_list",
@@ -103,7 +107,9 @@ __all__ = [
     "report_per_list_strategies",
     "report_per_request",
     "report_split_adjusted",
+    "return_quantiles",
     "rolling_drawdown",
+    "rolling_volatility",
     "split_adjusted_prices",
     "strategy_comparison",
     "stream_drawdown_alerts",

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertape.jobs.ingest import CLEAN_PRICES_CTE, COMPANY_NAMES_CTE
+from tickertape.jobs.ingest import CLEAN_PRICES_CTE, COMPANY_NAMES_CTE, LOAD_COMPANY_LIST_SQL
 from tickertape.operators import corporate_actions, diversification, ranking, returns, series
+from tickertape.operators.joins import materialize
 from tickertape.operators.returns import CAGR_END, CAGR_MONTHS, CAGR_START
-from tickertape.sources.company_lists import company_names, list_members
+from tickertape.plans import comparisons
+from tickertape.sources.company_lists import company_names, list_entries, list_members
 from tickertape.sources.prices import clean_prices
 from tickertape.sources.tables import read_table
 
@@ -77,6 +79,23 @@ def list_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return diversification.list_pair_correlations(members, returns.weekly_return_rows(adjusted))
 
 
+def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average split-adjusted close and volatility over the 30 days up to each price."""
+    return series.rolling_volatility(corporate_actions.with_adjusted_closes(_prices(spark, data_dir), read_table(spark, data_dir, "corporate_actions")))
+
+
+def gains_by_list_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average and best yearly gain per list and year, per list, per year and overall."""
+    entries = list_entries(read_table(spark, data_dir, "company_lists"))
+    return comparisons.gains_by_list_and_year(entries, relative_gain_by_year(spark, data_dir))
+
+
+def return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How rough a week can get for each ticker, each list and the whole market."""
+    entries = list_entries(read_table(spark, data_dir, "company_lists"))
+    return comparisons.return_quantiles(entries, materialize(comparisons.return_summaries(weekly_returns(spark, data_dir))))
+
+
 def weekly_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last close of every ticker in each Monday-to-Sunday week it traded."""
     return series.weekly_closes(_prices(spark, data_dir))
@@ -280,3 +299,27 @@ FROM pairs JOIN weekly_returns a ON a.requested_symbol = symbol_a
 JOIN weekly_returns b ON b.requested_symbol = symbol_b AND b.week_start = a.week_start
 GROUP BY symbol_a, symbol_b, lists
 """
+
+ROLLING_VOLATILITY_SQL = f"""
+WITH {ADJUSTED_PRICES_CTE},
+returns AS (
+  SELECT *, close_price / lag(close_price) OVER (PARTITION BY requested_symbol ORDER BY trade_date) - 1 AS daily_return
+  FROM clean)
+SELECT p.requested_symbol, p.trade_date, count(*) AS days, avg(r.close_price) AS average_close,
+       stddev_samp(r.daily_return) AS volatility
+FROM clean p JOIN returns r ON r.requested_symbol = p.requested_symbol
+     AND r.trade_date BETWEEN p.trade_date - 29 AND p.trade_date
+GROUP BY p.requested_symbol, p.trade_date
+"""
+
+GAINS_BY_LIST_AND_YEAR_SQL = f"""
+WITH held AS (
+  SELECT l.list_id, l.requested_symbol, g.trade_year, g.relative_gain
+  FROM ({LOAD_COMPANY_LIST_SQL}) l JOIN ({RELATIVE_GAIN_BY_YEAR_SQL}) g USING (requested_symbol)),
+best AS (
+  SELECT *, row_number() OVER (ORDER BY relative_gain DESC, encode(requested_symbol)) AS place FROM held)
+SELECT CASE grouping(list_id, trade_year) WHEN 0 THEN 'list_year' WHEN 1 THEN 'list' WHEN 2 THEN 'year' ELSE 'all' END AS level,
+       list_id, trade_year, count(*) AS entries, count(DISTINCT requested_symbol) AS tickers,
+       avg(relative_gain) AS average_gain, max(relative_gain) AS best_gain, arg_min(requested_symbol, place) AS best_symbol
+FROM best GROUP BY CUBE (list_id, trade_year)
+"""

@@ -6,7 +6,8 @@ candidate: a small convolutional network reads its characters and those around
 it, in overlapping windows of which the highest output counts.  The
 network is trained on a bounded number of the rules' findings in all documents
 against other long strings, and on keys drawn at random, short ones and ones
-without a digit too; its output is calibrated on held-out findings, and the threshold is the highest one that keeps the wanted recall there.
+without a digit too; its output is calibrated on held-out ones, and the threshold is the
+highest one that keeps the wanted recall there for findings, long keys and short keys alike.
 """
 
 from __future__ import annotations
@@ -46,10 +47,15 @@ SAMPLE_FINDINGS = 4_000
 HASHED = 8
 # Characters of a longer string, its last ones, that serve for training.
 TRAINED = 400
-LEAST_EXAMPLES = 20
+# Keys up to this length are short: half of those drawn at random.
+SHORT = 15
+# Kinds of training strings; all but the first are secrets.
+HARMLESS, FINDING, LONG_KEY, SHORT_KEY = range(4)
+# Where a table has no finding, keys are taught in this place.
+PLACE = "password = {}"
 # Few findings are shown again, with other names and keys, up to this number.
 LESSONS = 2_000
-RECALL = 0.99
+RECALL = 0.97
 BEFORE, INSIDE, AFTER = 24, 40, 8
 # Codes of one character; those around a candidate have codes of their own.
 CODES = 97
@@ -108,25 +114,31 @@ def excerpt(text: str, start: int, end: int) -> str:
 
 
 def lessons(secrets: list[str], others: list[str]) -> list[tuple[int, int, list[str]]]:
-    """Group, label and windows of each training string, from excerpts of findings and of harmless strings.
+    """Group, kind and windows of each training string, from excerpts of findings and of harmless strings.
 
     The network judges only strings whose names the rules do not know, so names
     are replaced.  In the place of each finding stand the finding itself, a
     random key (short ones and ones without a digit among them) and a harmless
-    string: the three form a group, and only the value tells them apart.
+    string, so that only the value tells them apart.  All uses of one finding form a
+    group, and so do each key and the harmless string beside it.
     """
     draw = random.Random(0)
+    if not secrets:
+        text = PLACE.format("".join(draw.choices(string.ascii_letters, k=INSIDE)))
+        secrets = [excerpt(text, len(text) - INSIDE, len(text))]
     # Capitals alone make no secret.
     harmless = lambda: draw.choice((str, str.upper))(draw.choice(others)[BEFORE:-AFTER])
-    found = [(len(secrets) + i, 0, list(windows(x, BEFORE, len(x) - AFTER))) for i, x in enumerate(others)]
-    for i, x in list(enumerate(secrets)) * -(-LESSONS // len(secrets)):
+    found = [(i, HARMLESS, list(windows(x, BEFORE, len(x) - AFTER))) for i, x in enumerate(others)]
+    for at, (i, x) in enumerate(list(enumerate(secrets)) * -(-LESSONS // len(secrets))):
         name = "_".join(harmless()[: draw.randrange(3, INSIDE + BEFORE)] for _ in range(draw.choice((1, 1, 2, 6))))
         before = NAME.sub(lambda _: name, x[:BEFORE])
         letters = string.ascii_letters + draw.choice(["", string.digits])
-        key = "".join(draw.choices(letters, k=draw.randrange(LEAST_LENGTH, INSIDE)))
-        for label, value in ((1, x[BEFORE:-AFTER]), (1, key), (0, harmless())):
+        kind, length = draw.choice([(SHORT_KEY, draw.randint(LEAST_LENGTH, SHORT)), (LONG_KEY, draw.randint(SHORT + 1, INSIDE))])
+        key = "".join(draw.choices(letters, k=length))
+        beside = len(others) + len(secrets) + at
+        for group, kind, value in ((len(others) + i, FINDING, x[BEFORE:-AFTER]), (beside, kind, key), (beside, HARMLESS, harmless())):
             text = before + value + x[-AFTER:]
-            found += [(i, label, list(windows(text, s, e))) for s, e in candidates(text, []) if s <= len(before) < e]
+            found += [(group, kind, list(windows(text, s, e))) for s, e in candidates(text, []) if s <= len(before) < e]
     return found
 
 
@@ -165,7 +177,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def train_network(examples: list[tuple[int, int, list[str]]], epochs: int = 30, rate: float = 0.05) -> Network:
     """Train by gradient steps on four fifths of the groups; calibrate and set the threshold on the rest.
 
-    ``examples`` are (group, label, windows).  A secret stands at the end of its
+    ``examples`` are (group, kind, windows).  A secret stands at the end of its
     string, so its last window teaches; on held-out strings the highest output counts.
     """
     random = np.random.default_rng(0)
@@ -173,7 +185,7 @@ def train_network(examples: list[tuple[int, int, list[str]]], epochs: int = 30,
     aside = set(groups[: len(groups) // 5].tolist())
     held = [(y, w) for g, y, w in examples if g in aside]
     taught = [(y, x) for g, y, w in examples if g not in aside for x in (w[-1:] if y else w)]
-    codes, labels = encode([x for _, x in taught]), np.array([y for y, _ in taught], dtype=float)
+    codes, labels = encode([x for _, x in taught]), np.array([y != HARMLESS for y, _ in taught], dtype=float)
     net = Network(
         random.normal(0, 0.3, (2 * CODES, EMBEDDED)), random.normal(0, 0.2, (WIDTH * EMBEDDED, FILTERS)), np.zeros(FILTERS), random.normal(0, 0.2, FILTERS)
     )
@@ -191,16 +203,16 @@ def train_network(examples: list[tuple[int, int, list[str]]], epochs: int = 30,
             net.filters -= rate * 4 * np.einsum("nfd,nf->df", used, back)
             net.bias -= rate * 4 * back.sum(axis=0)
             np.subtract.at(net.embedding, at, rate * 4 * into)
-    truth = np.array([y for y, _ in held], dtype=float)
+    kinds = np.array([y for y, _ in held])
+    truth = (kinds != HARMLESS).astype(float)
     first = np.cumsum([0] + [len(w) for _, w in held])[:-1]
     logits = np.maximum.reduceat(net.logits(encode([x for _, w in held for x in w])), first)
     for _ in range(500):
         wrong = _sigmoid(net.scale * logits + net.shift) - truth
         net.scale -= 0.1 * float((wrong * logits).mean())
         net.shift -= 0.1 * float(wrong.mean())
-    sure = np.sort(_sigmoid(net.scale * logits[truth == 1] + net.shift))
-    if len(sure):
-        net.threshold = max(0.5, float(sure[int((1 - RECALL) * len(sure))]))
+    sure = _sigmoid(net.scale * logits + net.shift)
+    net.threshold = min(float(np.quantile(sure[kinds == k], 1 - RECALL, method="lower")) for k in set(kinds.tolist()) - {HARMLESS})
     return net
 
 
@@ -211,8 +223,9 @@ def fit_network(docs: DataFrame, findings: int = SAMPLE_FINDINGS) -> Network | N
     At most ``findings`` distinct rule findings and as many other long strings,
     chosen by a hash from whole texts, are used for training; each task sends no more than that.
     Purely numeric findings teach nothing about credentials and are left out.
-    See :func:`lessons` for what is made of them.
-    Returns None when either kind has fewer than ``LEAST_EXAMPLES``.
+    See :func:`lessons` for what is made of them; without any finding random keys
+    alone are taught.  None if no text has another long string, as there is
+    nothing to judge then.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +246,7 @@ def fit_network(docs: DataFrame, findings: int = SAMPLE_FINDINGS) -> Network | N
 
     found = materialize(docs.select("text").mapInArrow(examples, "label int, example binary"))
     table = [found.where(f"label = {x}").select("example").distinct().orderBy("example").limit(findings).toArrow() for x in (1, 0)]
-    if min(map(len, table)) < LEAST_EXAMPLES:
+    if not len(table[1]):
         return None
     return train_network(lessons(*[[x[HASHED:].decode() for x in part["example"].to_pylist()] for part in table]))
 

@@ -34,7 +34,7 @@ from tickertape.sources.company_lists import (
     list_members,
     read_company_list_csv,
 )
-from tickertape.sources.csv_io import READ_OPTIONS, write_csv
+from tickertape.sources.csv_io import OWN_READ_OPTIONS, write_csv
 from tickertape.sources.prices import (
     clean_prices,
     read_price_csv,
@@ -51,7 +51,7 @@ def read_results(spark: SparkSession, path: str) -> DataFrame:
     the text schema is given instead of read from the header.
     """
     text = StructType([StructField(name, StringType()) for name in RESULT_COLUMNS])
-    raw = spark.read.options(**READ_OPTIONS, multiLine="true").schema(text).csv(path)
+    raw = spark.read.options(**OWN_READ_OPTIONS).schema(text).csv(path)
     return raw.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RESULT_SCHEMA.fields]
     )
@@ -101,15 +101,17 @@ def report_from_csv_files(
     output_dir: str,
     allocation: float = DEFAULT_ALLOCATION,
     strategy: str = MAXIMIZE_UTILIZATION,
+    multi_line_prices: bool = False,
 ) -> DataFrame:
     """The everyday run on two CSV files: a company list and cached prices.
 
     Both have a header; columns are bound by name and read as text.  Names may
-    hold line breaks.  Writes and returns results as
+    hold line breaks, and so may tickers with ``multi_line_prices``, which reads each
+    price file in one task.  Writes and returns results as
     :func:`report_from_cached_prices` does.
     """
     companies = read_company_list_csv(spark, list_path, multi_line=True)
-    prices = read_price_csv(spark, prices_path)
+    prices = read_price_csv(spark, prices_path, multi_line_prices)
     return _report_and_write(spark, prices, companies, f"{output_dir}/results", allocation, strategy)
 
 

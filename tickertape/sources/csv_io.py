@@ -2,7 +2,7 @@
 
 Writers produce a Spark output folder (one or more part files) with a header,
 CRLF line ends, quotes doubled inside quoted fields and null written as an
-empty field.  Readers take every column as text and bind by header name; a
+empty field.  Empty text is written as ``""``, which readers of these folders tell from null.  Readers take every column as text and bind by header name; a
 schema passed to the CSV reader would bind by position, so none is passed.
 """
 
@@ -15,7 +15,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "lineSep": "\r\n",
-    "emptyValue": "",
+    "emptyValue": '""',
     "nullValue": "",
     "encoding": "UTF-8",
     # Text is exact: Spark's writer would otherwise trim outer white space.
@@ -34,6 +34,10 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# For folders that :func:`write_csv` wrote.  In other files every empty field is null; here
+# only an unquoted one is, for which this character stands while the file is read.
+OWN_READ_OPTIONS = READ_OPTIONS | {"nullValue": "\0", "multiLine": "true"}
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with ``df`` as a CSV folder.

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tickertape.functions.dates import epoch_millis_to_date
 from tickertape.functions.numbers import is_usable_close
 
+ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 REASON_NOT_JSON = "not_json"
 REASON_BAD_BAR = "bad_bar"
 
@@ -34,8 +36,10 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
     ``bars`` is an array of ``struct<t: double, c: double>``; it is empty for
     a body without ``results`` or with an empty array, and null for a
-    rejected body.  The JSON text is parsed once, on the executors.
+    rejected body.  The JSON text is parsed once, on the executors.  Of a repeated
+    key the last value counts; the session is set to allow that.
     """
+    payloads.sparkSession.conf.set(ALLOW_REPEATED_KEYS, "true")
     # The parser ignores text after a complete value.  Inside an array that text
     # becomes a second element or an error, unless it closes the array itself;
     # no text can close both the array and the object of the second check.

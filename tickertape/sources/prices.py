@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickertape.functions.dates import parse_iso_date
 from tickertape.functions.numbers import is_usable_close, parse_decimal_text
 from tickertape.schemas import PRICE_TEXT_SCHEMA
-from tickertape.sources.csv_io import READ_OPTIONS, read_text_csv, write_csv
+from tickertape.sources.csv_io import OWN_READ_OPTIONS, read_text_csv, write_csv
 
 PRICE_COLUMNS = ["symbol", "requested_symbol", "trade_date", "close_price"]
 
@@ -67,9 +67,12 @@ def clean_prices(raw_prices: DataFrame) -> DataFrame:
     return one_close_per_day(typed_price_rows(raw_prices))
 
 
-def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Clean prices from a price CSV file or folder, read as text by header name."""
-    raw = read_text_csv(spark, path)
+def read_price_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Clean prices from a price CSV file or folder, read as text by header name.
+
+    ``multi_line`` allows tickers with line breaks; each file is then read in one task.
+    """
+    raw = read_text_csv(spark, path, multi_line)
     return clean_prices(raw.select(*PRICE_COLUMNS))
 
 
@@ -78,8 +81,9 @@ def read_written_prices(spark: SparkSession, path: str) -> DataFrame:
 
     The folder is this library's own output, so its columns are known and no
     pass over the header is needed; other CSVs go through :func:`read_price_csv`.
+    Tickers may hold line breaks, so every part file is read in one task.
     """
-    raw = spark.read.options(**READ_OPTIONS).schema(PRICE_TEXT_SCHEMA).csv(path)
+    raw = spark.read.options(**OWN_READ_OPTIONS).schema(PRICE_TEXT_SCHEMA).csv(path)
     return clean_prices(raw)
 
 

@@ -1,6 +1,7 @@
 """Languages of pages: held-out accuracy, and what each clue adds."""
 
 import random
+import time
 
 from tickertape.llm.language import fit_trigrams, identify_languages
 
@@ -41,3 +42,15 @@ def test_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://a.b", "x")], "page_id long, url string, html string")
     assert identify_languages(pages, *fit_trigrams(docs, docs.select("doc_id", "lang"))).first()["lang"] is None
     assert identify_languages(pages.limit(0), *fit_trigrams(docs, docs.select("doc_id", "lang"))).count() == 0
+
+
+def test_time_grows_with_the_page(spark):
+    """Pages of 5 MB whose tags and comments are never closed, made up for the test."""
+    r = random.Random(2)
+    docs = spark.createDataFrame([(i, sentence(r, lang, 60), lang) for i, lang in enumerate("aa bb".split() * 9)], "doc_id long, text string, lang string")
+    opened = spark.createDataFrame([(i, x) for i, x in enumerate(["<!--", "<script>", "<p ", "<html ", "&a", "</script ", "<"])], "page_id long, opened string")
+    pages = opened.selectExpr("page_id", "concat('//', repeat('a', 100000), '.bb') as url", "concat('<p>schreng</p>', repeat(opened, 5000000 div length(opened))) as html")
+    model = fit_trigrams(docs, docs.select("doc_id", "lang"))
+    began = time.monotonic()
+    assert len(identify_languages(pages, *model).select("page_id", "lang").collect()) == 7
+    assert time.monotonic() - began < 120

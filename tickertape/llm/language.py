@@ -28,7 +28,9 @@ LABELLED_SAMPLE = 20_000
 TRIGRAM_WEIGHT = 0.2
 # Pages' worth of belief that the wider group adds to a smaller one.
 SHRINK = 5.0
-HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[a-z]+;"
+# What a reader of the page does not see.  Like in a browser, whatever is left open hides the rest of the page;
+# so each part of a page is read once, however many tags and comments stay open.
+HIDDEN = r"(?is)<(script|style)\b.*?(?:</\1\s*+>|\z)|<!--.*?(?:-->|\z)|</?+[a-z!?][^>]*+(?:>|\z)|&[a-z]++;"
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,17 +81,20 @@ def identify_languages(pages: DataFrame, langs: list[str], model: np.ndarray) ->
 
     Without readable text, markup language or host the remaining clues decide;
     a page without any gets the most common language.  With no known languages
-    ``lang`` is null.
+    ``lang`` is null.  Each row is judged, so repeated rows and rows without id
+    come back as often as they came; a page's own share is taken out of its host's
+    once per row.  Pages of any length are read whole, in time that grows with it.
     """
     html = F.coalesce("html", F.lit(""))
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][\w+.-]*+:)?//(?:[^/?#@]*+@)?([^/?#:]*+)", 1))
+    attributes = F.regexp_extract(html, r"(?i)<html\b([^>]*+)", 1)
     clues = pages.select(
         "page_id",
         F.regexp_replace(html, HIDDEN, " ").alias("text"),
-        F.lower(F.regexp_extract(html, r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]{2,3})""", 1)).alias("markup"),
+        F.lower(F.regexp_extract(attributes, r"""(?i)\slang\s*+=\s*+["']?([a-z]{2,3})""", 1)).alias("markup"),
         host.alias("host"),
-        F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1).alias("domain"),
-        F.regexp_extract(host, r"([^.]+)$", 1).alias("suffix"),
+        F.when(F.contains(host, F.lit(".")), F.substring_index(host, ".", -2)).otherwise("").alias("domain"),
+        F.substring_index(host, ".", -1).alias("suffix"),
     )
     if not langs:
         return clues.select("page_id", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("confidence"), "markup", "host")

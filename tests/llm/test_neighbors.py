@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tickertape.llm.components import connected_components
-from tickertape.llm.neighbors import lattice_roots, near_duplicates, nearest_lattice_point
+from tickertape.llm.neighbors import PROBES, TABLES, cells, lattice_roots, near_duplicates, nearest_lattice_point, unit_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, n_links string"
 
@@ -71,6 +71,36 @@ def test_lattice_points_are_nearest():
     assert (own[:, None] <= others + 1e-9).all()
 
 
+def found_cells(unit):
+    return np.concatenate([cells(part, np.zeros(len(part), dtype=np.int64), 0.98, TABLES, PROBES) for part in np.array_split(unit, 20)])
+
+
+@pytest.mark.parametrize("size", [32, 64, 256])
+def test_pairs_at_the_least_cosine_meet(size):
+    r = np.random.default_rng(3)
+    one = unit_vectors(r.normal(size=(5000, size)))
+    across = r.normal(size=one.shape)
+    across = unit_vectors(across - (across * one).sum(axis=1, keepdims=True) * one)
+    a, b = found_cells(one), found_cells(0.9801 * one + math.sqrt(1 - 0.9801**2) * across)
+    meet = (a == b[:, :, :1]).any(axis=2) | (b == a[:, :, :1]).any(axis=2)
+    assert meet.any(axis=1).mean() >= 0.99
+
+
+def test_unrelated_vectors_are_rarely_compared():
+    """Four times the vectors bring few more comparisons for each."""
+    found = found_cells(unit_vectors(np.random.default_rng(4).normal(size=(40_000, 64))))
+
+    def others(n):
+        total = 0
+        for table in range(TABLES):
+            own, residents = np.unique(found[:n, table, 0], return_counts=True)
+            visited, visitors = np.unique(found[:n, table], return_counts=True)
+            total += (residents * visitors[np.searchsorted(visited, own)]).sum()
+        return total / n - TABLES
+
+    assert others(10_000) < 2 and others(40_000) < 6
+
+
 def test_components_of_long_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(300)] + [(1000, 1000 + i) for i in range(1, 200)] + [(5000, 4000), (7, 7)]
     pairs += [(2000 + (i * 37) % 101, 2000 + (i * 37 + 37) % 101) for i in range(101)]

@@ -1,9 +1,13 @@
 """Near-duplicate vectors by lattice hashing.
 
-Each table projects the unit vectors to eight random directions, shifts them
-and rounds to the nearest point of the E8 lattice, the densest packing of
-eight dimensions.  A vector also visits the lattice cells behind its nearest
-cell walls.  Vectors that meet in a cell are compared by exact cosine.
+Each table projects the unit vectors to three groups of eight random directions,
+shifts them and rounds each group to the nearest point of the E8 lattice, the
+densest packing of eight dimensions.  The three points together name a cell, so
+that unrelated vectors rarely share one.  A vector also visits the cells behind
+its nearest cell walls.  Vectors that meet in a cell are compared by exact cosine.
+
+First only the cells' names are grouped.  A vector itself travels to those cells
+alone in which it has company, so one without near neighbours hardly moves.
 
 A pair that meets more than once counts at its first meeting only, which both
 sides can tell from their cells, so links are counted without listing pairs.
@@ -19,19 +23,23 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from tickertape.llm.blocks import BLOCK_ROWS, in_blocks, sorted_groups
 from tickertape.llm.components import connected_components
 from tickertape.llm.words import ranges_hash
-from tickertape.operators.joins import materialize
+from tickertape.operators.joins import materialize, skew_join
 
 LEAST_COSINE = 0.98
-TABLES = 4
+TABLES = 5
 PROBES = 3
+# Lattice points that name a cell together.
+POINTS = 3
 # Cell size in units of the largest distance of a pair.
-CELL = 3.5
+CELL = 4.5
 
 
 @cache
@@ -68,59 +76,72 @@ def cells(unit: np.ndarray, labels: np.ndarray, least_cosine: float, tables: int
     roots = lattice_roots()
     out = np.empty((n, tables, probes + 1), dtype=np.int64)
     for table in range(tables):
-        directions = random.normal(0, 8**-0.5, (size, 8)) / (CELL * np.sqrt(2 - 2 * least_cosine))
-        x = unit @ directions + random.uniform(0, 1, 8)
-        own = nearest_lattice_point(x)
-        behind = np.argsort(-((x - own) @ roots.T), axis=1, kind="stable")[:, :probes]
-        points = np.concatenate([own[:, None], own[:, None] + roots[behind]], axis=1)
-        key = np.empty((n, probes + 1, 11), dtype=np.int64)
-        key[..., :8] = 2 * points
-        key[..., 8], key[..., 9], key[..., 10] = labels[:, None], table, size
-        start = np.arange(n * (probes + 1)) * 11
-        out[:, table] = ranges_hash(key.reshape(-1).astype(np.uint64), start, start + 11).view(np.int64).reshape(n, -1)
+        key = np.empty((n, probes + 1, 8 * POINTS + 3), dtype=np.int64)
+        key[..., -3], key[..., -2], key[..., -1] = labels[:, None], table, size
+        nearness = np.empty((n, POINTS, len(roots)))
+        for k in range(POINTS):
+            directions = random.normal(0, 8**-0.5, (size, 8)) / (CELL * np.sqrt(2 - 2 * least_cosine))
+            x = unit @ directions + random.uniform(0, 1, 8)
+            own = nearest_lattice_point(x)
+            nearness[:, k] = (x - own) @ roots.T
+            key[..., 8 * k : 8 * k + 8] = 2 * own[:, None]
+        # Each probe crosses one wall of one of the points.
+        walls = np.argsort(-nearness.reshape(n, -1), axis=1, kind="stable")[:, :probes]
+        for probe in range(probes):
+            point, root = np.divmod(walls[:, probe], len(roots))
+            key[np.arange(n)[:, None], probe + 1, 8 * point[:, None] + np.arange(8)] += (2 * roots[root]).astype(np.int64)
+        start = np.arange(n * (probes + 1)) * key.shape[2]
+        out[:, table] = ranges_hash(key.reshape(-1).astype(np.uint64), start, start + key.shape[2]).view(np.int64).reshape(n, -1)
     return out
 
 
-def _visits(least_cosine: float, tables: int, probes: int):
-    """Arrow function: each usable vector once per visited cell, with all its cells."""
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """The rows in double precision and with length 1; not finite where a row has no direction."""
+    vectors = vectors.astype(float)
+    with np.errstate(all="ignore"):
+        unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+        return unit / np.linalg.norm(unit, axis=1, keepdims=True)
+
+
+def _located(least_cosine: float, tables: int, probes: int):
+    """Arrow function: each usable vector as bytes, with all its cells."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
-                rows = [(i, np.array(v, dtype=float)) for i, v in enumerate(batch["embedding"].to_pylist()) if v]
-                for size in {len(v) for _, v in rows}:
-                    index = np.array([i for i, v in rows if len(v) == size])
-                    vectors = np.stack([v for _, v in rows if len(v) == size])
-                    with np.errstate(all="ignore"):
-                        largest = np.abs(vectors).max(axis=1)
-                        unit = vectors / largest[:, None]
-                        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+                sizes = pc.list_value_length(batch["embedding"]).fill_null(0).to_numpy(zero_copy_only=False)
+                values = batch["embedding"].flatten().to_numpy(zero_copy_only=False)
+                starts = np.cumsum(sizes) - sizes
+                for size in set(sizes.tolist()) - {0}:
+                    index = np.flatnonzero(sizes == size)
+                    vectors = values[starts[index][:, None] + np.arange(size)]
+                    unit = unit_vectors(vectors)
                     good = np.isfinite(unit).all(axis=1)
-                    index, unit = index[good], unit[good]
-                    if not len(index):
+                    if not good.any():
                         continue
-                    ids = batch["vec_id"].to_numpy(zero_copy_only=False)[index].astype(np.int64)
+                    index = index[good]
                     labels = batch["label"].to_numpy(zero_copy_only=False)[index].astype(np.int64)
-                    found = cells(unit, labels, least_cosine, tables, probes)
-                    visits = tables * (probes + 1)
-                    packed = [a.tobytes() for a in unit], [a.tobytes() for a in found]
-                    repeat = np.repeat(np.arange(len(index)), visits)
+                    found = cells(unit[good], labels, least_cosine, tables, probes).reshape(len(index), -1)
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(found.reshape(-1)),
-                            pa.array(np.tile(np.repeat(np.arange(tables, dtype=np.int32), probes + 1), len(index))),
-                            pa.array(np.tile(np.arange(visits) % (probes + 1) == 0, len(index))),
-                            pa.array(ids[repeat]),
-                            pa.array(packed[0], pa.binary()).take(repeat),
-                            pa.array(packed[1], pa.binary()).take(repeat),
+                            batch["vec_id"].cast(pa.int64()).take(pa.array(index)),
+                            pa.array([v.tobytes() for v in vectors[good]], pa.binary()),
+                            pa.ListArray.from_arrays(np.arange(len(index) + 1, dtype=np.int32) * found.shape[1], found.reshape(-1)),
                         ],
-                        ["cell", "table", "home", "vec_id", "unit", "cells"],
+                        ["vec_id", "vector", "cells"],
                     )
 
     return run
 
 
+def cells_with_company(visits: DataFrame, probes: int) -> DataFrame:
+    """Cells of ``visits`` (cell, place, vec_id) that are some vector's own and that another one visits."""
+    home = F.max(F.col("place") % (probes + 1) == 0)
+    met = visits.groupBy("cell").agg(F.min("vec_id").alias("low"), F.max("vec_id").alias("high"), home.alias("home"))
+    return met.where("home and low < high").select("cell")
+
+
 def _links(cell_table: int, seek: tuple, stay: tuple, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs (visitor, resident) of one block that are links and meet here first."""
     (ids_a, unit_a, cells_a), (ids_b, unit_b, cells_b) = seek, stay
@@ -135,7 +156,7 @@ def _links(cell_table: int, seek: tuple, stay: tuple, least_cosine: float) -> tu
     return a, b
 
 
-def _compare(least_cosine: float, tables: int, probes: int):
+def _compare(least_cosine: float, tables: int, probes: int, number: str):
     """Arrow function over rows sorted by block: link counts, and a link to the block's least linked id."""
 
     def unpack(part: pa.Table) -> tuple:
@@ -144,8 +165,8 @@ def _compare(least_cosine: float, tables: int, probes: int):
             return (np.zeros(0, dtype=np.int64),)
         return (
             part["vec_id"].to_numpy(),
-            np.frombuffer(b"".join(part["unit"].to_pylist()), dtype=float).reshape(n, -1),
-            np.frombuffer(b"".join(part["cells"].to_pylist()), dtype=np.int64).reshape(n, tables, probes + 1),
+            unit_vectors(np.frombuffer(b"".join(part["vector"].to_pylist()), dtype=number).reshape(n, -1)),
+            part["cells"].combine_chunks().flatten().to_numpy().reshape(n, tables, probes + 1),
         )
 
     def block(part: pa.Table) -> pa.RecordBatch | None:
@@ -188,13 +209,24 @@ def near_duplicates(
     rows don't link with each other, and each counts as a partner of others.
     """
     usable = vectors.select("vec_id", "embedding", "label").where("vec_id is not null and label is not null")
-    visits = materialize(
-        usable.mapInArrow(
-            _visits(least_cosine, tables, probes), "cell long, `table` int, home boolean, vec_id long, unit binary, cells binary"
+    number = "f4" if vectors.schema["embedding"].dataType.elementType == FloatType() else "f8"
+    located = usable.withColumn("embedding", F.col("embedding").cast("array<float>" if number == "f4" else "array<double>")).mapInArrow(
+        _located(least_cosine, tables, probes), "vec_id long, vector binary, cells array<long>"
+    )
+    # Ids may repeat, so rows get a number, which is written with them and stays.
+    located = materialize(located.withColumn("row", F.monotonically_increasing_id()))
+    visits = located.select("row", "vec_id", F.posexplode("cells").alias("place", "cell"))
+    met = skew_join(visits.drop("vec_id"), materialize(cells_with_company(visits, probes)), ["cell"], ["row"])
+    seen = materialize(
+        met.join(located, "row").select(
+            "cell", F.floor(F.col("place") / (probes + 1)).cast("int").alias("table"), (F.col("place") % (probes + 1) == 0).alias("home"),
+            "vec_id", "vector", "cells",
         )
     )
     found = materialize(
-        in_blocks(visits, "cell", "vec_id", "home", block_rows).mapInArrow(_compare(least_cosine, tables, probes), "vec_id long, n long, mate long")
+        in_blocks(seen, "cell", "vec_id", "home", block_rows).mapInArrow(
+            _compare(least_cosine, tables, probes, number), "vec_id long, n long, mate long"
+        )
     )
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("mate").alias("b")))

@@ -13,7 +13,9 @@ from decimal import Decimal
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from tickertape.jobs import streams
 from tickertape.streaming import alerts, price_ranges
 from tickertape.streaming.payloads import payload_stream
 
@@ -101,3 +103,26 @@ def test_alerts(spark):
 def test_falls_are_decided_on_decimal_numbers():
     close, peak = np.array([0.56, 0.57, 80.0, 80.01, 0.24]), np.array([0.7, 0.7, 100.0, 100.0, 0.3])
     assert alerts.is_fallen(close, peak).tolist() == [True, False, True, False, True]
+
+
+@pytest.mark.parametrize("job, rows", [
+    (streams.stream_drawdown_alerts, 1),
+])
+def test_stored_table_as_file_and_as_folder(spark, job, rows):
+    """A table streams whether it is stored as one file or as a folder of part files."""
+    # The later landing closes the weeks of the first one.
+    landed = pa.array([FIRST, FIRST + dt.timedelta(30)], pa.timestamp("us", "UTC"))
+    payloads = {"symbol": ["A", "A"], "landed_at": landed, "body": [body([(FIRST.date(), 2.0)]), body([(FIRST.date() + dt.timedelta(28), 1.0)])]}
+    request = {"request_id": [1], "list_id": [1], "requested_at": pa.array([FIRST], pa.timestamp("us", "UTC"))}
+    request |= {name: pa.array([None], kind) for name, kind in (("start_date", pa.string()), ("end_date", pa.string()), ("allocation_per_stock", pa.float64()), ("leftover_strategy", pa.string()))}
+    prices = {"symbol": ["A"], "requested_symbol": ["A"], "trade_date": ["2025-01-03"], "close_price": ["2"]}
+    lists = {"list_id": [1], "company_name": ["A Ltd"], "symbol": ["A"]}
+    renames = {"old_symbol": ["X"], "new_symbol": ["Y"]}
+    tables = {"bar_payloads": payloads, "report_requests": request, "price_history": prices, "company_lists": lists, "ticker_renames": renames}
+    as_file, as_folder = tempfile.mkdtemp(prefix="tickertape-file-"), tempfile.mkdtemp(prefix="tickertape-folder-")
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), f"{as_file}/{name}.parquet")
+        os.makedirs(f"{as_folder}/{name}.parquet")
+        pq.write_table(pa.table(columns), f"{as_folder}/{name}.parquet/part-0.parquet")
+    found = [sorted(map(str, job(spark, folder).collect())) for folder in (as_file, as_folder)]
+    assert found[0] == found[1] and len(found[0]) == rows

@@ -1,6 +1,6 @@
 """Streaming jobs over the stored tables.
 
-Each job streams one stored table as if its file had just landed, runs the
+Each job streams one stored table as if its files had just landed, runs the
 stream until everything available is processed, and returns the table the
 stream keeps.  The checkpoints live under the job's output folder, so running
 the job again resumes where it stopped instead of starting over.
@@ -14,7 +14,7 @@ from tickertape.jobs.feed import USABLE_BARS_CTE
 from tickertape.jobs.ingest import merged_prices
 from tickertape.operators.joins import materialize
 from tickertape.session import job_dir
-from tickertape.sources.tables import read_table
+from tickertape.sources.tables import read_table, stream_path
 from tickertape.streaming import alerts, price_ranges
 from tickertape.streaming import payloads as payload_streams
 from tickertape.streaming import requests as request_streams
@@ -94,7 +94,7 @@ def stream_price_ranges(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_drawdown_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Streams the landed payloads into one alert for each fall of a fifth below a ticker's peak."""
     output_dir = output_dir or job_dir(spark, "stream_drawdown_alerts", data_dir)
-    source = payload_streams.payload_stream(spark, data_dir, "bar_payloads.parquet")
+    source = payload_streams.payload_stream(spark, stream_path(data_dir, "bar_payloads"))
     _await(alerts.start_drawdown_alerts(source, f"{output_dir}/alerts", f"{output_dir}/_checkpoints"))
     return alerts.read_alerts(spark, f"{output_dir}/alerts")
 

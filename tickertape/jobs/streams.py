@@ -70,7 +70,7 @@ def stream_report_requests(
     output_dir = output_dir or job_dir(spark, "stream_report_requests", data_dir)
     prices = materialize(merged_prices(spark, data_dir, output_dir))
     company_lists = materialize(read_table(spark, data_dir, "company_lists"))
-    source = request_streams.request_stream(spark, data_dir, "report_requests.parquet")
+    source = request_streams.request_stream(spark, stream_path(data_dir, "report_requests"))
     _await(
         request_streams.start_request_answers(
             source,

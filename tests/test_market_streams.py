@@ -110,6 +110,7 @@ def test_falls_are_decided_on_decimal_numbers():
     (streams.stream_ingest_payloads, 2),
     (streams.stream_price_ranges, 7),
     (streams.stream_report_requests, 4),
+    (streams.stream_weekly_closes, 2),
 ])
 def test_stored_table_as_file_and_as_folder(spark, job, rows):
     """A table streams whether it is stored as one file or as a folder of part files."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from bisect import bisect_left, bisect_right
 
+from tickertape.plans import comparisons
 from tickertape.plans.comparisons import return_quantiles, return_summaries
 
 
@@ -36,3 +37,17 @@ def test_no_returns(spark):
     none = spark.createDataFrame([], "requested_symbol string, weekly_return double")
     entries = spark.createDataFrame([(1, "A")], "list_id long, requested_symbol string")
     assert return_quantiles(entries, return_summaries(none)).count() == 0
+
+
+def test_same_quantiles_again_and_summaries_stay_small(spark, monkeypatch):
+    r = random.Random(3)
+    rows = spark.createDataFrame([(f"T{i}", r.gauss(0, 1)) for i in range(60) for _ in range(340)], "requested_symbol string, weekly_return double")
+    entries = spark.createDataFrame([(k, f"T{i}") for k in range(3) for i in range(k, 60)], "list_id long, requested_symbol string")
+    answers = lambda parts: sorted(map(str, return_quantiles(entries, return_summaries(rows.repartition(parts))).collect()))
+    first = answers(3)
+    assert answers(5) == first
+    # A list entry stands for a few numbers, not for all weeks of its ticker.
+    assert return_summaries(rows).selectExpr("max(size(points))").first()[0] < 60
+    # Summaries that are too many to broadcast give the same answers.
+    monkeypatch.setattr(comparisons, "BROADCAST_SUMMARIES", 10)
+    assert answers(3) == first

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +14,13 @@ from tickertape.operators.series import KEY
 
 LIST, YEAR = "list_id", "trade_year"
 
-# Values a quantile summary keeps; its rank error is then about 0.3%, at any number of values.
-SUMMARY_SIZE = 1_000
-# Summaries take up to a few kilobytes each, so fewer of them are broadcast than of plain rows.
-BROADCAST_SUMMARIES = 20_000
+# Rank error of a ticker's summary, in thousandths of its returns.  It then keeps at most 111 returns.
+RANK_ERROR = 9
+# Summaries take about half a kilobyte each, so this keeps a broadcast near 100 MB.
+BROADCAST_SUMMARIES = 200_000
+# Tickers merged at once for the market, and the returns kept of them; this adds 0.05% to the rank error.
+BLOCK_TICKERS = 5_000
+BLOCK_POINTS = 1_000
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
@@ -43,13 +50,92 @@ def gains_by_list_and_year(entries: DataFrame, yearly_gains: DataFrame) -> DataF
 
 
 def return_summaries(weekly_returns: DataFrame) -> DataFrame:
-    """One small summary of weekly returns per ticker: ``requested_symbol, weeks, summary``.
+    """One small summary of weekly returns per ticker: ``requested_symbol, weeks, points``.
 
-    Summaries merge, so lists and the market are answered without reading prices again.
+    The sorted returns are cut into runs of equal length, of which the middle return is
+    kept.  Summaries merge, so lists and the market are answered without reading prices again.
     """
-    return weekly_returns.groupBy(KEY).agg(
-        F.count("weekly_return").alias("weeks"), F.kll_sketch_agg_double("weekly_return", SUMMARY_SIZE).alias("summary")
-    )
+    returns = weekly_returns.groupBy(KEY).agg(F.array_sort(F.collect_list("weekly_return")).alias("returns"))
+    counted = returns.select(KEY, F.size("returns").cast("long").alias("weeks"), "returns").where("weeks > 0")
+    half = f"(weeks * {RANK_ERROR} div 1000)"
+    middles = F.expr(f"transform(sequence(0L, (weeks - 1) div (2 * {half} + 1)), i -> returns[int(least(i * (2 * {half} + 1) + {half}, weeks - 1))])")
+    return counted.select(KEY, "weeks", middles.alias("points"))
+
+
+def _quantiles(ranks: Sequence[float]):
+    """For ``mapInArrow``: the quantiles of each group's merged summaries.
+
+    Rows are ``group, weeks, points``; those of one group follow each other.
+    """
+    def answer(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        if not rows.num_rows:
+            return
+        group, weeks = rows.column(0).to_numpy(), rows.column(1).to_numpy()
+        points = rows.column(2).combine_chunks()
+        sizes, values = points.value_lengths().to_numpy(), points.flatten().to_numpy()
+        run = 2 * (weeks * RANK_ERROR // 1000) + 1
+        weights = np.repeat(run, sizes)
+        weights[np.cumsum(sizes) - 1] = weeks - run * (sizes - 1)
+        first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        total = np.add.reduceat(weeks, first)
+        owner = np.repeat(np.repeat(np.arange(len(first)), np.diff(np.append(first, len(group)))), sizes)
+        order = np.lexsort((values, owner))
+        wanted = (np.cumsum(total) - total)[:, None] + total[:, None] * np.array(ranks)
+        found = values[order][np.searchsorted(np.cumsum(weights[order]), wanted)]
+        lists = pa.ListArray.from_arrays(np.arange(len(first) + 1, dtype=np.int32) * len(ranks), found.ravel())
+        yield pa.RecordBatch.from_arrays([pa.array(group[first]), pa.array(total), lists], ["group", "weeks", "quantiles"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, last = [], None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            group = batch.column(0).to_numpy()
+            starts = np.flatnonzero(np.append(last is None or group[0] != last, group[1:] != group[:-1]))
+            # The last group may go on in the next batch.
+            if len(starts):
+                yield from answer([*held, batch.slice(0, starts[-1])])
+                held = []
+            held.append(batch.slice(starts[-1] if len(starts) else 0))
+            last = group[-1]
+        if held:
+            yield from answer(held)
+
+    return run
+
+
+GROUP_QUANTILES = "group long, weeks long, quantiles array<double>"
+
+
+def _list_quantiles(entries: DataFrame, summaries: DataFrame, tickers: int) -> DataFrame:
+    """Quantiles of each list's returns.
+
+    Only tickers are gathered by list; the summaries then reach them by broadcast, so
+    that no list entry carries a summary through a shuffle.  Summaries too many to
+    broadcast do travel with the entries.
+    """
+    summary = ["weeks", "points"]
+    if tickers <= BROADCAST_SUMMARIES:
+        members = entries.groupBy(LIST).agg(F.collect_list(KEY).alias("members")).select(LIST, F.explode("members").alias(KEY))
+        held = members.join(F.broadcast(summaries), KEY).select(LIST, *summary)
+    else:
+        joined = skew_join(entries.select(LIST, KEY), summaries, [KEY], [LIST], dims_rows=tickers, broadcast_rows=BROADCAST_SUMMARIES)
+        held = joined.select(LIST, *summary).repartition(LIST).sortWithinPartitions(LIST)
+    return held.mapInArrow(_quantiles(list(QUANTILES.values())), GROUP_QUANTILES)
+
+
+def _market_quantiles(summaries: DataFrame, tickers: int) -> DataFrame:
+    """Quantiles of all returns, from one finer summary per ``BLOCK_TICKERS`` tickers."""
+    block = F.pmod(F.xxhash64(KEY), F.lit(1 + tickers // BLOCK_TICKERS)).alias("block")
+    blocks = summaries.select(block, "weeks", "points").repartition("block").sortWithinPartitions("block")
+    ranks = [(i + 0.5) / BLOCK_POINTS for i in range(BLOCK_POINTS)]
+    merged = blocks.mapInArrow(_quantiles(ranks), GROUP_QUANTILES)
+    points = merged.select("weeks", F.posexplode("quantiles").alias("i", "point"))
+    return points.agg(
+        F.sum(F.when(F.col("i") == 0, F.col("weeks"))).alias("weeks"),
+        F.percentile("point", F.array(*map(F.lit, QUANTILES.values())), F.col("weeks")).alias("quantiles"),
+    ).where("weeks > 0")
 
 
 def return_quantiles(entries: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -57,17 +143,16 @@ def return_quantiles(entries: DataFrame, summaries: DataFrame) -> DataFrame:
 
     ``summaries`` comes from :func:`return_summaries` and should be materialised.  A list
     counts each of its tickers once, the market every ticker once.  Quantiles are
-    off by at most 1% of the returns in rank; ``weeks`` is exact.
+    off by at most 1% of the returns in rank and the same in every run; ``weeks`` is exact.
     """
-    merged = [F.sum("weeks").alias("weeks"), F.kll_merge_agg_double("summary", SUMMARY_SIZE).alias("summary")]
+    tickers = summaries.count()
     no_list, no_ticker = F.lit(None).cast("long").alias(LIST), F.lit(None).cast("string").alias(KEY)
-    of_lists = skew_join(entries.select(LIST, KEY), summaries, [KEY], [LIST], broadcast_rows=BROADCAST_SUMMARIES).groupBy(LIST).agg(*merged)
+    run = f"(2 * (weeks * {RANK_ERROR} div 1000) + 1)"
+    own = F.array(*[F.expr(f"points[int(ceil({q}D * weeks / {run})) - 1]") for q in QUANTILES.values()])
     levels = [
-        summaries.select(F.lit("ticker").alias("level"), no_list, KEY, "weeks", "summary"),
-        of_lists.select(F.lit("list").alias("level"), LIST, no_ticker, "weeks", "summary"),
-        summaries.agg(*merged).where("weeks > 0").select(F.lit("market").alias("level"), no_list, no_ticker, "weeks", "summary"),
+        summaries.select(F.lit("ticker").alias("level"), no_list, KEY, "weeks", own.alias("quantiles")),
+        _list_quantiles(entries, summaries, tickers).select(F.lit("list").alias("level"), F.col("group").alias(LIST), no_ticker, "weeks", "quantiles"),
+        _market_quantiles(summaries, tickers).select(F.lit("market").alias("level"), no_list, no_ticker, "weeks", "quantiles"),
     ]
     together = levels[0].unionByName(levels[1]).unionByName(levels[2])
-    return together.select(
-        "level", LIST, KEY, "weeks", *[F.kll_sketch_get_quantile_double("summary", F.lit(q)).alias(name) for name, q in QUANTILES.items()]
-    )
+    return together.select("level", LIST, KEY, "weeks", *[F.col("quantiles")[i].alias(name) for i, name in enumerate(QUANTILES)])

@@ -51,3 +51,16 @@ def test_same_quantiles_again_and_summaries_stay_small(spark, monkeypatch):
     # Summaries that are too many to broadcast give the same answers.
     monkeypatch.setattr(comparisons, "BROADCAST_SUMMARIES", 10)
     assert answers(3) == first
+
+
+def test_years_of_gains_are_not_shuffled_with_the_entries(spark):
+    """Every ticker has 40 years, and still each list entry moves only by itself."""
+    gains = spark.createDataFrame([(t, y, float(y % 7)) for t in "AB" for y in range(1980, 2020)], "requested_symbol string, trade_year int, relative_gain double")
+    entries = spark.createDataFrame([(k, t) for k in range(9) for t in ("AB" if k % 2 else "B")], "list_id long, requested_symbol string")
+    found = comparisons.gains_by_list_and_year(entries, gains)
+    rows = {(x["level"], x["list_id"], x["trade_year"]): x for x in found.collect()}
+    assert len(rows) == 9 * 40 + 9 + 40 + 1
+    assert rows["all", None, None][3:5] == (13 * 40, 2) and rows["year", None, 1981][3:] == (13, 2, 0.0, 0.0, "A")
+    assert rows["list", 1, None][3:5] == (80, 2) and rows["list", 2, None][3:5] == (40, 1) and rows["list", 2, None][6:] == (6.0, "B")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan

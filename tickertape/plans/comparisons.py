@@ -6,14 +6,17 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertape.llm.numbering import numbered
 from tickertape.operators.joins import materialize_counted, skew_join
 from tickertape.operators.series import KEY
 
 LIST, YEAR = "list_id", "trade_year"
 
+# A ticker's gain in one year takes some 50 bytes, so this keeps a broadcast near 100 MB.
+BROADCAST_GAINS = 2_000_000
 # Rank error of a ticker's summary, in thousandths of its returns.  It then keeps at most 111 returns.
 RANK_ERROR = 9
 # Summaries take about half a kilobyte each, so this keeps a broadcast near 100 MB.
@@ -32,21 +35,34 @@ def gains_by_list_and_year(entries: DataFrame, yearly_gains: DataFrame) -> DataF
     many lists weighs more.  ``level`` says what a row groups by; columns it
     does not group by are null.
     """
-    gains, rows = materialize_counted(yearly_gains.select(KEY, YEAR, "relative_gain"))
-    held = skew_join(entries.select(LIST, KEY), gains, [KEY], [LIST], dims_rows=rows)
-    best = F.min(F.struct((-F.col("relative_gain")).alias("loss"), F.col(KEY).alias("symbol")))
-    levels = {0: "list_year", 1: "list", 2: "year", 3: "all"}
-    level = F.element_at(F.create_map(*[F.lit(x) for pair in levels.items() for x in pair]), F.col("_level").cast("int"))
-    return (
-        held.cube(LIST, YEAR)
-        .agg(
-            F.grouping_id().alias("_level"), F.count(F.lit(1)).alias("entries"), F.count_distinct(KEY).alias("tickers"),
-            F.avg("relative_gain").alias("average_gain"), best.alias("best"),
+    entries = entries.select(LIST, KEY)
+    # A ticker counts once over all its years: in its first.
+    first = (F.col(YEAR) == F.min(YEAR).over(Window.partitionBy(KEY))).cast("long")
+    # The place among all gains stands for gain and ticker, so that the best of a group is a minimum of numbers.
+    ranked = numbered(yearly_gains.select(KEY, YEAR, "relative_gain", first.alias("first")), [F.desc("relative_gain"), F.col(KEY)], "place")
+    gains, rows = materialize_counted(ranked)
+
+    def totals(held: DataFrame, level: str, keys: list[str], lists: Column, tickers: Column) -> DataFrame:
+        found = held.groupBy(*keys).agg(
+            F.sum(lists).alias("entries"), F.sum(tickers).alias("tickers"),
+            (F.sum(F.col("relative_gain") * lists) / F.sum(lists)).alias("average_gain"), F.min("place").alias("place"),
         )
+        group = [F.col(name) if name in keys else F.lit(None).cast(kind).alias(name) for name, kind in ((LIST, "long"), (YEAR, "int"))]
         # An empty table still has its total.
-        .where("entries > 0")
-        .select(level.alias("level"), LIST, YEAR, "entries", "tickers", "average_gain", (-F.col("best.loss")).alias("best_gain"), F.col("best.symbol").alias("best_symbol"))
+        return found.where("entries > 0").select(F.lit(level).alias("level"), *group, "entries", "tickers", "average_gain", "place")
+
+    # Entries are gathered by list before they meet the years of their tickers, so no year is shuffled.
+    by_list = skew_join(entries.repartition(LIST), gains, [KEY], [LIST], broadcast_rows=BROADCAST_GAINS, dims_rows=rows)
+    by_ticker = gains.join(entries.groupBy(KEY).agg(F.count(F.lit(1)).alias("lists")), KEY)
+    one, lists, first = F.lit(1), F.col("lists"), F.col("first")
+    together = (
+        totals(by_list, "list_year", [LIST, YEAR], one, one)
+        .unionByName(totals(by_list, "list", [LIST], one, first))
+        .unionByName(totals(by_ticker, "year", [YEAR], lists, one))
+        .unionByName(totals(by_ticker, "all", [], lists, first))
     )
+    best = gains.select("place", F.col("relative_gain").alias("best_gain"), F.col(KEY).alias("best_symbol"))
+    return skew_join(together, best, ["place"], [LIST, YEAR], broadcast_rows=BROADCAST_GAINS, dims_rows=rows).drop("place")
 
 
 def return_summaries(weekly_returns: DataFrame) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from bisect import bisect_left, bisect_right
 
-from tickertape.plans import comparisons
+import pytest
+
+from tickertape.operators.returns import ticker_summary
+from tickertape.plans import comparisons, lists
 from tickertape.plans.comparisons import return_quantiles, return_summaries
 
 
@@ -64,3 +68,12 @@ def test_years_of_gains_are_not_shuffled_with_the_entries(spark):
     assert rows["list", 1, None][3:5] == (80, 2) and rows["list", 2, None][3:5] == (40, 1) and rows["list", 2, None][6:] == (6.0, "B")
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
+
+
+@pytest.mark.parametrize("report", [lists.report_per_list_strategies])
+def test_summaries_are_not_shuffled_with_the_list_members(spark, report):
+    prices = spark.createDataFrame([("A", dt.date(2025, 1, 2 + i), 5.0 + i) for i in range(20)], "requested_symbol string, trade_date date, close_price double")
+    members = spark.createDataFrame([(1, "A", "A Ltd"), (2, "A", None)], "list_id long, requested_symbol string, company_name string")
+    plan = report(members, ticker_summary(prices))._jdf.queryExecution().executedPlan().toString()
+    # A plan names its last step first.
+    assert 0 < plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning(list_id")

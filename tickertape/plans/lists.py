@@ -35,10 +35,11 @@ def list_rows(entries: DataFrame, summary: DataFrame) -> DataFrame:
     ``entries`` comes from ``list_members`` (with the list's own names, and a
     null member for a list without tickers) and ``summary`` from
     ``ticker_summary``; the summary is materialised so that its size can be
-    checked before choosing the join.
+    checked before choosing the join.  Members are gathered by list before they meet
+    the summaries, so a broadcast summary is not shuffled with every member.
     """
     facts, rows = materialize_counted(summary)
-    return skew_join(entries, facts, [KEY], [LIST], how="left", dims_rows=rows)
+    return skew_join(entries.repartition(LIST), facts, [KEY], [LIST], how="left", dims_rows=rows)
 
 
 def longest_list(entries: DataFrame) -> int:

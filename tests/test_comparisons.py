@@ -70,7 +70,7 @@ def test_years_of_gains_are_not_shuffled_with_the_entries(spark):
     assert "Expand" not in plan
 
 
-@pytest.mark.parametrize("report", [lists.report_per_list_strategies])
+@pytest.mark.parametrize("report", [lists.report_per_list_strategies, lists.report_per_list])
 def test_summaries_are_not_shuffled_with_the_list_members(spark, report):
     prices = spark.createDataFrame([("A", dt.date(2025, 1, 2 + i), 5.0 + i) for i in range(20)], "requested_symbol string, trade_date date, close_price double")
     members = spark.createDataFrame([(1, "A", "A Ltd"), (2, "A", None)], "list_id long, requested_symbol string, company_name string")

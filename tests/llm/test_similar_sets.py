@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from tickertape.llm import similar_sets as module
 from tickertape.llm.similar_sets import signatures, similar_documents
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -65,5 +66,22 @@ def test_similar_sets_always_share_a_signature():
                 assert len(np.intersect1d(signatures(a), signatures(np.unique(b))))
 
 
+def test_copies_are_compared_once(spark, monkeypatch):
+    """Many copies of two texts just below the threshold need one comparison, not one for every two copies."""
+    compared = []
+
+    def in_blocks(rows, *args, **options):
+        compared.append({x["doc_id"] for x in rows.collect()})
+        return blocks(rows, *args, **options)
+
+    blocks = module.in_blocks
+    monkeypatch.setattr(module, "in_blocks", in_blocks)
+    words = [f"w{i}" for i in range(200)]
+    other = words[:90] + [f"x{i}" for i in range(18)] + words[108:]
+    docs = spark.createDataFrame([(i, " ".join(other if i % 2 else words), "x") for i in range(60)], SCHEMA).repartition(3)
+    assert {tuple(x) for x in similar_documents(docs).collect()} == {(i, 196, i % 2) for i in range(60)}
+    assert compared == [{0, 1}]
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0

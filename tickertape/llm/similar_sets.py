@@ -7,9 +7,10 @@ part.  A set's signatures are the hashes of its parts; similar sets always share
 one, whatever the data.  A set also signs for the band of its smallest possible
 partner.
 
-Documents that share a signature are candidates.  First every document is
-compared with the earliest document of most of its signatures, which joins
-nearly all copies with one comparison each.  Only where a signature still joins
+Documents that share a signature are candidates.  Those with equal sets link at
+once, and only the first of them goes on: it shares all their signatures and all
+their links.  Every document left is compared with the earliest document of most of its signatures, which joins
+nearly all near copies with one comparison each.  Only where a signature still joins
 several components are all of its documents compared, in blocks, by parity
 sketches: sets differ in at least as many features as their sketches in bits.
 What passes is decided on the whole texts.
@@ -94,9 +95,17 @@ def signatures(features: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.concatenate(out)
 
 
+def set_names(sets: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each whole set."""
+    return mix(np.array([mix(s).sum() for s in sets], dtype=np.uint64)).view(np.int64)
+
+
 def parity_sketch(features: np.ndarray) -> bytes:
-    """One bit for each residue of the hashes: whether an odd number of features has it."""
-    bits = 1 << max(6, len(features).bit_length())
+    """One bit for each residue of the hashes: whether an odd number of features has it.
+
+    There are at least four residues for each feature, so few differences cancel out.
+    """
+    bits = 1 << max(8, len(features).bit_length() + 2)
     return np.packbits(np.bincount((features % np.uint64(bits)).astype(np.int64), minlength=bits) % 2 == 1, bitorder="little").tobytes()
 
 
@@ -117,7 +126,7 @@ def _values(planes: bytes, keep: int = 8) -> np.ndarray:
 
 
 def _sign(buckets: int, percent: int, shingle: int):
-    """Arrow function: packed signatures with their documents by bucket, and the set sizes."""
+    """Arrow function: packed signatures with their documents by bucket, and the sizes and names of the sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
@@ -129,22 +138,22 @@ def _sign(buckets: int, percent: int, shingle: int):
             order = np.argsort(bucket, kind="stable")
             found, owner, bucket = found[order], owner[order], bucket[order]
             cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else np.zeros(1, dtype=int)
-            rows = [(int(bucket[a]), _planes(found[a:b], 6), _planes(owner[a:b]), None) for a, b in zip(cuts, cuts[1:])]
-            rows.append((int(ids[0]) % buckets, None, _planes(ids), _planes(np.array([len(s) for s in sets]))))
+            rows = [(int(bucket[a]), _planes(found[a:b], 6), _planes(owner[a:b]), None, None) for a, b in zip(cuts, cuts[1:])]
+            rows.append((int(ids[0]) % buckets, None, _planes(ids), _planes(np.array([len(s) for s in sets])), _planes(set_names(sets))))
             columns = list(zip(*rows))
-            types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "signatures", "ids", "sizes"])
+            types = [pa.int32(), *[pa.binary()] * 4]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "signatures", "ids", "sizes", "names"])
 
     return run
 
 
 def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Groups of documents that share a signature, with their first document; sizes pass through.
+    """Groups of documents that share a signature, with their first document; sizes and names of sets pass through.
 
     Copies share many signatures.  Signatures with the same documents become one
     group, named by a hash of its documents, with their number ``n``.
     """
-    names = ["shared", "doc_id", "first", "n", "size"]
+    names = ["shared", "doc_id", "first", "n", "size", "name"]
 
     def groups(found: list[np.ndarray], owner: list[np.ndarray]) -> pa.RecordBatch:
         signature, ids = np.concatenate(found), np.concatenate(owner)
@@ -159,7 +168,7 @@ def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begins, sizes = begins[one], (ends - begins)[one]
         at = np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
         columns = [np.repeat(members, sizes), ids[at], np.repeat(ids[begins], sizes), np.repeat(n, sizes)]
-        return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.nulls(len(at), pa.int64())], names)
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns), *[pa.nulls(len(at), pa.int64())] * 2], names)
 
     now, found, owner = None, [], []
     for batch in batches:
@@ -167,7 +176,7 @@ def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = _values(row["ids"])
             if row["sizes"] is not None:
                 none = pa.nulls(len(ids), pa.int64())
-                yield pa.RecordBatch.from_arrays([none, pa.array(ids), none, none, pa.array(_values(row["sizes"]))], names)
+                yield pa.RecordBatch.from_arrays([none, pa.array(ids), none, none, *(pa.array(_values(row[c])) for c in ("sizes", "names"))], names)
                 continue
             if found and row["bucket"] != now:
                 yield groups(found, owner)
@@ -180,9 +189,14 @@ def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sketch(shingle: int):
+    """Arrow function: sketches of the texts whose set is named in their row's ``names``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
-            sketches = [parity_sketch(s) for s in shingle_sets(part["text"], shingle)]
+            sets = shingle_sets(part["text"], shingle)
+            named = [name in names for name, names in zip(set_names(sets).tolist(), part["names"].to_pylist())]
+            part = part.filter(pa.array(named, pa.bool_()))
+            sketches = [parity_sketch(s) for s, is_named in zip(sets, named) if is_named]
             kept = ["doc_id", "text", "partner", "leads"]
             yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pa.array(sketches, pa.binary())], [*kept, "sketch"])
 
@@ -260,13 +274,19 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SH
     buckets = min(8 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 15)
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     shared = materialize(
-        texts.mapInArrow(_sign(buckets, percent, shingle), "bucket int, signatures binary, ids binary, sizes binary")
+        texts.mapInArrow(_sign(buckets, percent, shingle), "bucket int, signatures binary, ids binary, sizes binary, names binary")
         .repartition("bucket").sortWithinPartitions("bucket")
-        .mapInArrow(_share, "shared long, doc_id long, first long, n long, size long")
-        .groupBy("shared", "doc_id", "first").agg(F.sum("n").alias("n"), F.max("size").alias("size"))
+        .mapInArrow(_share, "shared long, doc_id long, first long, n long, size long, name long")
+        .groupBy("shared", "doc_id", "first", "name").agg(F.sum("n").alias("n"), F.max("size").alias("size"))
     )
-    sizes = shared.where("shared is null").groupBy("doc_id").agg(F.max("size").alias("size"))
-    shared = shared.where("shared is not null").drop("size")
+    sets = shared.where("shared is null").select("doc_id", "size", "name")
+    sizes = sets.groupBy("doc_id").agg(F.max("size").alias("size"))
+    shared = shared.where("shared is not null").drop("size", "name")
+    # Equal sets have the same signatures and links, so the first document of each set stands for all of them.
+    sets = sets.where("size > 0").select("doc_id", "name")
+    sets = materialize(sets.join(sets.groupBy("name").agg(F.min("doc_id").alias("original")), "name"))
+    copies = sets.where("doc_id <> original").select(F.col("doc_id").alias("a"), F.col("original").alias("b"))
+    originals = sets.where("doc_id = original").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
     # Each document's likely partner travels with its text, so only texts that are one move again to be compared.
     follows = F.col("doc_id") != F.col("first")
     partners = (
@@ -276,7 +296,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SH
         )
     )
     candidates = materialize(
-        texts.join(partners, "doc_id").select("doc_id", "text", "partner", "leads")
+        texts.join(partners.join(originals, "doc_id"), "doc_id").select("doc_id", "text", "partner", "leads", "names")
         .mapInArrow(_sketch(shingle), "doc_id long, text string, partner long, leads boolean, sketch binary")
     )
 
@@ -285,7 +305,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SH
 
     following = candidates.where("partner is not null").select(F.col("doc_id").alias("a"), F.col("partner").alias("b"), F.col("text").alias("text_a"))
     leading = candidates.where("leads").select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    links = verified(following.join(leading, "b"))
+    links = verified(following.join(leading, "b")).unionByName(copies)
     groups = materialize(connected_components(links))
     named = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "shared", "doc_id", F.coalesce("component", "doc_id").alias("component")

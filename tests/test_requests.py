@@ -123,3 +123,14 @@ def test_each_request_equals_its_own_report(spark):
             .collect()
         )
         assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str), r
+
+
+def test_entries_of_lists_nobody_asked_for_are_left_out(spark):
+    """They go before entries are shuffled to drop repeats."""
+    lists = spark.createDataFrame([(k, "A Ltd", "A") for k in (1, 1, 2, 3, 4)], "list_id long, company_name string, symbol string")
+    accepted = spark.createDataFrame([(7, 1), (8, 1), (9, 3)], "request_id long, list_id long")
+    entries, rows = per_request.requested_entries(accepted, list_entries(lists))
+    assert rows == 2 and sorted(r.list_id for r in entries.collect()) == [1, 3]
+    plan = list_entries(lists).join(F.broadcast(accepted), "list_id", "left_semi")._jdf.queryExecution().optimizedPlan().toString()
+    # A plan names its last step first.
+    assert plan.index("Aggregate") < plan.index("Join LeftSemi")

@@ -24,6 +24,9 @@ from tickertape.plans.report import grouped_report
 DEFAULT_START = dt.date(2025, 1, 1)
 DEFAULT_END = dt.date(2025, 12, 31)
 
+# List ids alone take some 20 bytes each, so this keeps a broadcast below 100 MB.
+BROADCAST_LISTS = 3_000_000
+
 REQUEST = "request_id"
 GROUP_COLS = [REQUEST, "allocation_per_stock", "leftover_strategy"]
 
@@ -76,27 +79,29 @@ def accepted_requests(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 
+def requested_entries(accepted: DataFrame, entries: DataFrame) -> tuple[DataFrame, int]:
+    """The ``entries`` of lists that ``accepted`` requests name, written once, and their number.
+
+    Most lists are not asked for.  Their entries are left out before anything is shuffled.
+    """
+    asked, lists = materialize_counted(accepted.select("list_id").distinct())
+    if lists <= BROADCAST_LISTS:
+        asked = F.broadcast(asked)
+    return materialize_counted(entries.join(asked, "list_id", "left_semi"))
+
+
 def report_per_request(
     accepted: DataFrame,
     entries: DataFrame,
     prices: DataFrame | RangeLookups,
-    entries_rows: int | None = None,
 ) -> DataFrame:
     """The four result rows of every accepted request, keyed by ``request_id``.
 
     ``accepted`` comes from :func:`accepted_requests`, ``entries`` from
     ``list_entries`` and ``prices`` is the clean price table or its lookup tables.
-    ``entries_rows`` bounds the number of entries (for example the row count
-    of the company lists); without it the entries are counted, in the same
-    pass that finds the longest list.
     """
-    # One pass over the entries sizes both the join and the portfolios.
-    sizes = entries.groupBy("list_id").count().agg(
-        F.sum("count").alias("entries"), F.max("count").alias("longest")
-    ).first()
-    if entries_rows is None:
-        entries_rows = int(sizes["entries"] or 0)
-    longest = int(sizes["longest"] or 0)
+    entries, entries_rows = requested_entries(accepted, entries)
+    longest = int(entries.groupBy("list_id").count().agg(F.max("count")).first()[0] or 0)
     # A left join keeps a request whose list has no usable ticker: it still
     # gets its portfolio row, with zeros.  A list many requests name is split
     # over salt buckets by request id.

@@ -10,6 +10,7 @@ import pytest
 
 from tickertape.operators.returns import ticker_summary
 from tickertape.plans import comparisons, lists
+from tickertape.sources.company_lists import member_rows
 from tickertape.plans.comparisons import return_quantiles, return_summaries
 
 
@@ -77,3 +78,14 @@ def test_summaries_are_not_shuffled_with_the_list_members(spark, report):
     plan = report(members, ticker_summary(prices))._jdf.queryExecution().executedPlan().toString()
     # A plan names its last step first.
     assert 0 < plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning(list_id")
+
+
+@pytest.mark.parametrize("report", [lists.report_per_list_strategies, lists.report_per_list, lists.portfolio_per_list])
+def test_list_entries_are_shuffled_once(spark, report):
+    """Repeated entries count once, and dropping them takes no shuffle of its own."""
+    prices = spark.createDataFrame([("A", dt.date(2025, 1, 2 + i), 5.0 + i) for i in range(20)], "requested_symbol string, trade_date date, close_price double")
+    stored = spark.createDataFrame([(1, "A Ltd", "A"), (1, None, "A"), (2, None, "A")], "list_id long, company_name string, symbol string")
+    answers = report(member_rows(stored), ticker_summary(prices))
+    assert answers.where("list_id = 1").count() == answers.where("list_id = 2").count()
+    plan = answers._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(list_id") == 1

@@ -11,7 +11,7 @@ from tickertape.operators.portfolio_history import daily_value
 from tickertape.operators.returns import with_names
 from tickertape.operators.series import period_endpoints
 from tickertape.plans import lists as per_list
-from tickertape.sources.company_lists import company_names, list_members
+from tickertape.sources.company_lists import company_names, member_rows
 from tickertape.sources.prices import clean_prices
 from tickertape.sources.tables import read_table
 
@@ -94,7 +94,7 @@ def portfolio_daily_value(
 
 
 def _list_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    members = list_members(read_table(spark, data_dir, "company_lists"))
+    members = member_rows(read_table(spark, data_dir, "company_lists"))
     return members, period_endpoints(_prices(spark, data_dir))
 
 

@@ -31,7 +31,7 @@ from tickertape.session import job_dir
 from tickertape.sources.company_lists import (
     company_names,
     list_entries,
-    list_members,
+    member_rows,
     read_company_list_csv,
 )
 from tickertape.sources.csv_io import OWN_READ_OPTIONS, write_csv
@@ -188,7 +188,7 @@ def report_per_list(
     """
     output_dir = output_dir or job_dir(spark, "report_per_list", data_dir)
     prices = clean_prices(read_table(spark, data_dir, "price_history"))
-    members = list_members(read_table(spark, data_dir, "company_lists"))
+    members = member_rows(read_table(spark, data_dir, "company_lists"))
     results = per_list.report_per_list(members, ticker_summary(prices))
     path = f"{output_dir}/results"
     # The aggregate leaves rows hash-partitioned by list; sorting inside each
@@ -207,7 +207,7 @@ def report_per_list_strategies(
     """
     output_dir = output_dir or job_dir(spark, "report_per_list_strategies", data_dir)
     prices = clean_prices(read_table(spark, data_dir, "price_history"))
-    members = list_members(read_table(spark, data_dir, "company_lists"))
+    members = member_rows(read_table(spark, data_dir, "company_lists"))
     results = per_list.report_per_list_strategies(members, ticker_summary(prices))
     path = f"{output_dir}/results"
     results.sortWithinPartitions("list_id", "leftover_strategy").write.mode("overwrite").parquet(path)

@@ -16,12 +16,14 @@ from tickertape.operators.joins import materialize_counted, skew_join
 from tickertape.operators.portfolio import (
     DEFAULT_ALLOCATION,
     EXPENSIVE_FIRST,
+    MAX_FOLD_TICKERS,
     MAXIMIZE_UTILIZATION,
     allocate,
     check_strategy,
     portfolios_with_totals,
 )
 from tickertape.plans.report import grouped_report
+from tickertape.sources.company_lists import one_per_member
 
 KEY = "requested_symbol"
 LIST = "list_id"
@@ -29,17 +31,24 @@ LIST = "list_id"
 TOTAL_COLUMNS = ["tickers", "total_shares", "total_invested", "cash_remaining", "end_value"]
 
 
+def _rows_and_bound(entries: DataFrame, summary: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`list_rows`, and a bound on the positions of any list's portfolio."""
+    facts, tickers = materialize_counted(summary)
+    rows = skew_join(one_per_member(entries), facts, [KEY], [LIST], how="left", dims_rows=tickers)
+    # No list holds more priced tickers than there are; counting is for very many.
+    return rows, tickers if tickers <= MAX_FOLD_TICKERS else longest_list(entries)
+
+
 def list_rows(entries: DataFrame, summary: DataFrame) -> DataFrame:
     """Every list member with its ticker's summary (null when it has no prices).
 
-    ``entries`` comes from ``list_members`` (with the list's own names, and a
-    null member for a list without tickers) and ``summary`` from
-    ``ticker_summary``; the summary is materialised so that its size can be
-    checked before choosing the join.  Members are gathered by list before they meet
-    the summaries, so a broadcast summary is not shuffled with every member.
+    ``entries`` comes from ``member_rows`` or ``list_members`` (with the list's own
+    names, and a null ticker for a list without tickers); repeated entries count
+    once.  ``summary`` comes from ``ticker_summary``; it is materialised so that its
+    size can be checked before choosing the join.  Members are gathered by list before
+    they meet the summaries, so a broadcast summary is not shuffled with every member.
     """
-    facts, rows = materialize_counted(summary)
-    return skew_join(entries.repartition(LIST), facts, [KEY], [LIST], how="left", dims_rows=rows)
+    return _rows_and_bound(entries, summary)[0]
 
 
 def longest_list(entries: DataFrame) -> int:
@@ -50,15 +59,16 @@ def longest_list(entries: DataFrame) -> int:
 
 def report_per_list(entries: DataFrame, summary: DataFrame) -> DataFrame:
     """The four result rows of every list: ``list_id`` plus the result columns."""
-    return grouped_report(list_rows(entries, summary), [LIST], max_size=longest_list(entries))
+    rows, most = _rows_and_bound(entries, summary)
+    return grouped_report(rows, [LIST], max_size=most)
 
 
 def report_per_list_strategies(entries: DataFrame, summary: DataFrame) -> DataFrame:
     """:func:`report_per_list` for both leftover strategies, with ``leftover_strategy`` as a key."""
     both = F.explode(F.array(F.lit(MAXIMIZE_UTILIZATION), F.lit(EXPENSIVE_FIRST)))
-    rows = list_rows(entries, summary).withColumn("leftover_strategy", both)
+    rows, most = _rows_and_bound(entries, summary)
     keys = [LIST, "leftover_strategy"]
-    return grouped_report(rows, keys, strategy=F.col("leftover_strategy"), max_size=longest_list(entries))
+    return grouped_report(rows.withColumn("leftover_strategy", both), keys, strategy=F.col("leftover_strategy"), max_size=most)
 
 
 def list_portfolios(
@@ -86,23 +96,21 @@ def portfolio_per_list(
     strategy: str = MAXIMIZE_UTILIZATION,
 ) -> DataFrame:
     """Equal-weight whole-share portfolio of every list, reinvested."""
-    return list_portfolios(
-        list_rows(entries, summary), allocation, strategy, longest_list(entries)
-    )
+    rows, most = _rows_and_bound(entries, summary)
+    return list_portfolios(rows, allocation, strategy, most)
 
 
 def strategy_comparison(
     entries: DataFrame, summary: DataFrame, allocation: float = DEFAULT_ALLOCATION
 ) -> DataFrame:
     """End value and idle cash of both leftover strategies for every list."""
-    rows = list_rows(entries, summary)
-    longest = longest_list(entries)
-    cheap = list_portfolios(rows, allocation, MAXIMIZE_UTILIZATION, longest).select(
+    rows, most = _rows_and_bound(entries, summary)
+    cheap = list_portfolios(rows, allocation, MAXIMIZE_UTILIZATION, most).select(
         LIST,
         F.col("end_value").alias("cheapest_value"),
         F.col("cash_remaining").alias("cheapest_cash"),
     )
-    dear = list_portfolios(rows, allocation, EXPENSIVE_FIRST, longest).select(
+    dear = list_portfolios(rows, allocation, EXPENSIVE_FIRST, most).select(
         LIST,
         F.col("end_value").alias("dearest_value"),
         F.col("cash_remaining").alias("dearest_cash"),

@@ -13,6 +13,28 @@ from pyspark.sql import functions as F
 from tickertape.sources.csv_io import read_text_csv
 
 
+def member_rows(company_lists: DataFrame) -> DataFrame:
+    """The rows of ``company_lists`` as stored, repeats too: ``list_id, requested_symbol, company_name``."""
+    return company_lists.select(
+        F.col("list_id").cast("long").alias("list_id"),
+        F.col("symbol").cast("string").alias("requested_symbol"),
+        F.col("company_name").cast("string").alias("company_name"),
+    )
+
+
+def one_per_member(rows: DataFrame) -> DataFrame:
+    """One row per list and ticker of ``rows``, with the least name, gathered by list.
+
+    Rows are shuffled by list alone, so that what is then done per list needs no
+    further shuffle.
+    """
+    return (
+        rows.repartition("list_id")
+        .groupBy("list_id", "requested_symbol")
+        .agg(F.min("company_name").alias("company_name"))
+    )
+
+
 def list_members(company_lists: DataFrame) -> DataFrame:
     """Like :func:`list_entries`, but a list's rows without a ticker stay as one
     member with a null ticker.
@@ -21,15 +43,7 @@ def list_members(company_lists: DataFrame) -> DataFrame:
     answers cover lists whose entries all lack a ticker; the null member joins
     no prices and takes no part in any answer.
     """
-    return (
-        company_lists.select(
-            F.col("list_id").cast("long").alias("list_id"),
-            F.col("symbol").cast("string").alias("requested_symbol"),
-            F.col("company_name").cast("string").alias("company_name"),
-        )
-        .groupBy("list_id", "requested_symbol")
-        .agg(F.min("company_name").alias("company_name"))
-    )
+    return one_per_member(member_rows(company_lists))
 
 
 def list_entries(company_lists: DataFrame) -> DataFrame:

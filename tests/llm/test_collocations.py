@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickertape.llm import collocations as module
@@ -82,3 +83,17 @@ def test_runs_spread_over_tasks_and_partitions(spark, monkeypatch):
     found = {x["run"] for x in frequent_runs(docs, 7, range(1, 3)).collect()}
     assert found == {x["run"] for x in frequent_runs(docs.coalesce(1), 7, range(1, 3)).collect()}
     assert len(found) == 3
+
+
+def test_tasks_send_few_bytes_for_each_phrase():
+    """What is shuffled stays small beside the texts, and adds up to exact counts."""
+    r = random.Random(3)
+    syllables = ["the", "er", "on", "ti", "sh", "an", "re", "ly", "ou", "ble"]
+    # Made-up words of four syllables, so that most pairs are rare.
+    tasks = [" ".join("".join(r.choices(syllables, k=4)) for _ in range(60_000)) for _ in range(2)]
+    sent = [x for text in tasks for x in module._count_phrases(range(1, 3), 4, None)(iter([pa.record_batch({"text": [text], "lang": ["en"]})]))]
+    seen = [Counter(words) + Counter(zip(words, words[1:])) for words in map(str.split, tasks)]
+    assert sum(x.nbytes for x in sent) < 8 * sum(map(len, seen))
+    found = pa.Table.from_batches(module._merge_phrases(10)(iter(sorted(sent, key=lambda x: x["part"][0].as_py())))).to_pylist()
+    want = {(w if isinstance(w, str) else " ".join(w)): n for w, n in (seen[0] + seen[1]).items() if n >= 10}
+    assert {x["phrase"]: x["n"] for x in found} == want | {None: 120_000}

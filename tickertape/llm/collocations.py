@@ -1,8 +1,12 @@
 """Phrases whose words keep company: frequent word runs that chance does not explain.
 
-A phrase is frequent from ``least`` occurrences on.  Counting every run of words
-by its text would shuffle nearly the whole corpus, so the frequent ones are found
-first, by hashes: words and pairs, then runs whose shorter parts are all frequent.
+A phrase is frequent from ``least`` occurrences on.  Words and pairs are counted at
+once, by text: each task adds up the runs of its texts and sends them in compressed
+blocks, one for each hash partition, where the blocks are added up in turn.  What is
+sent follows the size of the corpus, not the number of frequent phrases.
+
+Most longer runs are rare, and their frequent ones are found first, by hashes, among
+the runs whose shorter parts are all frequent.
 Each task counts the runs of its texts, and its counts are merged by hash partition
 in a Misra-Gries summary: when it holds more counters than its capacity, all of
 them fall by the largest one too many, and those at zero leave.  All falls
@@ -10,23 +14,25 @@ together stay below the partition's mass divided by the capacity, and the capaci
 exceeds mass divided by ``least``, so no frequent run can leave.  A last reading of
 the texts counts the survivors exactly, by text.
 
-What tasks send are the hashes of distinct runs, in four bytes each and sorted, with
+The summaries are made from the sorted 32-bit hashes of distinct runs, with
 counts.  The survivors reach later readings as a bit table of fixed size.
 Runs that share a hash or a bit only cause more runs to be counted there.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertape.llm.words import chunks, find_words, lower_case, mix, ranges_hash
-from tickertape.operators.joins import materialize, materialize_counted, skew_join
+from tickertape.operators.joins import BROADCAST_ROWS, materialize, materialize_counted, skew_join
 
 LONGEST = 3
 LEAST = 10
@@ -52,6 +58,8 @@ BITMAP = 1 << 15
 COUNT_TYPE = "decimal(16,0)"
 
 Counts = tuple[np.ndarray, np.ndarray]
+# Phrases of one hash partition: those of each language up to its end.
+BLOCKS = pa.schema([("part", pa.int64()), ("langs", pa.list_(pa.string())), ("ends", pa.list_(pa.int32())), ("phrases", pa.binary()), ("counts", pa.binary())])
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> Counts:
@@ -125,13 +133,24 @@ class Runs:
         return hashes[both], first[both]
 
 
-def _pack(keys: np.ndarray) -> bytes:
-    """Sorted 32-bit keys, all first bytes first, so that they compress."""
-    return keys.astype(">u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _pack(numbers: np.ndarray) -> bytes:
+    """Small numbers compressed, all first bytes first."""
+    return zlib.compress(numbers.astype(">i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, dtype=np.uint8).reshape(4, -1).T.copy().view(">u4")[:, 0].astype(np.int64)
+    return np.frombuffer(zlib.decompress(packed), dtype=np.uint8).reshape(8, -1).T.copy().view(">i8")[:, 0].astype(np.int64)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Each row by itself, as its blocks may be large."""
+    return (row for batch in batches for at in range(batch.num_rows) for row in batch.slice(at, 1).to_pylist())
+
+
+def _release() -> None:
+    """Gives freed memory back, as an idle worker would keep it from the others."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _count_runs(lengths: range, least: int, parts: int, marks: np.ndarray | None):
@@ -149,8 +168,8 @@ def _count_runs(lengths: range, least: int, parts: int, marks: np.ndarray | None
         columns = [
             pa.array(np.concatenate([part[first], part[first]]).astype(np.int32)),
             pa.array([*(int(counts[a:b].sum()) for a, b in blocks), *[None] * len(blocks)], pa.int64()),
-            pa.array([*[None] * len(blocks), *(_pack(places[a:b]) for a, b in blocks)], pa.binary()),
-            pa.array([*[None] * len(blocks), *(counts[a:b].astype(np.uint32).tobytes() for a, b in blocks)], pa.binary()),
+            pa.array([*[None] * len(blocks), *(_pack(np.diff(places[a:b], prepend=0)) for a, b in blocks)], pa.binary()),
+            pa.array([*[None] * len(blocks), *(_pack(counts[a:b]) for a, b in blocks)], pa.binary()),
         ]
         return pa.RecordBatch.from_arrays(columns, ["part", "mass", "runs", "counts"])
 
@@ -170,6 +189,8 @@ def _count_runs(lengths: range, least: int, parts: int, marks: np.ndarray | None
                     held, size = [], 0
         if held:
             yield send(*summed(*map(np.concatenate, zip(*held))))
+        del held
+        _release()
 
     return count
 
@@ -184,7 +205,7 @@ def _merge_summaries(least: int, parts: int):
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, mass, summary, waiting, rows = None, 0, None, [], 0
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in _rows(batches):
             if row["part"] != now:
                 if summary:
                     yield from settled(now, summary, waiting)
@@ -193,7 +214,7 @@ def _merge_summaries(least: int, parts: int):
                 mass += row["mass"]
                 continue
             summary = summary or Summary(mass // least + 1)
-            waiting.append((_unpack(row["runs"]), np.frombuffer(row["counts"], dtype=np.uint32).astype(np.int64)))
+            waiting.append((np.cumsum(_unpack(row["runs"])), _unpack(row["counts"])))
             rows += len(waiting[-1][0])
             if rows > max(summary.capacity, MERGED):
                 summary.merge(*map(np.concatenate, zip(*waiting)))
@@ -226,35 +247,143 @@ def _marks(runs: DataFrame) -> np.ndarray:
     return out
 
 
+def _slices(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.StringArray:
+    """The texts ``data[start:end]``."""
+    offsets = np.concatenate([[0], np.cumsum(end - start)]).astype(np.int32)
+    at = np.repeat(start.astype(np.int32) - offsets[:-1], end - start)
+    at += np.arange(len(at), dtype=np.int32)
+    return pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(data[at]))
+
+
+def _joined(phrases: pa.StringArray) -> pa.Buffer:
+    """All phrases in a row with a line end between them, which none contains."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(phrases)], pa.int32()), phrases), "\n")[0].as_buffer()
+
+
+def _split(joined: bytes) -> pa.StringArray:
+    return pc.split_pattern(pa.array([joined], pa.string()), "\n").flatten()
+
+
+def _added_up(tables: list[pa.Table]) -> pa.Table:
+    """Distinct phrases of each language with the sums of their counts."""
+    names = ["lang", "phrase"]
+    return pa.concat_tables(tables).group_by(names, use_threads=False).aggregate([("n", "sum")]).rename_columns([*names, "n"])
+
+
+def _count_phrases(lengths: range, parts: int, marks: np.ndarray | None):
+    """Arrow function: for each hash partition blocks of its phrases, sorted, with their counts.
+
+    The empty phrase stands for all words of a language.
+    """
+
+    def tally(batch: pa.RecordBatch) -> pa.Table:
+        """Phrases of some texts in the order of their partitions."""
+        runs, found = Runs(batch), []
+        if 1 in lengths:
+            none = np.zeros(len(batch), dtype=np.int64)
+            found.append((none, np.arange(len(batch)), none, none, runs.words))
+        for words in lengths:
+            hashes, first = runs.hashes(words) if marks is None else runs.likely(words, marks, parts)
+            if marks is not None:
+                known = _marked(marks, _place(hashes, parts))
+                hashes, first = hashes[known], first[known]
+            hashes, one, n = np.unique(hashes, return_index=True, return_counts=True)
+            first = first[one]
+            found.append((_place(hashes, parts) % parts, runs.text[first], runs.start[first], runs.end[first + words - 1], n))
+        columns = [np.concatenate(x) for x in zip(*found)]
+        order = np.argsort(columns[0], kind="stable")
+        part, text, start, end, n = (x[order] for x in columns)
+        language = batch["lang"].cast(pa.string()).fill_null(UNKNOWN)
+        return pa.table([part.astype(np.int16), language.take(pa.array(text)), _slices(runs.data, start, end), n], ["part", "lang", "phrase", "n"])
+
+    def by_part(held: list[pa.Table]) -> Iterator[tuple[int, pa.Table]]:
+        edges = [np.searchsorted(x["part"].to_numpy(), np.arange(parts + 1)).tolist() for x in held]
+        for part in range(parts):
+            own = [x.slice(at[part], at[part + 1] - at[part]) for x, at in zip(held, edges) if at[part] < at[part + 1]]
+            if own:
+                yield part, _added_up(own)
+
+    def send(held: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        for part, phrases in by_part(held):
+            phrases = phrases.sort_by([("lang", "ascending"), ("phrase", "ascending")]).combine_chunks()
+            languages = pc.run_end_encode(phrases["lang"].combine_chunks())
+            row = {
+                "part": part, "langs": languages.values.to_pylist(), "ends": languages.run_ends.to_pylist(),
+                "phrases": zlib.compress(_joined(phrases["phrase"].combine_chunks()), 1), "counts": _pack(phrases["n"].to_numpy()),
+            }
+            yield pa.RecordBatch.from_pylist([row], BLOCKS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in chunks(batches):
+            held.append(tally(batch))
+            if sum(map(len, held)) > HELD_RUNS:
+                held = [pa.concat_tables([x.append_column("part", pa.array(np.full(len(x), part, dtype=np.int16))) for part, x in by_part(held)]).combine_chunks()]
+                if len(held[0]) > HELD_RUNS // 2:
+                    yield from send(held)
+                    held = []
+        yield from send(held)
+        del held
+        _release()
+
+    return count
+
+
+def _merge_phrases(least: int):
+    """Arrow function over blocks sorted by ``part``: phrases seen ``least`` times, and the words of each language."""
+
+    def settled(waiting: list[pa.Table]) -> list[pa.RecordBatch]:
+        found = _added_up(waiting)
+        every = pc.equal(found["phrase"], "")
+        found = found.filter(pc.or_(every, pc.greater_equal(found["n"], least)))
+        every = pc.equal(found["phrase"], "")
+        words = pc.if_else(every, 0, pc.add(pc.count_substring(found["phrase"], " "), 1))
+        phrase = pc.if_else(every, pa.scalar(None, pa.string()), found["phrase"])
+        return pa.table([found["lang"], phrase, words.cast(pa.int32()), found["n"]], ["lang", "phrase", "words", "n"]).to_batches()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, waiting, rows = None, [], 0
+        for row in _rows(batches):
+            if row["part"] != now:
+                if waiting:
+                    yield from settled(waiting)
+                now, waiting, rows = row["part"], [], 0
+            phrases = _split(zlib.decompress(row["phrases"]))
+            language = pa.array(row["langs"], pa.string()).take(pa.array(np.repeat(np.arange(len(row["ends"])), np.diff(row["ends"], prepend=0))))
+            waiting.append(pa.table([language, phrases, _unpack(row["counts"])], ["lang", "phrase", "n"]))
+            rows += len(phrases)
+            # Added up again when as many rows wait as were left the last time.
+            if rows > max(len(waiting[0]), MERGED):
+                waiting, rows = [_added_up(waiting)], 0
+        if waiting:
+            yield from settled(waiting)
+        del waiting
+        _release()
+
+    return merge
+
+
+def _frequent_phrases(docs: DataFrame, parts: int, lengths: range, least: int, marks: np.ndarray | None = None) -> DataFrame:
+    """Phrases of ``lengths`` words seen ``least`` times in their language; with ``marks`` only runs marked there are counted."""
+    blocks = docs.select("text", "lang").mapInArrow(_count_phrases(lengths, parts, marks), "part long, langs array<string>, ends array<int>, phrases binary, counts binary")
+    return blocks.repartition("part").sortWithinPartitions("part").mapInArrow(_merge_phrases(least), "lang string, phrase string, words int, n long")
+
+
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
     """``lang, phrase, words, n``: every run of 1 to ``longest`` words seen ``least`` times in its language.
 
-    A row with a null phrase holds the number of all words of a language.
+    A row with a null phrase holds the number of all words of a language.  The rows are stored.
     """
     # As many hash partitions as keep one well below a shuffle partition.
     parts = min(8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_PARTS)
-    marks = _marks(frequent_runs(docs, parts, range(1, min(longest, 2) + 1), least))
+    counts = materialize(_frequent_phrases(docs, parts, range(1, min(longest, 2) + 1), least))
+    if longest < 3:
+        return counts
+    pairs = counts.where("words = 2").select(F.col("phrase").alias("text"), "lang")
+    marks = _marks(frequent_runs(pairs, parts, range(2, 3), 1))
     for words in range(3, longest + 1):
         marks |= _marks(frequent_runs(docs, parts, range(words, words + 1), least, marks))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["lang", "phrase", "words", "n"]
-        for part in chunks(batches):
-            language = part["lang"].cast(pa.string()).fill_null(UNKNOWN)
-            runs = Runs(part)
-            yield pa.RecordBatch.from_arrays([language, pa.nulls(len(part), pa.string()), pa.array(np.zeros(len(part), np.int32)), pa.array(runs.words)], names)
-            for words in range(1, longest + 1):
-                hashes, first = runs.hashes(words) if words < 3 else runs.likely(words, marks, parts)
-                known = _marked(marks, _place(hashes, parts))
-                hashes, first = hashes[known], first[known]
-                _, one, n = np.unique(hashes, return_index=True, return_counts=True)
-                first = first[one]
-                begins, ends = runs.start[first].tolist(), runs.end[first + words - 1].tolist()
-                phrases = pa.array([runs.data[a:b].tobytes() for a, b in zip(begins, ends)], pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([language.take(pa.array(runs.text[first])), phrases, pa.array(np.full(len(first), words, np.int32)), pa.array(n)], names)
-
-    found = docs.select("text", "lang").mapInArrow(count, "lang string, phrase string, words int, n long")
-    return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= least))
+    return counts.unionByName(materialize(_frequent_phrases(docs, parts, range(3, longest + 1), least, marks)))
 
 
 def _parts(words: Column, longest: int) -> Column:
@@ -278,27 +407,30 @@ def collocations(
     ``absorbed_percent`` of its occurrences.  Repeated rows count each time; an
     empty table gives no rows.
     """
-    counts, rows = materialize_counted(phrase_counts(docs, longest, least))
-    phrases = counts.where("phrase is not null")
-    candidates = phrases.where("words > 1").select("lang", "phrase", F.split("phrase", " ").alias("split"), F.col("n").alias("a"))
+    counts = phrase_counts(docs, longest, least)
+    phrases = counts.where("phrase is not null").select("lang", "phrase", "words", F.split("phrase", " ").alias("split"), F.col("n").alias("a"))
+    inner, rows = materialize_counted(
+        phrases.where("words > 2").select("lang", F.explode(_parts(F.col("split"), longest)).alias("phrase"), "a")
+        .groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
+    )
+    phrases = phrases.join(F.broadcast(inner) if rows <= BROADCAST_ROWS else inner, ["lang", "phrase"], "left")
+    absorbed = 100 * F.coalesce("longer", F.lit(0)) >= absorbed_percent * F.col("a")
+    # Only single words and phrases inside longer ones are ever a part of a cut.
+    halves, rows = materialize_counted(phrases.where("words = 1 or longer is not null").select("lang", F.col("phrase").alias("half"), F.col("a").alias("count")))
 
-    # A common word begins or ends very many phrases.
     cut = F.posexplode(F.transform(F.sequence(F.lit(1), F.size("split") - 1), lambda k: F.struct(
         F.array_join(F.slice("split", F.lit(1), k), " ").alias("left"), F.array_join(F.slice("split", k + 1, F.size("split")), " ").alias("right")
     ))).alias("cut", "halves")
-    cuts = candidates.select("lang", "phrase", "a", cut).select("lang", "phrase", "a", "cut", "halves.*")
+    cuts = phrases.where("words > 1").where(~absorbed).select("lang", "phrase", "a", cut).select("lang", "phrase", "a", "cut", "halves.*")
+    # A common word begins or ends very many phrases.
     for half, count in (("left", "l"), ("right", "r")):
-        halves = phrases.select("lang", F.col("phrase").alias(half), F.col("n").alias(count))
-        # Written first, as the join reads its rows twice.
-        cuts = skew_join(materialize(cuts), halves, ["lang", half], ["phrase"], dims_rows=rows).drop(half)
+        if rows > BROADCAST_ROWS:  # written first, as the join then reads its rows twice
+            cuts = materialize(cuts)
+        cuts = skew_join(cuts, halves.toDF("lang", half, count), ["lang", half], ["phrase"], dims_rows=rows).drop(half)
     a, l, r = (F.col(c).cast(COUNT_TYPE) for c in "alr")
     scored = cuts.withColumn("numerator", a * a * F.lit(1_000_000)).withColumn("denominator", l * r).withColumn("score", F.expr("numerator div denominator"))
     weakest = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("at"))
-
-    inner = candidates.select("lang", F.explode(_parts(F.col("split"), longest)).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    absorbed = 100 * F.coalesce("longer", F.lit(0)) >= absorbed_percent * F.col("a")
-    kept = weakest.join(inner, ["lang", "phrase"], "left").where(~absorbed)
     order = Window.partitionBy("lang").orderBy(F.col("at.score").desc(), F.col("a").desc(), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    best = weakest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = counts.where("phrase is null").select("lang", F.col("n"))
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "at.l", "at.r", "n", "at.score")
